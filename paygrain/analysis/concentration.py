@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paygrain.functions.money import percent
 from paygrain.grains import RELEASE, paid_employees_of
-from paygrain.operators.runs import expand_runs, ranked_runs, run_total
+from paygrain.operators.runs import Ranking, expand_runs, run_total
 from paygrain.operators.skew import find_hot_groups
 
 MARKS = (25, 50)
@@ -25,7 +25,8 @@ def _pay_up_to(rank: Column) -> Column:
 
 def concentration_curve(employees: DataFrame) -> DataFrame:
     """(rn, pct_employees, pct_payroll): the running share of staff and of payroll, a point per person."""
-    points = expand_runs(ranked_runs(employees, [], "gross_pay", descending=True))
+    runs = Ranking(employees, [], "gross_pay", descending=True).runs()
+    points = expand_runs(runs.withColumn("total", F.col("total").cast("double")))
     rank = F.col("before") + F.col("copy")
     paid = F.col("sum_before") + F.zeroifnull("value") * F.col("copy")
     return points.select(
@@ -46,7 +47,8 @@ def concentration_marks(employees: DataFrame, marks: Sequence[int] = MARKS) -> D
 
     any_mark = F.exists(F.lit(list(marks)), lambda mark: holds(nearest_rank(mark, F.col("row_count"))))
     return (
-        ranked_runs(employees, [], "gross_pay", descending=True, wanted_bands=any_mark)
+        Ranking(employees, [], "gross_pay", descending=True)
+        .runs_in(any_mark, few=True)
         .withColumn("mark", F.explode(F.lit(list(marks))))
         .withColumn("rn", nearest_rank(F.col("mark"), F.col("row_count")))
         .where(holds(rank))
@@ -72,7 +74,7 @@ def district_concentration(listing: DataFrame, marks: Sequence[int] = MARKS) ->
         return sized.select("*", F.posexplode("pays").alias("before", "value")).select(run_columns)
 
     def runs_of_hot(paid: DataFrame) -> DataFrame:
-        return ranked_runs(paid, RELEASE, "gross_pay", descending=True).select(run_columns)
+        return Ranking(paid, RELEASE, "gross_pay", descending=True).runs().select(run_columns)
 
     runs = find_hot_groups(listing, RELEASE).route(paid_employees_of(listing), runs_of_small, runs_of_hot)
     n = F.col("n")

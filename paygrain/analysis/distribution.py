@@ -49,18 +49,13 @@ def pay_histogram(employees: DataFrame, bins: int = 70, cap: int = PAY_CAP) -> D
 def pay_thresholds_and_tail(employees: DataFrame, cap: int = PAY_CAP) -> DataFrame:
     """One row: overlapping counts of low and high earners, and the tail that the histogram clips."""
     pay = F.col("gross_pay")
-    counts = employees.agg(
-        F.count_if(pay < 5_000).alias("under_5k"),
-        F.count_if(pay < 25_000).alias("under_25k"),
-        F.count_if(pay >= 100_000).alias("over_100k"),
-        F.count_if(pay > cap).alias("above_cap"),
-    )
-    middle = summarise(employees, [], "gross_pay").select(
+    counts = {"under_5k": pay < 5_000, "under_25k": pay < 25_000, "over_100k": pay >= 100_000, "above_cap": pay > cap}
+    return summarise(employees, [], "gross_pay", counts=counts).select(
+        *(F.zeroifnull(name).alias(name) for name in counts),
         F.col("max_value").alias("max_pay"),
         F.col("median").cast("double").alias("median_pay"),
         whole_dollars(F.col("median")).alias("median_dollars"),
     )
-    return side_by_side(counts, middle)
 
 
 def sole_role_cohort(employees: DataFrame, roles: DataFrame, role: str = TEACHER) -> DataFrame:
@@ -85,7 +80,7 @@ def cohort_describe(cohort: DataFrame, employees: DataFrame) -> DataFrame:
     def dollars(name: str) -> Column:
         return F.bround(name).cast("bigint")
 
-    described = describe(cohort, [], "gross_pay").select("n", *(dollars(s).alias(names.get(s, s)) for s in STATISTICS))
+    described = describe(cohort, "gross_pay").select("n", *(dollars(s).alias(names.get(s, s)) for s in STATISTICS))
     overall = summarise(employees, [], "gross_pay").select(dollars("median").alias("overall_median"))
     return side_by_side(described, overall)
 
@@ -112,7 +107,7 @@ def describe_gold(gold: DataFrame) -> DataFrame:
             for name, share in {"min_value": 0.0, "mean": 0.5, "max_value": 1.0, **QUARTILES}.items()
         ),
     )
-    described = {"employee_id": ids} | {name: describe(gold, [], name) for name in ("contract_days", "gross_pay")}
+    described = {"employee_id": ids} | {name: describe(gold, name) for name in ("contract_days", "gross_pay")}
     return union_all(
         row.select(F.lit(name).alias("column_name"), "n", *(F.col(s).cast("double") for s in STATISTICS))
         for name, row in described.items()

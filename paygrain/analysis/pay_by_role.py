@@ -1,5 +1,7 @@
 """What a role pays, what second jobs and contract lengths change, and where a person stands among peers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from paygrain.functions.money import TOTAL, percent
 from paygrain.functions.roles import SUFFIX, has_several_roles
 from paygrain.grains import primary_role_pay, role_holders, role_pay, roles_per_employee
 from paygrain.operators.quantiles import QUARTILES, summarise
-from paygrain.operators.runs import ranked_runs
+from paygrain.operators.runs import Ranking
+from paygrain.operators.skew import find_hot_groups
 from paygrain.operators.staging import staged
 
 
@@ -16,20 +19,26 @@ def _median_as(name: str) -> Column:
     return F.col("median").cast("double").alias(name)
 
 
+def _summarise_joined(joined: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pay statistics over the result of a join, which is stored narrowly so that it is not joined twice."""
+    rows = staged(joined.select(*keys, "gross_pay"))
+    return summarise(rows, keys, "gross_pay", hot_groups=find_hot_groups(rows, keys))
+
+
 def pay_by_role_count(employees: DataFrame, roles: DataFrame) -> DataFrame:
     """Headcount and median pay by number of roles. More roles tend to mean part-time work and less pay."""
     people = employees.join(roles_per_employee(roles), "employee_id")
-    return summarise(people, ["n_roles"], "gross_pay").select(
+    return _summarise_joined(people, ["n_roles"]).select(
         "n_roles", F.col("row_count").alias("employees"), _median_as("median_pay")
     )
 
 
 def contract_day_rate(employees: DataFrame, roles: DataFrame, guidance_prefix: str = "GUIDANCE") -> DataFrame:
     """Median pay, in all and per contracted day, for each contract length and base role."""
+    keys = ["contract_days", "role_base"]
     with_days = role_pay(employees, roles.where(F.col("contract_days").isNotNull()))
-    return summarise(with_days, ["contract_days", "role_base"], "gross_pay").select(
-        "contract_days",
-        "role_base",
+    return _summarise_joined(with_days, keys).select(
+        *keys,
         F.col("row_count").alias("employees"),
         _median_as("median_pay"),
         F.try_divide(F.col("median").cast("double"), "contract_days").alias("per_day"),
@@ -75,11 +84,7 @@ def supplemental_role_premium(employees: DataFrame, roles: DataFrame) -> DataFra
     held = titled.select(F.col("employee_id").alias("holder"), F.col("role_base").alias("extra_role")).distinct()
     is_extra = (F.col("employee_id") == F.col("holder")) & (F.col("primary_role") != F.col("extra_role"))
     people = primary_role_pay(employees, roles).join(held, is_extra, "left")
-    groups = staged(
-        summarise(people, ["primary_role", "extra_role"], "gross_pay").select(
-            "primary_role", "extra_role", "n", "median"
-        )
-    )
+    groups = staged(_summarise_joined(people, ["primary_role", "extra_role"]))
     baselines = groups.where(F.col("extra_role").isNull()).select(
         "primary_role", F.col("n").alias("baseline_n"), F.col("median").alias("baseline")
     )
@@ -102,9 +107,8 @@ def suffix_sensitivity(employees: DataFrame, roles: DataFrame) -> DataFrame:
     """For each base role with '-0' lines, its mean and median pay with them, without them, and of them."""
     paid = role_pay(employees, roles).where(F.col("gross_pay").isNotNull() & F.col("role_base").isNotNull())
     own_kind = F.when(F.col("role_suffix") == SUFFIX, "suffix").otherwise("plain")
-    by_kind = summarise(
-        paid.withColumn("kind", F.explode(F.array(own_kind, F.lit("all")))), ["role_base", "kind"], "gross_pay"
-    )
+    kinds = paid.withColumn("kind", F.explode(F.array(own_kind, F.lit("all"))))
+    by_kind = _summarise_joined(kinds, ["role_base", "kind"])
     mean, median = F.col("total").cast("double") / F.col("n"), F.col("median").cast("double")
 
     def of(kind: str, figure: Column) -> Column:
@@ -124,7 +128,8 @@ def suffix_sensitivity(employees: DataFrame, roles: DataFrame) -> DataFrame:
 def pay_rank_within_role(employees: DataFrame, roles: DataFrame) -> DataFrame:
     """Everyone's pay rank, shared on ties, and percentile among all people with the same primary role."""
     people = staged(primary_role_pay(employees, roles).select("employee_id", "primary_role", "gross_pay"))
-    standings = ranked_runs(people, ["primary_role"], "gross_pay", descending=True).select(
+    runs = Ranking(people, ["primary_role"], "gross_pay", descending=True).runs()
+    standings = runs.select(
         "primary_role",
         F.col("value").alias("gross_pay"),
         F.col("n").alias("peers"),
@@ -139,7 +144,8 @@ def pay_outliers_within_role(employees: DataFrame, roles: DataFrame, min_peers:
     """People paid more than `reach` interquartile ranges beyond the quartiles of their primary role."""
     columns = ("employee_id", "district_id", "primary_role", "gross_pay")
     people = staged(primary_role_pay(employees, roles).select(*columns))
-    quartiles = summarise(people, ["primary_role"], "gross_pay", {"p25": 0.25, "p75": 0.75})
+    role = ["primary_role"]
+    quartiles = summarise(people, role, "gross_pay", QUARTILES, hot_groups=find_hot_groups(people, role))
     pay, p25, p75 = F.col("gross_pay"), F.col("p25"), F.col("p75")
     fences = quartiles.where(F.col("n") >= min_peers).select(
         "primary_role",

@@ -17,7 +17,7 @@ from paygrain.analysis import (
 )
 from paygrain.functions.roles import SEPARATOR, contract_days
 from paygrain.grains import employees_of, paid_employees_of
-from paygrain.operators.staging import checkpoint, scratch_folder
+from paygrain.operators.staging import checkpoint, scratch_folder, staged
 from paygrain.sources.csv_files import export_shapes
 from paygrain.sources.tables import read_listing, read_released, read_table
 
@@ -77,7 +77,8 @@ def top_earners(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of every numeric column of the listing's gold table."""
     employees = employees_of(read_listing(spark, data_dir))
-    return distribution.describe_gold(employees.withColumn("contract_days", contract_days(F.col("positions"))))
+    numbers = employees.select(contract_days(F.col("positions")).alias("contract_days"), "gross_pay")
+    return distribution.describe_gold(staged(numbers))
 
 
 def concentration_curve(spark: SparkSession, data_dir: str) -> DataFrame:

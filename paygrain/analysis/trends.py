@@ -7,7 +7,7 @@ from paygrain.functions.money import TOTAL, percent
 from paygrain.grains import RELEASE, employees_of, role_holders
 from paygrain.operators.quantiles import summarise
 from paygrain.operators.skew import find_hot_groups
-from paygrain.operators.staging import staged
+from paygrain.operators.staging import checkpoint, staged
 from paygrain.sources.deliveries import latest_per_release, sound_files
 
 GROWTH_BANDS_PER_LOG_UNIT = 1000
@@ -42,16 +42,18 @@ def role_pay_trend(listing: DataFrame) -> DataFrame:
     """
     people = role_holders(employees_of(listing).where(F.col("gross_pay") > 0))
     cells = summarise(people, [*RELEASE, "primary_role"], "gross_pay", hot_groups=find_hot_groups(listing, RELEASE))
-    matched = (
+    matched = checkpoint(
         cells.withColumn("level", F.col("median").cast("double"))
         .withColumn("growth", F.col("level") / _year_before("level", "district_id", "primary_role"))
         .where(F.col("growth").isNotNull())
+        .select("primary_role", "pay_year", "growth", "n")
     )
     trends = summarise(
         matched,
         ["primary_role", "pay_year"],
         "growth",
         counts={"employees": F.col("n")},
+        hot_groups=find_hot_groups(matched, ["primary_role", "pay_year"]),
         banding=lambda growth: F.floor(F.log(growth) * GROWTH_BANDS_PER_LOG_UNIT),
     )
     return trends.select(

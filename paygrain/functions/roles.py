@@ -12,6 +12,9 @@ from paygrain.functions.text import SPACES, trim
 SEPARATOR = ";"
 SUFFIX = "-0"
 
+# In a pattern over the packed field: padding, then the next separator or the end. \p{Zs} matches SPACES.
+_END_OF_ROLE = r"\p{Zs}*+(?=;|\z)"
+
 
 def split_roles(positions: Column) -> Column:
     """The trimmed roles in their listed order. Empty and repeated ones stay; null gives null."""
@@ -55,10 +58,9 @@ def role_base(role: Column) -> Column:
 
 
 def day_counts(positions: Column) -> Column:
-    """The day counts of all listed roles, read straight from the packed field; null if there are none."""
-    ends_a_role = rf"[^;{SPACES}][{SPACES}]* ([0-9]{{3}})[{SPACES}]*+(?:;|\z)"
-    found = F.regexp_extract_all(positions, F.lit(ends_a_role))
-    return F.when(positions.rlike(" [0-9]") & positions.rlike(ends_a_role), found.cast("array<int>"))
+    """The day counts of all listed roles, read straight from the packed field; null or empty without any."""
+    found = F.regexp_extract_all(positions, F.lit(r"[^;\p{Zs}]\p{Zs}* ([0-9]{3})" + _END_OF_ROLE))
+    return F.when(positions.rlike(" [0-9]"), found.cast("array<int>"))
 
 
 def contract_days(positions: Column) -> Column:
@@ -68,14 +70,14 @@ def contract_days(positions: Column) -> Column:
 
 def suffixed_role_count(positions: Column) -> Column:
     """How many of the listed roles end in the suffix."""
-    ends_a_role = rf"-0[{SPACES}]*+(?:;|\z)"
-    return F.when(positions.contains(SUFFIX), F.regexp_count(positions, F.lit(ends_a_role))).otherwise(0)
+    return F.when(positions.contains(SUFFIX), F.regexp_count(positions, F.lit(SUFFIX + _END_OF_ROLE))).otherwise(0)
 
 
 def blank_base_count(positions: Column) -> Column:
     """How many of the listed roles have no title, such as the second one of 'AIDE;' or 'AIDE; -0'."""
-    untitled = rf";[{SPACES}]*+(?:-0(?:[{SPACES}]* [0-9]{{3}})?[{SPACES}]*+)?(?=;|\z)"
-    return F.coalesce(F.regexp_count(F.concat(F.lit(SEPARATOR), positions), F.lit(untitled)), F.lit(0))
+    untitled = r";\p{Zs}*+(?:-0(?:\p{Zs}* [0-9]{3})?)?" + _END_OF_ROLE
+    separated = F.concat(F.lit(SEPARATOR), positions)
+    return F.when(separated.rlike(untitled), F.regexp_count(separated, F.lit(untitled))).otherwise(0)
 
 
 def job_title(base: Column) -> Column:

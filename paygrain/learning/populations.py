@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paygrain.analysis.distribution import FULL_TIME_PAY, PAY_CAP, clipped_pay
 from paygrain.operators.frames import small_table
-from paygrain.operators.runs import pay_band, ranked_runs, run_total
+from paygrain.operators.runs import Ranking, pay_band, run_total
 
 CELLS_PER_LOG_UNIT = 1000
 MIN_LOG_STD = 0.05
@@ -22,25 +22,33 @@ def threshold_search(paid_employees: DataFrame, start: int = FULL_TIME_PAY, cap:
     No iteration is needed. Both means rise with the threshold, so it only ever moves one way and never
     skips a split at which it could rest. Running totals test every split at once: the answer is the first
     split above `start` that does not push it higher, or else the first below that does not push it lower.
+    Band totals rule out all but a few bands, and only those are looked at amount by amount.
     """
     cents = paid_employees.select("pay_year", (clipped_pay(cap) * 100).cast("decimal(12,0)").alias("cents"))
-    runs = ranked_runs(cents, ["pay_year"], "cents", banding=lambda value: pay_band(value.cast("double") / 100))
+    ranking = Ranking(cents, ["pay_year"], "cents", banding=lambda value: pay_band(value.cast("double") / 100))
     value, is_high = F.col("value"), F.col("value") >= start * 100
 
-    def split(low_n: Column, low_sum: Column) -> Column:
-        return F.struct(low_n.alias("n"), low_sum.cast("decimal(38,0)").alias("sum"))
+    def split(n: Column, amount: Column) -> Column:
+        """The low group of a split that lies `n` people and `amount` cents after the start of a band or run."""
+        low_sum = (F.col("sum_before") + amount).cast("decimal(38,0)")
+        return F.struct((F.col("before") + n).alias("n"), low_sum.alias("sum"))
 
-    def midpoint_exceeds_value(low: Column) -> Column:
+    def midpoint_exceeds(low: Column, limit: Column) -> Column:
         """Compared in whole numbers. False if either group is empty."""
         high_n, high_sum = F.col("n") - low["n"], F.col("total") - low["sum"]
-        return (high_sum - value * high_n) * low["n"] > (value * low["n"] - low["sum"]) * high_n
-
-    below = split(F.col("before"), F.col("sum_before"))
-    above = split(F.col("before") + F.col("copies"), F.col("sum_before") + run_total())
+        return (high_sum - limit * high_n) * low["n"] > (limit * low["n"] - low["sum"]) * high_n
+
+    below, above = split(F.lit(0), F.lit(0)), split(F.col("copies"), run_total())
+    above_band = split(F.col("copies"), F.col("band_sum"))
+    bands = Window.partitionBy("pay_year").orderBy("before")
+    value_before, value_after = F.lag("band_max").over(bands), F.lead("band_min").over(bands)
+    may_rest_here = midpoint_exceeds(above_band, value_before) & ~midpoint_exceeds(below, value_after)
+    starts_here = F.lit(start * 100).between(value_before, value_after)
+    runs = ranking.runs_in(value_before.isNull() | value_after.isNull() | starts_here | may_rest_here)
     years = runs.groupBy("pay_year", "n", "total").agg(
         F.coalesce(F.min(F.when(is_high, below)), F.max(above)).alias("first"),
-        F.min(F.when(is_high & ~midpoint_exceeds_value(below), below)).alias("upward"),
-        F.max(F.when(~is_high & midpoint_exceeds_value(above), above)).alias("downward"),
+        F.min(F.when(is_high & ~midpoint_exceeds(below, value), below)).alias("upward"),
+        F.max(F.when(~is_high & midpoint_exceeds(above, value), above)).alias("downward"),
     )
     one_group = (F.col("first.n") == 0) | (F.col("first.n") == F.col("n"))
     moved = F.when(F.col("upward.n") > F.col("first.n"), F.col("upward")).otherwise(F.col("downward"))

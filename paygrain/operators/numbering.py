@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paygrain.operators.skew import ANY_GROUP, HotGroups
-from paygrain.operators.staging import checkpoint, staged
+from paygrain.operators.staging import staged
 
 
 def number_rows(
@@ -44,9 +44,9 @@ def _number_by_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Colu
 
     The partition that a row came from breaks ties between ranges. It spreads a flood of identical rows
     and, unlike a random salt, is the same when a task is retried. Range bounds are sampled, so the sorted
-    rows are checkpointed before they are both counted and numbered.
+    rows are stored before they are both counted and numbered.
     """
-    ranges = checkpoint(
+    ranges = staged(
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*keys, *order, "_origin")
         .sortWithinPartitions(*keys, *order)

@@ -1,32 +1,59 @@
 """Exact medians and quantiles for groups of any size.
 
 Spark's own `median` and `percentile` hold every distinct value of a group in one task's memory, and answer
-in floating point. These find the two values around each wanted rank with `ranked_runs` and interpolate in
-the type of the column, so quantiles of decimal pay are exact decimals.
+in floating point. Here a `Ranking` finds the band in which a quantile lies, and only that band is sorted.
+Interpolation keeps the type of the column, so quantiles of decimal pay are exact decimals.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paygrain.operators.runs import Banding, pay_band, ranked_runs, sum_counts
+from paygrain.operators.frames import side_by_side
+from paygrain.operators.runs import Banding, Ranking, pay_band, sum_counts
 from paygrain.operators.skew import ANY_GROUP, HotGroups
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
+@dataclass(frozen=True)
+class _Quantile:
+    """SQL for the quantile at position (n - 1) * `share` of `n` sorted values, counted from 0."""
+
+    name: str
+    share: Decimal
+
+    @property
+    def ranks(self) -> tuple[str, str]:
+        """The position rounded down and up."""
+        numerator, denominator = self.share.as_integer_ratio()
+        scaled = f"(n - 1) * {numerator}"
+        return f"({scaled}) div {denominator}", f"({scaled} + {denominator - 1}) div {denominator}"
+
+    def is_in_band(self) -> str:
+        """Whether a band holds one of the two ranks."""
+        lower, upper = self.ranks
+        return f"(before <= {upper} AND {lower} < before + copies)"
+
+    def interpolated(self, value_at: str, n: str = "n") -> Column:
+        """The quantile, given a template for the value at a `{rank}`."""
+        lower, upper = (value_at.format(rank=rank) for rank in self.ranks)
+        return F.expr(f"{lower} + ({upper} - {lower}) * (({n} - 1) * {self.share:f} % 1) AS `{self.name}`")
+
+
 def summarise(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
     quantiles: Mapping[str, float] = MEDIAN,
+    *,
     counts: Mapping[str, Column] | None = None,
     hot_groups: HotGroups = ANY_GROUP,
+    few_groups: bool = False,
     banding: Banding = pay_band,
 ) -> DataFrame:
     """One row per group with `row_count`, `n`, `total`, `min_value`, `max_value` and the named quantiles.
@@ -34,13 +61,24 @@ def summarise(
     Only `row_count` includes nulls. Quantile q is interpolated linearly at position (n - 1) * q of the
     sorted values, counted from 0. `counts` names conditions or whole numbers to add up in the same pass.
     Without `keys` there is always exactly one row.
+
+    Two hints save work and never change the result: `hot_groups` where most groups are small, and
+    `few_groups` where the number of groups is fixed, such as after a top-k.
     """
+    if not all(0 <= share <= 1 for share in quantiles.values()):
+        raise ValueError("quantiles lie between 0 and 1")
+    wanted = [_Quantile(name, Decimal(str(share))) for name, share in quantiles.items()]
     counts = counts or {}
 
     def by_bands(part: DataFrame) -> DataFrame:
-        wanted = reduce(or_, map(_touches_quantile, quantiles.values()), F.col("n") == 0)
-        runs = ranked_runs(part, keys, value, banding=banding, wanted_bands=wanted, counts=counts)
-        return runs.groupBy(*keys).agg(*_statistics_of_runs(quantiles), *(F.max(c).alias(c) for c in counts))
+        wanted_bands = F.expr(" OR ".join(["n = 0", *(quantile.is_in_band() for quantile in wanted)]))
+        ranking = Ranking(part, keys, value, banding=banding, counts=counts)
+        runs = ranking.runs_in(wanted_bands, few=few_groups or not keys)
+        return runs.groupBy(*keys).agg(
+            *(F.zeroifnull(F.max(name)).alias(name) for name in ("row_count", "n")),
+            *(F.max(name).alias(name) for name in ("total", "min_value", "max_value", *counts)),
+            *(quantile.interpolated("max(if(before <= {rank}, value, NULL))", n="max(n)") for quantile in wanted),
+        )
 
     def by_sorted_list(part: DataFrame) -> DataFrame:
         groups = part.groupBy(*keys).agg(
@@ -49,57 +87,17 @@ def summarise(
             F.sum(value).alias("total"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
-            F.sort_array(F.collect_list(value)).alias("_sorted"),
             *sum_counts(counts),
+            F.sort_array(F.collect_list(value)).alias("_sorted"),
         )
-        picked = _interpolated(quantiles, lambda rank: F.get("_sorted", rank.cast("int")))
+        picked = (quantile.interpolated("get(_sorted, int({rank}))") for quantile in wanted)
         return groups.select("*", *picked).drop("_sorted")
 
     return hot_groups.route(rows, small=by_sorted_list, hot=by_bands)
 
 
-def describe(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """`summarise` with the quartiles, plus the `mean` and the sample standard deviation `std`."""
-    n = F.col("n")
-    mean = F.try_divide(F.col("total").cast("double"), n)
-    squares = F.col("copies") * F.pow(F.col("value").cast("double") - mean, 2)
-    std = F.when(F.max(n) > 1, F.sqrt(F.sum(squares) / (F.max(n) - 1)))
-    return (
-        ranked_runs(rows, keys, value)
-        .groupBy(*keys)
-        .agg(*_statistics_of_runs(QUARTILES), F.max(mean).alias("mean"), std.alias("std"))
-    )
-
-
-def _position(quantile: float) -> Column:
-    return (F.col("n") - 1) * F.lit(Decimal(str(quantile)))
-
-
-def _touches_quantile(quantile: float) -> Column:
-    """Whether the ranks that a band covers include one of the two around the quantile."""
-    position = _position(quantile)
-    return (position > F.col("before") - 1) & (position < F.col("before") + F.col("copies"))
-
-
-def _interpolated(
-    quantiles: Mapping[str, float],
-    value_at: Callable[[Column], Column],
-    per_group: Callable[[Column], Column] = lambda constant: constant,
-) -> list[Column]:
-    columns = []
-    for name, quantile in quantiles.items():
-        position = _position(quantile)
-        lower, upper = value_at(F.floor(position).cast("bigint")), value_at(F.ceil(position).cast("bigint"))
-        columns.append((lower + (upper - lower) * per_group(position % 1)).alias(name))
-    return columns
-
-
-def _statistics_of_runs(quantiles: Mapping[str, float]) -> list[Column]:
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(F.col("before") <= rank, F.col("value")))
-
-    return [
-        *(F.zeroifnull(F.max(count)).alias(count) for count in ("row_count", "n")),
-        *(F.max(figure).alias(figure) for figure in ("total", "min_value", "max_value")),
-        *_interpolated(quantiles, value_at, per_group=F.max),
-    ]
+def describe(rows: DataFrame, value: str) -> DataFrame:
+    """One row: `summarise` with the quartiles, plus the `mean` and the sample standard deviation `std`."""
+    summary = summarise(rows.where(F.col(value).isNotNull()), [], value, QUARTILES)
+    with_mean = summary.withColumn("mean", F.try_divide(F.col("total").cast("double"), "n"))
+    return side_by_side(with_mean, rows.agg(F.stddev_samp(value).alias("std")))

@@ -1,9 +1,10 @@
 """Ranks and running totals without sorting a whole group in one task.
 
-Equal values are first merged into one *run*, so a flat stipend paid to millions is a single row. Runs fall
-into *bands* of neighbouring values. A window over each group's band totals gives the offset of every band,
-and a window within each band gives the rest. Neither grows with the number of people: a band of $1,000
-holds at most 100,000 different amounts, and a group has only as many bands as its range of pay is wide.
+Values fall into *bands* of neighbouring amounts. A first pass adds up each band, which shrinks a large group
+to a few hundred rows before the shuffle, and a window over those gives every band's offset. A second pass
+merges equal values into *runs*, so that a flat stipend paid to millions is a single row, and places the runs
+within their band. No window grows with the number of people: a band of $1,000 holds at most 100,000 different
+amounts, and a group has only as many bands as its range of pay is wide.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paygrain.operators.skew import ANY_GROUP, HotGroups
+from paygrain.operators.staging import shuffle_partitions, staged
 
 BAND_DOLLARS = 1000
 ROWS_PER_PIECE = 10_000
@@ -24,61 +26,88 @@ def pay_band(value: Column) -> Column:
     return F.floor(value.cast("double") / BAND_DOLLARS)
 
 
-def ranked_runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    descending: bool = False,
-    banding: Banding = pay_band,
-    wanted_bands: Column | None = None,
-    counts: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """One row per group and distinct value, placed in the group's order with nulls last.
+class Ranking:
+    """The order of `value` within each group of `rows`, nulls last. `rows` is read twice.
 
-    Besides `keys`, the result has:
+    Bands and runs have the group's `keys`, which may be null, and these columns:
 
-    - `value` and `copies`, the number of rows that have it;
+    - `copies`, the number of their rows;
     - `before` and `sum_before`, the number and the sum of the values that come earlier;
-    - for the whole group, `row_count` and the `n`, `total`, `min_value` and `max_value` of its non-null values;
-    - for the whole group, the sum of each condition or whole number in `counts`.
+    - for the whole group, `row_count`, the `n`, `total`, `min_value` and `max_value` of its non-null values,
+      and the sum of each condition or whole number in `counts`.
 
-    `wanted_bands` is a condition on a band's `before`, `copies` and group columns. It skips the work within
-    the other bands when only a few ranks matter.
+    A band also has its `band_sum`, `band_min` and `band_max`, and a run has its `value`.
     """
-    counts = counts or {}
-    direction = F.desc_nulls_last if descending else F.asc_nulls_last
-    # A struct joins null keys as equal, and lets the totals, the join and the inner window share one shuffle.
-    band = F.struct(*keys, banding(F.col("value")).alias("_place")).alias("_band")
-    runs = (
-        rows.groupBy(*keys, F.col(value).alias("value"))
-        .agg(F.count("*").alias("copies"), *sum_counts(counts))
-        .select(band, "value", "copies", *counts)
-        .repartition("_band")
-    )
-    bands = _band_offsets(runs, keys, direction("_band._place"), list(counts))
-    if wanted_bands is not None:
-        bands = bands.where(wanted_bands)
-
-    earlier = Window.partitionBy("_band").orderBy(direction("value")).rowsBetween(Window.unboundedPreceding, -1)
-    placed = runs.drop(*counts).join(bands.drop("copies").hint("shuffle_hash"), "_band")
-    return placed.select(
-        *(f"_band.{key}" for key in keys),
-        "value",
-        "copies",
-        (F.col("before") + F.zeroifnull(F.sum("copies").over(earlier))).alias("before"),
-        (F.col("sum_before") + F.zeroifnull(F.sum(run_total()).over(earlier))).alias("sum_before"),
-        "row_count",
-        "n",
-        "total",
-        "min_value",
-        "max_value",
-        *counts,
-    )
 
-
-def sum_counts(counts: Mapping[str, Column]) -> list[Column]:
-    """Named aggregates that add up conditions or whole numbers, null counting as nothing."""
-    return [F.sum(F.zeroifnull(count.cast("bigint"))).alias(name) for name, count in counts.items()]
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        value: str,
+        descending: bool = False,
+        banding: Banding = pay_band,
+        counts: Mapping[str, Column] | None = None,
+    ):
+        self._keys = list(keys)
+        self._direction = F.desc_nulls_last if descending else F.asc_nulls_last
+        self._counts = counts or {}
+        self._rows = rows.withColumns({"value": F.col(value), "_band": banding(F.col(value))})
+
+    def runs(self) -> DataFrame:
+        """Every run of every group."""
+        runs = self._rows.groupBy(*self._keys, "_band", "value").agg(F.count("*").alias("copies"))
+        return self._placed(self._with_bands(runs, staged(self._bands())))
+
+    def runs_in(self, wanted_bands: Column, few: bool = False) -> DataFrame:
+        """The runs of the bands that meet a condition; the rows of all other bands are dropped at the scan.
+
+        `few` is the caller's proof that the wanted bands cannot grow with the data, so that they may be
+        broadcast without measuring them first.
+        """
+        wanted = self._bands().withColumn("_wanted", wanted_bands).where("_wanted").drop("_wanted")
+        rows = self._rows.select(*self._keys, "_band", "value")
+        found = self._with_bands(rows, F.broadcast(wanted) if few else staged(wanted))
+        return self._placed(found.groupBy(*found.columns).agg(F.count("*").alias("copies")))
+
+    def _bands(self) -> DataFrame:
+        group = Window.partitionBy(*self._keys).orderBy(self._direction("_band"))
+        earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = self._rows.groupBy(*self._keys, "_band").agg(
+            F.count("*").alias("copies"),
+            F.count("value").alias("n"),
+            F.sum("value").alias("band_sum"),
+            F.min("value").alias("band_min"),
+            F.max("value").alias("band_max"),
+            *sum_counts(self._counts),
+        )
+        return totals.withColumns(
+            {
+                "before": F.zeroifnull(F.sum("copies").over(earlier)),
+                "sum_before": F.zeroifnull(F.sum("band_sum").over(earlier)),
+                "row_count": F.sum("copies").over(whole),
+                "total": F.sum("band_sum").over(whole),
+                "min_value": F.min("band_min").over(whole),
+                "max_value": F.max("band_max").over(whole),
+                **{name: F.sum(name).over(whole) for name in ("n", *self._counts)},
+            }
+        )
+
+    def _with_bands(self, rows: DataFrame, bands: DataFrame) -> DataFrame:
+        renamed = {name: f"_same_{name}" for name in (*self._keys, "_band")}
+        offsets = bands.drop("copies", "band_sum", "band_min", "band_max").withColumnsRenamed(renamed)
+        same_band = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+        return rows.join(offsets, same_band).drop(*renamed.values())
+
+    def _placed(self, runs: DataFrame) -> DataFrame:
+        band = Window.partitionBy(*self._keys, "_band").orderBy(self._direction("value"))
+        earlier = band.rowsBetween(Window.unboundedPreceding, -1)
+        return runs.withColumns(
+            {
+                "before": F.col("before") + F.zeroifnull(F.sum("copies").over(earlier)),
+                "sum_before": F.col("sum_before") + F.zeroifnull(F.sum(run_total()).over(earlier)),
+            }
+        ).drop("_band")
 
 
 def run_total() -> Column:
@@ -86,30 +115,9 @@ def run_total() -> Column:
     return F.col("value") * F.col("copies")
 
 
-def _band_offsets(runs: DataFrame, keys: Sequence[str], band_order: Column, counts: Sequence[str]) -> DataFrame:
-    group = Window.partitionBy(*(f"_band.{key}" for key in keys)).orderBy(band_order)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = runs.groupBy("_band").agg(
-        F.sum("copies").alias("copies"),
-        F.sum(F.when(F.col("value").isNotNull(), F.col("copies")).otherwise(0)).alias("_filled"),
-        F.sum(run_total()).alias("_sum"),
-        F.min("value").alias("_min"),
-        F.max("value").alias("_max"),
-        *(F.sum(name).alias(name) for name in counts),
-    )
-    return totals.select(
-        "_band",
-        "copies",
-        F.zeroifnull(F.sum("copies").over(earlier)).alias("before"),
-        F.zeroifnull(F.sum("_sum").over(earlier)).alias("sum_before"),
-        F.sum("copies").over(whole).alias("row_count"),
-        F.sum("_filled").over(whole).alias("n"),
-        F.sum("_sum").over(whole).alias("total"),
-        F.min("_min").over(whole).alias("min_value"),
-        F.max("_max").over(whole).alias("max_value"),
-        *(F.sum(name).over(whole).alias(name) for name in counts),
-    )
+def sum_counts(counts: Mapping[str, Column]) -> list[Column]:
+    """Named aggregates that add up conditions or whole numbers, null counting as nothing."""
+    return [F.sum(F.zeroifnull(count.cast("bigint"))).alias(name) for name, count in counts.items()]
 
 
 def with_rank(
@@ -122,7 +130,7 @@ def with_rank(
         return part.withColumn(name, F.when(F.col(value).isNotNull(), rank.cast("bigint")))
 
     def by_runs(part: DataFrame) -> DataFrame:
-        runs = ranked_runs(part, keys, value, descending=True)
+        runs = Ranking(part, keys, value, descending=True).runs()
         ranks = runs.select(*keys, F.col("value").alias(value), (F.col("before") + 1).alias(name))
         return part.join(ranks, [*keys, value], "left").select(*part.columns, name)
 
@@ -135,11 +143,10 @@ def expand_runs(runs: DataFrame, name: str = "copy") -> DataFrame:
     Long runs are cut into pieces and dealt out first. The partition count is stated because the runs are
     far smaller than what they expand to, and adaptive execution would merge them into a few tasks.
     """
-    partitions = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first_copies = F.sequence(F.lit(1).cast("bigint"), F.col("copies"), F.lit(ROWS_PER_PIECE))
     last_copy = F.least(F.col("_first") + (ROWS_PER_PIECE - 1), F.col("copies"))
     return (
         runs.withColumn("_first", F.explode(first_copies))
-        .repartition(partitions, "value", "_first")
+        .repartition(shuffle_partitions(runs.sparkSession), "before", "_first")
         .select(*runs.columns, F.explode(F.sequence("_first", last_copy)).alias(name))
     )

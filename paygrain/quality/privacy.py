@@ -7,7 +7,7 @@ from paygrain.functions import csv_text
 from paygrain.functions.money import percent
 from paygrain.grains import RELEASE
 from paygrain.operators.frames import computed_once
-from paygrain.operators.staging import checkpoint
+from paygrain.operators.staging import checkpoint, shuffle_partitions
 from paygrain.sources.deliveries import distinct_files
 from paygrain.sources.files import write_parquet
 
@@ -40,10 +40,8 @@ def strip_name_columns(deliveries: DataFrame, folder: str) -> None:
     """
     stripped = checkpoint(without_name_columns(deliveries))
     copies = stripped.where(F.col("csv_text").isNotNull()).select("file_id", "csv_text")
-    writers = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies.repartition(writers, "file_id").write.mode("overwrite").partitionBy("file_id").options(
-        partitionOverwriteMode="static"
-    ).text(f"{folder}/copies")
+    writer = copies.repartition(shuffle_partitions(deliveries.sparkSession), "file_id").write.partitionBy("file_id")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(f"{folder}/copies")
     write_parquet(stripped.where(F.col("csv_text").isNull()).drop("csv_text"), folder, "too_broken")
 
 

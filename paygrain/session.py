@@ -17,5 +17,7 @@ def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSe
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName("paygrain").config(map=defaults | (settings or {})).getOrCreate()

@@ -23,51 +23,43 @@ def distinct_files(deliveries: DataFrame) -> DataFrame:
 
 
 def parse_files(deliveries: DataFrame) -> DataFrame:
-    """Add each file's `labels`, `record_count`, `status` and `people`, an array of (positions, gross_pay).
+    """Add each file's `record_count`, `status` and `people`, an array of (positions, gross_pay).
 
     The status is the first that applies of 'empty', 'name_column', 'missing_column', 'broken_line',
     'malformed_pay' and 'sound'. `people` means something only for a sound file.
     """
-    lines, labels, records, people = F.col("_lines"), F.col("labels"), F.col("_records"), F.col("_people")
-    split = computed_once(deliveries, _lines=F.coalesce(csv_text.split_lines(F.col("csv_text")), F.array()))
-    split = computed_once(
-        split,
-        labels=csv_text.header_labels(F.get(lines, 0)),
+    lines, labels, records = F.col("_lines"), F.col("labels"), F.col("_records")
+
+    def column_at(index: str) -> Column:
+        return F.transform(F.transform(records, lambda fields: F.get(fields, index)), csv_text.unquote)
+
+    files = computed_once(deliveries, _lines=F.coalesce(csv_text.split_lines(F.col("csv_text")), F.array()))
+    files = computed_once(files, labels=csv_text.header_labels(F.get(lines, 0)))
+    files = computed_once(
+        files,
         _records=F.transform(F.slice(lines, 2, F.size(lines)), csv_text.split_fields),
+        _position_at=csv_text.label_index(labels, csv_text.POSITION_LABEL),
+        _gross_at=csv_text.label_index(labels, csv_text.GROSS_LABEL),
     )
-    typed = computed_once(split, _people=_typed_records(records, labels))
+    files = computed_once(files, _gross=column_at("_gross_at"))
+    files = computed_once(files, gross_pay=F.transform("_gross", parse_pay))
     status = (
         F.when(F.size(records) == 0, "empty")
         .when(csv_text.names_people(labels), "name_column")
         .when(csv_text.lacks_pay_columns(labels), "missing_column")
         .when(F.exists(records, lambda fields: csv_text.is_broken(fields, labels)), "broken_line")
-        .when(F.array_contains(people["malformed"], True), "malformed_pay")
+        .when(F.array_contains(F.zip_with("_gross", "gross_pay", is_malformed), True), "malformed_pay")
         .otherwise(SOUND)
     )
-    return computed_once(typed, status=status).select(
+    positions = F.transform(column_at("_position_at"), trim).alias("positions")
+    return computed_once(files, status=status).select(
         *deliveries.columns,
-        "labels",
         F.size(records).cast("bigint").alias("record_count"),
         "status",
-        F.arrays_zip(people["positions"].alias("positions"), people["gross_pay"].alias("gross_pay")).alias("people"),
+        F.arrays_zip(positions, "gross_pay").alias("people"),
     )
 
 
-def _typed_records(records: Column, labels: Column) -> Column:
-    def values_under(label: str) -> Column:
-        fields = F.transform(records, lambda record: F.get(record, csv_text.label_index(labels, label)))
-        return F.transform(fields, csv_text.unquote)
-
-    def parsed(position: Column, gross: Column) -> Column:
-        return F.struct(trim(position).alias("positions"), gross.alias("text"), parse_pay(gross).alias("gross_pay"))
-
-    def judged(person: Column) -> Column:
-        return person.withField("malformed", is_malformed(person["text"], person["gross_pay"])).dropFields("text")
-
-    pairs = F.zip_with(values_under(csv_text.POSITION_LABEL), values_under(csv_text.GROSS_LABEL), parsed)
-    return F.transform(pairs, judged)
-
-
 def sound_files(deliveries: DataFrame) -> DataFrame:
     """The deliveries that a strict build accepts: release, version, `record_count` and `people`."""
     sound = parse_files(deliveries).where(F.col("status") == SOUND)
