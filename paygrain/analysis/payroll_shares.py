@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paygrain.functions.money import TOTAL, percent
 from paygrain.grains import RELEASE, role_pay, with_primary_role
-from paygrain.operators.frames import top, with_summary
+from paygrain.operators.frames import top, union_all, with_summary
 
 UNASSIGNED = "unassigned"
 
@@ -38,18 +38,21 @@ def district_top_primary_roles(employees: DataFrame, k: int = 12) -> DataFrame:
         .groupBy(*RELEASE, "primary_role")
         .agg(F.count("*").alias("employees"), F.sum("gross_pay").alias("total_pay"))
     )
-    with_totals = by_role.groupingSets([[*RELEASE, "primary_role"], RELEASE], *RELEASE, "primary_role").agg(
-        (F.grouping("primary_role") == 1).alias("is_total"),
+    totals = by_role.groupBy(*RELEASE).agg(
         F.sum("employees").alias("employees"),
         F.sum("total_pay").cast(TOTAL).alias("total_pay"),
+        F.lit(True).alias("is_total"),
+    )
+    role = F.col("primary_role")
+    release = Window.partitionBy(*RELEASE).orderBy(
+        F.desc_nulls_last("is_total"), role.isNull(), F.desc_nulls_last("total_pay"), role
     )
-    release = Window.partitionBy(*RELEASE).orderBy(F.desc("is_total"), F.desc_nulls_last("total_pay"), "primary_role")
     return (
-        with_totals.where(F.col("is_total") | F.col("primary_role").isNotNull())
+        union_all([by_role, totals])
         .withColumn("row", F.row_number().over(release))
         .where(F.col("row") <= k + 1)
         .withColumn("pct_payroll", percent(F.col("total_pay"), F.first("total_pay").over(release)))
-        .where(~F.col("is_total"))
+        .where(role.isNotNull())
         .select(*RELEASE, (F.col("row") - 1).alias("place"), "primary_role", "employees", "total_pay", "pct_payroll")
     )
 

@@ -75,7 +75,7 @@ def suffixed_role_count(positions: Column) -> Column:
 
 def blank_base_count(positions: Column) -> Column:
     """How many of the listed roles have no title, such as the second one of 'AIDE;' or 'AIDE; -0'."""
-    untitled = r";\p{Zs}*+(?:-0(?:\p{Zs}* [0-9]{3})?)?" + _END_OF_ROLE
+    untitled = r";\p{Zs}*+(?:-0(?: [0-9]{3})?)?" + _END_OF_ROLE
     separated = F.concat(F.lit(SEPARATOR), positions)
     return F.when(separated.rlike(untitled), F.regexp_count(separated, F.lit(untitled))).otherwise(0)
 

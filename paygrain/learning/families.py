@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paygrain.functions.roles import job_title
 from paygrain.learning.role_graph import holdings_of
 from paygrain.operators.frames import top, union_all
-from paygrain.operators.staging import checkpoint
+from paygrain.operators.staging import checkpoint, shuffle_partitions
 
 WORD_SLOTS = 4096
 COMPANY_SLOTS = 128
@@ -48,21 +48,22 @@ def role_profiles(employees: DataFrame, roles: DataFrame) -> DataFrame:
     return slots.groupBy("role_base").agg(F.max("count").alias("holders"), counts_of("pay"), counts_of("company"))
 
 
-def _with_features(profiles: DataFrame, context_weight: float) -> DataFrame:
-    """Add the vector `features`: wording of unit length, and pay and company of length `context_weight`."""
+def _with_features(profiles: DataFrame, pay_weight: float, company_weight: float) -> DataFrame:
+    """Add the vector `features`: the wording at length 1, and pay and company at the given lengths."""
 
-    def dense(counts: str, slots: int) -> Column:
+    def root_shares(counts: str, slots: int, length: float) -> Column:
         in_all = F.aggregate(F.map_values(counts), F.lit(0.0), lambda total, count: total + count)
         filled = F.transform(F.sequence(F.lit(0), F.lit(slots - 1)), lambda slot: F.col(counts)[slot])
-        scaled = F.zip_with(
-            filled, F.array_repeat(in_all, slots), lambda n, total: F.zeroifnull(F.sqrt(n / total) * context_weight)
-        )
-        return array_to_vector(scaled)
+        scaled = F.zip_with(filled, F.array_repeat(in_all, slots), lambda n, total: F.sqrt(n / total) * length)
+        return array_to_vector(F.transform(scaled, F.zeroifnull))
 
     title = job_title(F.col("role_base"))
-    words = F.array_append(F.split(title, " "), F.concat(title, F.lit(".")))
     described = profiles.withColumns(
-        {"words": words, "pay": dense("pay", PAY_SLOTS), "company": dense("company", COMPANY_SLOTS)}
+        {
+            "words": F.array_append(F.split(title, " "), F.concat(title, F.lit("."))),
+            "pay": root_shares("pay", PAY_SLOTS, pay_weight),
+            "company": root_shares("company", COMPANY_SLOTS, company_weight),
+        }
     )
     for step in (
         HashingTF(inputCol="words", outputCol="word_counts", numFeatures=WORD_SLOTS),
@@ -80,7 +81,8 @@ def classify_roles(profiles: DataFrame, labels: DataFrame) -> DataFrame:
     """
     if labels.isEmpty():
         return profiles.select("role_base", F.lit(None).cast("string").alias("predicted_family"))
-    described = _with_features(checkpoint(profiles.join(labels, "role_base", "full")), context_weight=0.5)
+    labelled = profiles.join(labels, "role_base", "full")
+    described = checkpoint(_with_features(labelled, pay_weight=0.5, company_weight=0.5))
     families = StringIndexer(inputCol="job_family", outputCol="label").fit(labels)
     model = NaiveBayes(smoothing=0.01).fit(families.transform(described.where(F.col("job_family").isNotNull())))
     named = IndexToString(inputCol="prediction", outputCol="predicted_family", labels=families.labels)
@@ -103,16 +105,16 @@ def classify_with_holdout(profiles: DataFrame, role_families: DataFrame, one_in:
 def discover_families(profiles: DataFrame, families: int = 12, seed: int = 7) -> DataFrame:
     """Cluster the roles with k-means: (role_base, holders, family_id, family_name, family_roles).
 
-    Roles weigh by the square root of their holders, so that thousands of rare codes do not drown the common
-    titles. A family is named after its most held role, and families are numbered by their holders.
+    Roles weigh by their holders, so that thousands of rare codes do not drown the common titles. Company
+    counts for more than pay, since every family has both full-time and part-time jobs. A family is named
+    after its most held role, and families are numbered by their holders.
     """
-    ordered = checkpoint(profiles.repartition("role_base").sortWithinPartitions("role_base"))
-    if ordered.isEmpty():
-        assigned = ordered.withColumn("prediction", F.lit(0))
+    ordered = profiles.repartition(shuffle_partitions(profiles.sparkSession), "role_base")
+    described = checkpoint(_with_features(ordered.sortWithinPartitions("role_base"), pay_weight=1, company_weight=2.5))
+    if described.isEmpty():
+        assigned = described.withColumn("prediction", F.lit(0))
     else:
-        described = _with_features(ordered, context_weight=1.5).withColumn("weight", F.sqrt("holders"))
-        model = KMeans(k=families, seed=seed, weightCol="weight", tol=0.01).fit(described)
-        assigned = checkpoint(model.transform(described).select("role_base", "holders", "prediction"))
+        assigned = KMeans(k=families, seed=seed, weightCol="holders", tol=0.01).fit(described).transform(described)
     clusters = assigned.groupBy("prediction").agg(
         F.min_by("role_base", F.struct(-F.col("holders"), "role_base")).alias("family_name"),
         F.count("*").alias("family_roles"),

@@ -3,7 +3,7 @@
 Nearly all vectors share their heaviest feature, so a join on features would shuffle every pair in a group
 many times over. Instead a group is cut into blocks of bounded size, and two blocks meet in one *tile*, a
 small matrix product. Only each item's best `k` leave a tile. Most groups are a single tile; a large one
-becomes many tiles that run in parallel.
+becomes many tiles that run in parallel. The arithmetic, though not the rows, stays quadratic in a group's size.
 """
 
 from collections.abc import Callable
@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paygrain.operators.staging import staged
+from paygrain.operators.staging import shuffle_partitions, staged
 
-BLOCK_ITEMS = 512
+BLOCK_ITEMS = 1024
 FEATURES_PER_PRODUCT = 2048
 TIE_DECIMALS = 9
 
@@ -34,6 +34,7 @@ def nearest_by_cosine(vectors: DataFrame, members: DataFrame, k: int, block_item
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")})
         .select(*tile, "block", "item", "feature", "weight")
+        .repartition(shuffle_partitions(vectors.sparkSession), *tile)
     )
     candidates = tiles.groupBy(*tile).applyInArrow(
         _tile_search(k), "item bigint, peer bigint, shared bigint, similarity double, score double"
@@ -43,43 +44,54 @@ def nearest_by_cosine(vectors: DataFrame, members: DataFrame, k: int, block_item
 
 
 def _tile_search(k: int) -> Callable[[pa.Table], pa.Table]:
-    """The work of one tile, as a closure so that executors need not have this package installed."""
+    """The work of one tile, as closures so that executors need not have this package installed."""
+
+    def dense(height: int, start: int, width: int, row, column, weight) -> np.ndarray:
+        matrix = np.zeros((height, width))
+        here = (column >= start) & (column < start + width)
+        matrix[row[here], column[here] - start] = weight[here]
+        return matrix
+
+    def best_of_rows(items, peers, shared, similarity) -> list[pa.Table]:
+        """Peers are in ascending order, and argmax takes the first of equal scores."""
+        scores = np.where(shared > 0, similarity.round(TIE_DECIMALS), -1)
+        found = []
+        for _ in range(k):
+            own = np.flatnonzero(scores.max(axis=1) >= 0)
+            pair = own, scores.argmax(axis=1)[own]
+            columns = items[own], peers[pair[1]], shared[pair].astype(np.int64), similarity[pair], scores[pair]
+            found.append(pa.table(list(columns), names=["item", "peer", "shared", "similarity", "score"]))
+            scores[pair] = -1
+        return found
 
     def search(tile: pa.Table) -> pa.Table:
-        items, first_entry, row = np.unique(tile["item"].to_numpy(), return_index=True, return_inverse=True)
+        item, block, weight = (tile[name].to_numpy() for name in ("item", "block", "weight"))
         feature = tile["feature"].combine_chunks().dictionary_encode().indices.to_numpy()
-        weight = tile["weight"].to_numpy().astype(float)
-        norms = np.sqrt(np.bincount(row, weight**2))
-
-        in_common = np.bincount(feature)[feature] > 1
-        row, weight = row[in_common], weight[in_common]
-        features, column = np.unique(feature[in_common], return_inverse=True)
-        dots, shared = np.zeros((2, len(items), len(items)))
-        for start in range(0, len(features), FEATURES_PER_PRODUCT):
-            dense = np.zeros((len(items), min(FEATURES_PER_PRODUCT, len(features) - start)))
-            here = (column >= start) & (column < start + FEATURES_PER_PRODUCT)
-            dense[row[here], column[here] - start] = weight[here]
-            dots += dense @ dense.T
-            present = np.sign(dense)
-            shared += present @ present.T
-
-        if tile["first_block"][0] != tile["second_block"][0]:
-            block = tile["block"].to_numpy()[first_entry]
-            shared[block[:, None] == block] = 0
-        np.fill_diagonal(shared, 0)
-        similarity = dots / np.outer(norms, norms)
-        score = np.where(shared > 0, similarity.round(TIE_DECIMALS), -1)
-        best = np.argsort(-score, axis=1, kind="stable")[:, :k]
-        own, place = np.nonzero(np.take_along_axis(shared, best, axis=1))
-        peer = best[own, place]
-        return pa.table(
-            {
-                "item": items[own],
-                "peer": items[peer],
-                "shared": shared[own, peer].astype(np.int64),
-                "similarity": similarity[own, peer],
-                "score": score[own, peer],
-            }
+        first, second = tile["first_block"][0].as_py(), tile["second_block"][0].as_py()
+        in_common = np.bincount(feature) > 1
+        column, width = np.where(in_common, np.cumsum(in_common) - 1, -1)[feature], int(in_common.sum())
+
+        def unit_vectors(number: int) -> tuple:
+            here = block == number
+            items, row = np.unique(item[here], return_inverse=True)
+            norms = np.sqrt(np.bincount(row, weight[here].astype(float) ** 2))
+            return items, (row, column[here], weight[here] / norms[row])
+
+        (left, left_entries), (right, right_entries) = unit_vectors(first), unit_vectors(second)
+        if not len(left) or not len(right):
+            return pa.table({})
+        similarity, shared = np.zeros((2, len(left), len(right)))
+        for start in range(0, width, FEATURES_PER_PRODUCT):
+            span = min(FEATURES_PER_PRODUCT, width - start)
+            a, b = dense(len(left), start, span, *left_entries), dense(len(right), start, span, *right_entries)
+            similarity += a @ b.T
+            shared += (a > 0).astype(np.float32) @ (b > 0).astype(np.float32).T
+
+        if first == second:
+            np.fill_diagonal(shared, 0)
+            return pa.concat_tables(best_of_rows(left, right, shared, similarity))
+        return pa.concat_tables(
+            best_of_rows(left, right, shared, similarity) + best_of_rows(right, left, shared.T, similarity.T)
         )
 
     return search

@@ -19,6 +19,7 @@ from paygrain.errors import PayrollError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_staged_in_this_run: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,9 +61,17 @@ def staged(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_folder(spark, "staged")
     frame.write.parquet(path)
+    _staged_in_this_run.append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def discard_staged(spark: SparkSession) -> None:
+    """Remove the tables that `staged` has made in this run. Call it once no result that reads them is needed."""
+    while _staged_in_this_run:
+        made = spark._jvm.org.apache.hadoop.fs.Path(_staged_in_this_run.pop())
+        made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, for a step whose work far exceeds the size of its input."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -41,7 +41,7 @@ class Releases:
 
     def is_empty(self) -> bool:
         """Whether nothing has been stored yet."""
-        return not self.store.batches()
+        return self.store.is_empty()
 
     def read(self, dataset: str = "employees") -> DataFrame:
         """The current rows of every release."""

@@ -77,7 +77,7 @@ def _findings(stored: dict[str, DataFrame], shares: DataFrame, roles: DataFrame)
 
 @dataclass(frozen=True)
 class Exploration:
-    """A first look at a build. Each part is computed only when it is read."""
+    """A first look at a build."""
 
     tables: list[str]
     overview: DataFrame

@@ -47,8 +47,9 @@ def strip_name_columns(deliveries: DataFrame, folder: str) -> None:
 
 def read_copies(spark: SparkSession, folder: str) -> DataFrame:
     """(file_id, csv_text) of the copies that `strip_name_columns` wrote."""
-    copies = spark.read.schema("csv_text string, file_id bigint").text(f"{folder}/copies", wholetext=True)
-    return copies.select("file_id", "csv_text")
+    file_id = F.regexp_extract("_metadata.file_path", r"/file_id=(-?[0-9]+)/[^/]*\z", 1).cast("bigint")
+    copies = spark.read.text(f"{folder}/copies", wholetext=True, recursiveFileLookup=True)
+    return copies.select(file_id.alias("file_id"), F.col("value").alias("csv_text"))
 
 
 def file_cells(csv_files: DataFrame) -> DataFrame:

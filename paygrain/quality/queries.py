@@ -6,7 +6,7 @@ Those that write do so to `output`, or to a new folder in the shared checkpoint
 from pyspark.sql import DataFrame, SparkSession
 
 from paygrain.grains import employees_of
-from paygrain.operators.staging import scratch_folder
+from paygrain.operators.staging import checkpoint, scratch_folder
 from paygrain.quality import bundles, gate, intake, privacy, reconciliation
 from paygrain.sources.tables import read_listing, read_released, read_table
 
@@ -38,9 +38,24 @@ def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.reidentification_risk(employees_of(read_listing(spark, data_dir)))
 
 
-def quality_gate(spark: SparkSession, data_dir: str, expected_employees: int = gate.EXPECTED_EMPLOYEES) -> DataFrame:
-    """All checks on the released tables and the file headers, with every failure reported together."""
-    return gate.check_report(*read_released(spark, data_dir), expected_employees, name_column_scan(spark, data_dir))
+def quality_gate(
+    spark: SparkSession,
+    data_dir: str,
+    expected_employees: int = gate.EXPECTED_EMPLOYEES,
+    upload_folder: str | None = None,
+    enforce: bool = False,
+) -> DataFrame:
+    """All checks on the released tables and the file headers, with every failure reported together.
+
+    An `upload_folder` adds the checks of that bundle. With `enforce`, any failure is an error.
+    """
+    audit = bundles.audit_folder(spark, upload_folder) if upload_folder else None
+    names = name_column_scan(spark, data_dir)
+    report = checkpoint(gate.check_report(*read_released(spark, data_dir), expected_employees, names, audit))
+    verdict = gate.verdict(report)
+    if enforce:
+        verdict.enforce()
+    return report
 
 
 def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,29 @@
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.app.name": "paygrain",
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A full build generates several hundred classes, and would otherwise compile many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python line of every expression triples the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def cluster_session() -> SparkSession:
-    """The session that spark-submit has configured, with no web page."""
-    return SparkSession.builder.appName("paygrain").config("spark.ui.enabled", "false").getOrCreate()
+    """A session on whatever cluster spark-submit has configured."""
+    return SparkSession.builder.config(map=_SETTINGS).getOrCreate()
 
 
 def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:
     """A single-machine session whose scans and shuffles are sized to `cores`."""
-    defaults = {
+    sized = {
         "spark.master": f"local[{cores}]",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.appName("paygrain").config(map=defaults | (settings or {})).getOrCreate()
+    return SparkSession.builder.config(map=_SETTINGS | sized | (settings or {})).getOrCreate()

@@ -32,6 +32,10 @@ class KeyedStore:
         start = max(self._marked("compacted"), default=0)
         return [batch for batch in self._marked("committed", "compacted") if batch >= start]
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been committed yet."""
+        return not self.batches()
+
     def upsert(self, index: DataFrame, **datasets: DataFrame) -> None:
         """Replace the keys in `index`, which has one row for each, with the rows of the Parquet `datasets`."""
         self.commit(self._write_batch({INDEX: index, **datasets}))
@@ -64,9 +68,9 @@ class KeyedStore:
         batches = self.batches()
         rows = self._load(dataset, batches, reader)
         if len(batches) > 1:
-            covered = self._load(INDEX, batches).select(*self.keys, "batch")
-            newest = covered.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
-            rows = rows.join(newest, [*self.keys, "batch"], "left_semi").select(*rows.columns)
+            later = self._load(INDEX, batches[1:])
+            replaced = [rows["batch"] < later["batch"], *(rows[key] == later[key] for key in self.keys)]
+            rows = rows.join(later, replaced, "left_anti")
         return rows.drop("batch")
 
     def compact(self) -> None:

@@ -27,13 +27,13 @@ class FileBuilds:
 
     def add(self, deliveries: DataFrame) -> None:
         """Build the files of one batch that have not been seen before, each as a payroll of its own."""
-        unseen = distinct_files(deliveries)
-        if self.store.batches():
+        unseen, is_first_batch = distinct_files(deliveries), self.store.is_empty()
+        if not is_first_batch:
             unseen = unseen.join(self.store.index(), "file_id", "left_anti")
-        is_sound = F.col("status") == SOUND
         ledger_columns = ("file_id", *RELEASE, "received_at", "status")
-        files = checkpoint(parse_files(unseen).select(*ledger_columns, F.when(is_sound, F.col("people")).alias("people")))
-        if files.isEmpty():
+        people = F.when(F.col("status") == SOUND, F.col("people")).alias("people")
+        files = checkpoint(parse_files(unseen).select(*ledger_columns, people))
+        if not is_first_batch and files.isEmpty():
             return
         employees = file_employees(files, "file_id")
         roles = roles_of(employees).select("file_id", *ROLE_COLUMNS, "gross_pay")
