@@ -7,6 +7,7 @@ from paygrain.analysis.distribution import TEACHER, headline_columns
 from paygrain.functions.money import percent
 from paygrain.functions.roles import has_several_roles
 from paygrain.grains import RELEASE, employees_of, paid_employees_of, role_holders, roles_of
+from paygrain.operators.joins import lookup_join
 from paygrain.operators.numbering import number_rows
 from paygrain.operators.quantiles import summarise
 from paygrain.operators.runs import with_rank
@@ -50,7 +51,8 @@ def neighbour_pay_gap(listing: DataFrame, districts: DataFrame, role: str = TEAC
     earlier, and those are the ones with fewer than k outsiders before them.
     """
     candidates = paid_employees_of(listing.where(F.col("position_text").contains(role)))
-    located = candidates.where(F.col("positions") == role).join(districts, "district_id", "left")
+    counties = districts.select("district_id", "county_id")
+    located = lookup_join(candidates.where(F.col("positions") == role), counties, ["district_id"], "left")
     # A district without a county is a pool of its own, in which it has no neighbours.
     pool = ["alone", "pool_id", "pay_year"]
     people = checkpoint(

@@ -9,6 +9,7 @@ from paygrain.analysis.distribution import FULL_TIME_PAY
 from paygrain.functions.money import TOTAL, percent
 from paygrain.functions.roles import SUFFIX, has_several_roles
 from paygrain.grains import primary_role_pay, role_holders, role_pay, roles_per_employee
+from paygrain.operators.joins import lookup_join
 from paygrain.operators.quantiles import QUARTILES, summarise
 from paygrain.operators.runs import Ranking
 from paygrain.operators.skew import find_hot_groups
@@ -88,18 +89,14 @@ def supplemental_role_premium(employees: DataFrame, roles: DataFrame) -> DataFra
     baselines = groups.where(F.col("extra_role").isNull()).select(
         "primary_role", F.col("n").alias("baseline_n"), F.col("median").alias("baseline")
     )
-    return (
-        groups.where(F.col("extra_role").isNotNull())
-        .join(baselines, "primary_role", "left")
-        .select(
-            "primary_role",
-            "extra_role",
-            F.col("n").alias("holders"),
-            _median_as("holder_median"),
-            F.zeroifnull("baseline_n").alias("baseline_employees"),
-            F.col("baseline").cast("double").alias("baseline_median"),
-            (F.col("median") - F.col("baseline")).cast("double").alias("premium"),
-        )
+    return lookup_join(groups.where(F.col("extra_role").isNotNull()), baselines, ["primary_role"], "left").select(
+        "primary_role",
+        "extra_role",
+        F.col("n").alias("holders"),
+        _median_as("holder_median"),
+        F.zeroifnull("baseline_n").alias("baseline_employees"),
+        F.col("baseline").cast("double").alias("baseline_median"),
+        (F.col("median") - F.col("baseline")).cast("double").alias("premium"),
     )
 
 
@@ -136,7 +133,7 @@ def pay_rank_within_role(employees: DataFrame, roles: DataFrame) -> DataFrame:
         (F.col("before") + 1).alias("pay_rank"),
         percent(F.col("n") - F.col("before"), F.col("n")).alias("pct_at_or_below"),
     )
-    ranked = people.join(standings, ["primary_role", "gross_pay"])
+    ranked = lookup_join(people, standings, ["primary_role", "gross_pay"])
     return ranked.select(*people.columns, "peers", "pay_rank", "pct_at_or_below")
 
 
@@ -155,5 +152,22 @@ def pay_outliers_within_role(employees: DataFrame, roles: DataFrame, min_peers:
         (p75 + reach * (p75 - p25)).alias("high"),
     )
     side = F.when(pay < F.col("low"), "low").when(pay > F.col("high"), "high")
-    judged = people.join(staged(fences), "primary_role").select(*columns, "p25", "p75", side.alias("side"))
+    judged = lookup_join(people, staged(fences), role).select(*columns, "p25", "p75", side.alias("side"))
     return judged.where(F.col("side").isNotNull())
+
+
+def flat_rate_pay(paid_employees: DataFrame, min_people: int = 5, min_pct: int = 5) -> DataFrame:
+    """The exact amounts paid to at least `min_people` and `min_pct` percent of a primary role in a year.
+
+    Such ties are stipends or placeholders rather than wages, and a median that falls on one says little.
+    """
+    role_year = ["pay_year", "primary_role"]
+    amounts = role_holders(paid_employees).groupBy(*role_year, "gross_pay").agg(F.count("*").alias("employees"))
+    shared_amount = F.when(F.col("employees") >= min_people, F.col("gross_pay")).alias("gross_pay")
+    ties = staged(amounts.groupBy(*role_year, shared_amount).agg(F.sum("employees").alias("employees")))
+    sizes = staged(ties.groupBy(*role_year).agg(F.sum("employees").alias("peers")))
+    return (
+        ties.join(sizes, role_year)
+        .where(F.col("gross_pay").isNotNull() & (100 * F.col("employees") >= min_pct * F.col("peers")))
+        .select(*ties.columns, percent(F.col("employees"), F.col("peers")).alias("pct_of_role"))
+    )

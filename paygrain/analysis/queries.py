@@ -43,6 +43,11 @@ def column_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return card.column_dictionary(resources, read_table(spark, data_dir, "column_docs"))
 
 
+def payroll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount and total, median and largest pay of the listing: what a build should report, without building."""
+    return distribution.payroll_summary(employees_of(read_listing(spark, data_dir)))
+
+
 def pay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 70-bin histogram of released pay with the sparse tail clipped."""
     return distribution.pay_histogram(read_table(spark, data_dir, "released_employees"))
@@ -116,6 +121,11 @@ def role_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return role_mix.role_catalog(employees_of(read_listing(spark, data_dir)))
 
 
+def role_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base roles that are probably another spelling of a commoner one."""
+    return role_mix.spelling_variants(grains.roles_of(employees_of(read_listing(spark, data_dir))))
+
+
 def role_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which jobs are held together, and how much more often than by chance."""
     return role_mix.role_pairs(employees_of(read_listing(spark, data_dir)))
@@ -182,6 +192,11 @@ def pay_outliers_within_role(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay_by_role.pay_outliers_within_role(*read_released(spark, data_dir))
 
 
+def flat_rate_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat stipends of each primary role and year: exact amounts that many of its people share."""
+    return pay_by_role.flat_rate_pay(paid_employees_of(read_listing(spark, data_dir)))
+
+
 def district_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of every release, ranked by median pay within the year."""
     return districts.district_comparison(read_listing(spark, data_dir), read_table(spark, data_dir, "districts"))
@@ -213,6 +228,11 @@ def release_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.release_version_diff(read_listing(spark, data_dir), read_table(spark, data_dir, "source_files"))
 
 
+def release_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per resubmitted release, the rows gained and lost and the change in payroll, for its version note."""
+    return trends.change_summary(release_version_diff(spark, data_dir))
+
+
 def approx_role_pay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated pay quartiles and tail of every primary role and year, in one pass."""
     return approximate.role_pay_quantiles(paid_employees_of(read_listing(spark, data_dir)))

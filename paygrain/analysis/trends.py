@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paygrain.functions.money import TOTAL, percent
 from paygrain.grains import RELEASE, employees_of, role_holders
+from paygrain.operators.joins import lookup_join
 from paygrain.operators.quantiles import summarise
 from paygrain.operators.skew import find_hot_groups
 from paygrain.operators.staging import checkpoint, staged
@@ -68,7 +69,7 @@ def release_version_diff(listing: DataFrame, deliveries: DataFrame) -> DataFrame
     """
     latest = staged(latest_per_release(sound_files(deliveries)))
     new_side = latest.select(*RELEASE, F.inline("people"), F.lit(True).alias("is_new"))
-    resubmitted = listing.join(latest.select(*RELEASE), list(RELEASE), "left_semi")
+    resubmitted = lookup_join(listing, latest.select(*RELEASE), RELEASE, "left_semi")
     old_side = employees_of(resubmitted).withColumn("is_new", F.lit(False))
     return (
         old_side.unionByName(new_side)
@@ -77,3 +78,14 @@ def release_version_diff(listing: DataFrame, deliveries: DataFrame) -> DataFrame
         .withColumn("delta", F.col("new_count") - F.col("old_count"))
         .where(F.col("delta") != 0)
     )
+
+
+def change_summary(diff: DataFrame) -> DataFrame:
+    """The figures for a version note: rows gained and lost, and the net change, of each release that differs."""
+    delta = F.col("delta")
+    return diff.groupBy(*RELEASE).agg(
+        F.sum(F.greatest(delta, F.lit(0))).alias("rows_gained"),
+        F.sum(F.greatest(-delta, F.lit(0))).alias("rows_lost"),
+        F.sum(delta).alias("headcount_change"),
+        F.zeroifnull(F.sum(delta * F.col("gross_pay"))).cast(TOTAL).alias("pay_change"),
+    )

@@ -17,6 +17,7 @@ from paygrain.functions import roles as role_text
 from paygrain.functions.money import is_malformed, parse_pay
 from paygrain.functions.text import clean_text, trim
 from paygrain.operators.frames import computed_once
+from paygrain.operators.joins import lookup_join
 from paygrain.operators.numbering import number_rows
 from paygrain.operators.skew import ANY_GROUP, HotGroups
 
@@ -108,7 +109,7 @@ def gold_employees(employees: DataFrame, roles: DataFrame) -> DataFrame:
 
 def role_pay(employees: DataFrame, roles: DataFrame) -> DataFrame:
     """Role rows with their holder's whole `gross_pay`. Rows whose employee is unknown are left out."""
-    return roles.join(employees.select("employee_id", "gross_pay"), "employee_id")
+    return lookup_join(roles, employees.select("employee_id", "gross_pay"), ["employee_id"])
 
 
 def published_primary_role() -> Column:

@@ -7,7 +7,7 @@ fixed width, so the models do not grow with the number of roles.
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,23 +55,20 @@ def _with_features(profiles: DataFrame, pay_weight: float, company_weight: float
         in_all = F.aggregate(F.map_values(counts), F.lit(0.0), lambda total, count: total + count)
         filled = F.transform(F.sequence(F.lit(0), F.lit(slots - 1)), lambda slot: F.col(counts)[slot])
         scaled = F.zip_with(filled, F.array_repeat(in_all, slots), lambda n, total: F.sqrt(n / total) * length)
-        return array_to_vector(F.transform(scaled, F.zeroifnull))
+        return F.transform(scaled, F.zeroifnull)
 
     title = job_title(F.col("role_base"))
-    described = profiles.withColumns(
-        {
-            "words": F.array_append(F.split(title, " "), F.concat(title, F.lit("."))),
-            "pay": root_shares("pay", PAY_SLOTS, pay_weight),
-            "company": root_shares("company", COMPANY_SLOTS, company_weight),
-        }
-    )
+    words_and_title = F.array_append(F.split(title, " "), F.concat(title, F.lit(".")))
+    context = F.concat(root_shares("pay", PAY_SLOTS, pay_weight), root_shares("company", COMPANY_SLOTS, company_weight))
+    described = profiles.withColumns({"words": words_and_title, "context": array_to_vector(context)})
     for step in (
         HashingTF(inputCol="words", outputCol="word_counts", numFeatures=WORD_SLOTS),
         Normalizer(inputCol="word_counts", outputCol="wording"),
-        VectorAssembler(inputCols=["wording", "pay", "company"], outputCol="features"),
+        VectorSizeHint(inputCol="context", size=PAY_SLOTS + COMPANY_SLOTS, handleInvalid="optimistic"),
+        VectorAssembler(inputCols=["wording", "context"], outputCol="features"),
     ):
         described = step.transform(described)
-    return described.drop("words", "word_counts", "wording", "pay", "company")
+    return described.drop("words", "word_counts", "wording", "context", "pay", "company")
 
 
 def classify_roles(profiles: DataFrame, labels: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from paygrain.errors import PayrollError
 from paygrain.grains import primary_role_pay
-from paygrain.operators.staging import checkpoint, staged
+from paygrain.operators.joins import lookup_join
+from paygrain.operators.staging import staged
 
 MAX_PASSES = 200
 
@@ -24,7 +25,7 @@ def district_pay_index(
     `shrinkage` acts like that many extra people of average pay in each. The fit ends when refitting any one
     effect against the others would move it by less than `tolerance`.
     """
-    sums = checkpoint(
+    sums = staged(
         primary_role_pay(employees.where(F.col("gross_pay") > 0), roles)
         .groupBy(F.col("district_id").alias("district"), F.col("primary_role").alias("role"))
         .agg(F.count("*").alias("n"), F.sum(F.log("gross_pay")).alias("y"))
@@ -51,7 +52,7 @@ class _Cells:
 
     def role_means(self, amount: Column, per_district: DataFrame | None = None) -> DataFrame:
         """Per role, the shrunken mean of an amount per cell, which may use the columns of `per_district`."""
-        cells = self.table if per_district is None else self.table.join(per_district, "district")
+        cells = self.table if per_district is None else lookup_join(self.table, per_district, ["district"])
         return cells.groupBy("role").agg(
             F.sum("n").alias("employees"), (F.sum(amount) / (F.sum("n") + self.shrinkage)).alias("role_mean")
         )
@@ -59,7 +60,7 @@ class _Cells:
     def district_sums(self, role_means: DataFrame) -> DataFrame:
         """Per district, its people, its `y`, and how much of an amount the role means have `explained`."""
         return (
-            self.table.join(staged(role_means.select("role", "role_mean")), "role")
+            lookup_join(self.table, staged(role_means.select("role", "role_mean")), ["role"])
             .groupBy("district")
             .agg(
                 F.sum("n").alias("employees"),
@@ -90,9 +91,8 @@ def _solve_district_effects(cells: _Cells, tolerance: float) -> DataFrame:
             return state
         absorbed = cells.role_means(F.col("n") * direction, state.select("district", "direction"))
         explained = cells.district_sums(absorbed).select("district", "explained")
-        state = staged(
-            state.join(explained, "district").withColumn("image", size * direction - F.col("explained")).drop("explained")
-        )
+        imaged = state.join(explained, "district").withColumn("image", size * direction - F.col("explained"))
+        state = staged(imaged.drop("explained"))
         step = norm / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * image})
         previous_norm, (worst, norm) = norm, state.agg(*misfit).first()

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from paygrain.functions import roles as role_text
 from paygrain.grains import published_primary_role
+from paygrain.operators.joins import lookup_join
 from paygrain.operators.staging import staged
 
 # The features of each factor in fitting order, with the number of people at which half of it is believed.
 FACTORS = (
     (("suffixed",), 1.0),
     (("title",), 0.3),
-    (("primary_role", "contract_days"), 10.0),
+    (("contract_days",), 10.0),
     (("district_id",), 10.0),
 )
 MEDIAN_ACCURACY = 200
@@ -76,7 +77,7 @@ class PayModel:
     def _with_level(self, people: DataFrame) -> DataFrame:
         people = people.withColumn("level", F.lit(self.baseline).cast("double"))
         for factor in self.factors:
-            people = people.join(factor, factor.columns[:-1], "left")
+            people = lookup_join(people, factor, factor.columns[:-1], "left")
             people = people.withColumn("level", F.col("level") + F.zeroifnull("factor")).drop("factor")
         return people
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paygrain.operators.components import connected_components
 from paygrain.operators.frames import pairs_within, union_all
+from paygrain.operators.joins import lookup_join
 from paygrain.operators.skew import find_hot_groups
 from paygrain.operators.staging import checkpoint, staged
 
@@ -67,7 +68,7 @@ def role_components(roles: DataFrame, max_listed_roles: int = MAX_LISTED_ROLES)
     links = ends.groupBy("node").agg(F.count("*").alias("links"))
     members = staged(connected_components(edges).join(links, "node"))
     groups = members.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    grouped = members.join(staged(groups), "root").withColumnRenamed("node", "role_base")
+    grouped = lookup_join(members, staged(groups), ["root"]).withColumnRenamed("node", "role_base")
     return nodes.join(grouped, "role_base", "left").select(
         "role_base",
         F.coalesce("component", "role_base").alias("component"),
@@ -101,4 +102,4 @@ def propagate_families(roles: DataFrame, role_families: DataFrame) -> DataFrame:
             break
         found.append(labelled.withColumn("hops", F.lit(hop)))
         marked = checkpoint(still_open.join(labelled, "role_base", "left"))
-    return union_all(found).groupBy("role_base").agg(F.max("job_family").alias("job_family"), F.max("hops").alias("hops"))
+    return union_all(found).groupBy("role_base").agg(*(F.max(name).alias(name) for name in ("job_family", "hops")))

@@ -12,7 +12,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paygrain.operators.skew import ANY_GROUP, HotGroups
+from paygrain.operators.joins import fits_broadcast, lookup_join
+from paygrain.operators.skew import ANY_GROUP, MAX_LISTED_GROUPS, HotGroups, max_group_rows
 from paygrain.operators.staging import shuffle_partitions, staged
 
 BAND_DOLLARS = 1000
@@ -55,19 +56,27 @@ class Ranking:
 
     def runs(self) -> DataFrame:
         """Every run of every group."""
-        runs = self._rows.groupBy(*self._keys, "_band", "value").agg(F.count("*").alias("copies"))
-        return self._placed(self._with_bands(runs, staged(self._bands())))
+        return self._placed(self._with_bands(_merged(self._values()), staged(self._bands())))
 
     def runs_in(self, wanted_bands: Column, few: bool = False) -> DataFrame:
-        """The runs of the bands that meet a condition; the rows of all other bands are dropped at the scan.
+        """The runs of the bands that meet a condition. The rows of other bands are dropped at the scan.
 
         `few` is the caller's proof that the wanted bands cannot grow with the data, so that they may be
-        broadcast without measuring them first.
+        broadcast unmeasured. If a long tail of small groups makes them too many, the fullest of the
+        unwanted bands are broadcast instead, and only the rows outside those are merged and shuffled.
         """
-        wanted = self._bands().withColumn("_wanted", wanted_bands).where("_wanted").drop("_wanted")
-        rows = self._rows.select(*self._keys, "_band", "value")
-        found = self._with_bands(rows, F.broadcast(wanted) if few else staged(wanted))
-        return self._placed(found.groupBy(*found.columns).agg(F.count("*").alias("copies")))
+        bands = self._bands().withColumn("_wanted", wanted_bands.eqNullSafe(True))
+        if not few:
+            bands = staged(bands.where(F.col("_wanted") | (F.col("copies") > max_group_rows(bands.sparkSession))))
+        wanted = bands.where("_wanted").drop("_wanted")
+        if few or fits_broadcast(wanted):
+            return self._placed(_merged(self._with_bands(self._values(), F.broadcast(wanted))))
+        fullest = bands.where(~F.col("_wanted")).orderBy(F.desc("copies")).limit(MAX_LISTED_GROUPS)
+        remaining = self._with_bands(self._values(), F.broadcast(fullest), "left_anti")
+        return self._placed(self._with_bands(_merged(remaining), wanted))
+
+    def _values(self) -> DataFrame:
+        return self._rows.select(*self._keys, "_band", "value")
 
     def _bands(self) -> DataFrame:
         group = Window.partitionBy(*self._keys).orderBy(self._direction("_band"))
@@ -93,11 +102,11 @@ class Ranking:
             }
         )
 
-    def _with_bands(self, rows: DataFrame, bands: DataFrame) -> DataFrame:
+    def _with_bands(self, rows: DataFrame, bands: DataFrame, how: str = "inner") -> DataFrame:
         renamed = {name: f"_same_{name}" for name in (*self._keys, "_band")}
         offsets = bands.drop("copies", "band_sum", "band_min", "band_max").withColumnsRenamed(renamed)
         same_band = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-        return rows.join(offsets, same_band).drop(*renamed.values())
+        return rows.join(offsets, same_band, how).drop(*renamed.values())
 
     def _placed(self, runs: DataFrame) -> DataFrame:
         band = Window.partitionBy(*self._keys, "_band").orderBy(self._direction("value"))
@@ -110,6 +119,10 @@ class Ranking:
         ).drop("_band")
 
 
+def _merged(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
 def run_total() -> Column:
     """The sum of the values in one run."""
     return F.col("value") * F.col("copies")
@@ -132,7 +145,7 @@ def with_rank(
     def by_runs(part: DataFrame) -> DataFrame:
         runs = Ranking(part, keys, value, descending=True).runs()
         ranks = runs.select(*keys, F.col("value").alias(value), (F.col("before") + 1).alias(name))
-        return part.join(ranks, [*keys, value], "left").select(*part.columns, name)
+        return lookup_join(part, ranks, [*keys, value], "left").select(*part.columns, name)
 
     return hot_groups.route(rows, small=by_window, hot=by_runs)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from paygrain.functions import csv_text
 from paygrain.grains import RELEASE
 from paygrain.operators.frames import computed_once
+from paygrain.operators.joins import lookup_join
 from paygrain.sources import files
 from paygrain.sources.csv_lines import FILE, delivered_lines, folder_lines
 
@@ -40,12 +41,12 @@ def land_deliveries(deliveries: DataFrame, folder: str, source: str = "deliverie
 def _land(lines: DataFrame, source: str, folder: str) -> Landing:
     """Replace `<folder>/bronze` and `<folder>/refused_files`. A file lands whole or not at all."""
     refused = files.write_parquet(refused_files(lines), folder, "refused_files")
-    accepted = lines.join(refused, "file_id", "left_anti")
+    accepted = lookup_join(lines, refused.select("file_id"), ["file_id"], "left_anti")
     records = files.write_parquet(bronze_records(accepted), folder, "bronze")
     target = f"{folder}/bronze"
-    landing = Landing(records, refused, records.count(), files.size_in_bytes(lines.sparkSession, target), source, target)
-    log.info("landed %d rows (%d bytes) from %s in %s", landing.rows, landing.bytes, source, target)
-    return landing
+    rows, size = records.count(), files.size_in_bytes(lines.sparkSession, target)
+    log.info("landed %d rows (%d bytes) from %s in %s", rows, size, source, target)
+    return Landing(records, refused, rows, size, source, target)
 
 
 def refused_files(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ They write to `output`, or to a new folder in the shared checkpoint folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paygrain.grains import RELEASE
+from paygrain.grains import RELEASE, ROLE_COLUMNS
+from paygrain.operators.joins import lookup_join
 from paygrain.operators.staging import scratch_folder
 from paygrain.plans import bronze, bundle, history, layers, releases, reports
 from paygrain.plans.publishing import Publisher
@@ -105,12 +106,9 @@ def _export_released(spark: SparkSession, data_dir: str, folder: str) -> str:
 def export_csv_views(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export both released tables as CSV, expose the files as SQL views, and join the views."""
     csv_files.register_views(spark, _export_released(spark, data_dir, output or scratch_folder(spark, "exports")))
-    return spark.sql(
-        """
-        SELECT employee_id, e.positions, e.gross_pay, r.role_seq, r.role, r.role_base, r.contract_days, r.role_suffix
-        FROM emp e LEFT JOIN roles r USING (employee_id)
-        """
-    )
+    people = spark.table("emp").select("employee_id", "positions", "gross_pay")
+    joined = lookup_join(spark.table("roles"), people, ["employee_id"], "right")
+    return joined.select(*people.columns, *ROLE_COLUMNS[1:])
 
 
 def eda_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from paygrain import grains
 from paygrain.functions.roles import contract_days, role_count
 from paygrain.grains import RELEASE
 from paygrain.operators.frames import small_table
+from paygrain.operators.joins import lookup_join
 from paygrain.operators.skew import find_hot_groups
 from paygrain.operators.staging import checkpoint, concurrently
 from paygrain.sources import files
@@ -17,9 +18,10 @@ from paygrain.sources.keyed_store import INDEX, KeyedStore
 from paygrain.sources.tables import SCHEMAS
 
 
-def numbered_per_release(listing: DataFrame) -> DataFrame:
-    """The listing's employees with ids that start at 1 in every release."""
-    return grains.with_employee_ids(grains.employees_of(listing), RELEASE, find_hot_groups(listing, RELEASE))
+def numbered_per_release(listing: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The listing's employees with ids that start at 1 in every release, or in `only` those of a table."""
+    chosen = listing if only is None else lookup_join(listing, only.select(*RELEASE), RELEASE, "left_semi")
+    return grains.with_employee_ids(grains.employees_of(chosen), RELEASE, find_hot_groups(listing, RELEASE))
 
 
 def release_roles(employees: DataFrame) -> DataFrame:
@@ -50,8 +52,9 @@ class Releases:
     def build(self, listing: DataFrame, only: Sequence[tuple[int, int]] | None = None) -> None:
         """Build the listing's releases, or `only` the given (district_id, pay_year); all others stay as they are."""
         if only is not None:
-            chosen = small_table(self.spark, (dict(zip(RELEASE, key)) for key in only), "district_id long, pay_year int")
-            listing = listing.join(chosen, list(RELEASE), "left_semi")
+            keys = (dict(zip(RELEASE, key)) for key in only)
+            chosen = small_table(self.spark, keys, "district_id bigint, pay_year int")
+            listing = lookup_join(listing, chosen, RELEASE, "left_semi")
         no_file = {"file_id": F.lit(None).cast("bigint"), "received_at": F.lit(None).cast("timestamp")}
         self._replace(
             index=listing.select(*RELEASE).distinct().withColumns(no_file),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from paygrain.functions import csv_text
 from paygrain.functions.money import parse_pay, why_unparsed
 from paygrain.grains import RELEASE
+from paygrain.operators.joins import lookup_join
 from paygrain.sources.deliveries import SOUND, distinct_files, parse_files, total_pay
 from paygrain.sources.files import write_parquet
 
@@ -35,7 +36,7 @@ def take_in_files(deliveries: DataFrame, folder: str) -> DataFrame:
     unsound = verdicts.where(F.col("status") != SOUND).select("file_id", "status")
     labels = _labels_of(F.col("csv_text"))
     safe_text = F.when((F.size(labels) > 0) & ~csv_text.names_people(labels), F.col("csv_text"))
-    quarantined = deliveries.join(unsound, "file_id").withColumn("csv_text", safe_text)
+    quarantined = lookup_join(deliveries.withColumn("csv_text", safe_text), unsound, ["file_id"])
     write_parquet(distinct_files(quarantined), folder, "quarantine")
     return verdicts
 

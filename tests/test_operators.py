@@ -15,6 +15,7 @@ from paygrain.grains import id_order
 from paygrain.operators import runs, skew, staging
 from paygrain.operators.components import connected_components
 from paygrain.operators.histogram import histogram
+from paygrain.operators.joins import lookup_join
 from paygrain.operators.numbering import number_rows, with_neighbour
 from paygrain.operators.quantiles import summarise
 from paygrain.operators.similarity import nearest_by_cosine
@@ -106,6 +107,20 @@ def test_a_long_run_is_expanded_by_several_tasks(spark):
     assert tasks > 1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, people, as_if_large, how):
+    rows = frame(spark, PEOPLE, people + [(None, "A", 1), (70, "A", 1)] * 50).coalesce(2)
+    lookup = frame(spark, "team int, label string", [(team, f"team {team}") for team in (None, 0, 1, 2, 99, 500)])
+    assert rows_of(lookup_join(rows, lookup, ["team"], how)) == rows_of(rows.join(lookup, "team", how))
+
+
+def test_a_hot_key_is_joined_by_several_tasks(spark, as_if_large, configure):
+    configure("spark.sql.shuffle.partitions", "12")
+    rows = spark.range(1200, numPartitions=12).selectExpr("id div 5000 AS id")
+    joined = lookup_join(rows, spark.range(10), ["id"]).groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in joined.collect()) <= 400
+
+
 def test_too_many_hot_groups_are_not_listed(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", 2)
     table = frame(spark, "team int", [(team,) for team in (1, 1, 1, 2, 2, 3, 3)])
