@@ -15,6 +15,8 @@ from paygrain.sources.keyed_store import KeyedStore
 
 # 2**15 registers: a standard error of 0.6% from a sketch of 32 kB.
 SKETCH_LOG_REGISTERS = 15
+# A frequent-items sketch of k items is off by less than 5.25 / k of its rows, unreported items included.
+SKETCH_ERROR_TIMES_ITEMS = 5.25
 # Pay within a slice of the concentration curve differs by at most 0.2%.
 SLICES_PER_LOG_UNIT = 500
 
@@ -77,21 +79,22 @@ def distinct_roles(employees: DataFrame, folder: str) -> DataFrame:
 def frequent_combinations(employees: DataFrame, support: float = 0.002, shards: int = 32) -> DataFrame:
     """The packed lists that at least `support` of the people with several roles have.
 
-    Lists are dealt into shards by hash, and each task keeps a fixed-size frequent-items sketch per shard,
-    so the long tail of rare lists is never shuffled. Counts are off by less than a quarter of `support`:
-    every list at `support` is reported, and none below half of it.
+    Each task keeps one frequent-items sketch of fixed size, so the long tail of rare lists is never
+    shuffled, and the sketches are merged in `shards` tasks. Counts are off by less than a quarter of
+    `support`: every list at `support` is reported, and none below half of it.
     """
-    reported_share = 0.75 * support
-    tracked = math.ceil(14 / support)
-    leaders = F.call_function("approx_top_k", F.col("positions"), F.lit(math.ceil(2 / support)), F.lit(tracked))
+    tracked = F.lit(math.ceil(SKETCH_ERROR_TIMES_ITEMS / (support / 4)))
+    lists = F.call_function("approx_top_k", "positions", tracked, tracked)
     sketched = checkpoint(
         employees.where(has_several_roles(F.col("positions")))
-        .groupBy(F.pmod(F.xxhash64("positions"), F.lit(shards)))
-        .agg(F.count("*").alias("people"), leaders.alias("leaders"))
+        .select("positions", (F.spark_partition_id() % shards).alias("shard"))
+        .groupBy("shard")
+        .agg(F.count("*").alias("people"), lists.alias("lists"))
     )
-    candidates = sketched.select(F.inline("leaders").alias("positions", "employees"))
-    counted = with_summary(candidates, sketched.agg(F.sum("people").alias("multi_role_employees")))
-    return counted.where(F.col("employees") >= reported_share * F.col("multi_role_employees"))
+    candidates = sketched.select(F.inline("lists").alias("positions", "estimate"))
+    summed = candidates.groupBy("positions").agg(F.sum("estimate").alias("employees"))
+    counted = with_summary(summed, sketched.agg(F.sum("people").alias("multi_role_employees")))
+    return counted.where(F.col("employees") >= 0.75 * support * F.col("multi_role_employees"))
 
 
 def concentration_curve(employees: DataFrame) -> DataFrame:

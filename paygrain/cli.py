@@ -30,8 +30,8 @@ def _show(result: DataFrame) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build bronze, silver, gold and the upload bundle from one payroll CSV."""
-    options = {name: getattr(args, name) for name in ("strict", "resume", "start_at", "info", "database", "line_breaks")}
-    _show(refresh.full_refresh(spark, args.source, args.build, **options))
+    options = ("strict", "resume", "start_at", "info", "database", "line_breaks")
+    _show(refresh.full_refresh(spark, args.source, args.build, **{name: getattr(args, name) for name in options}))
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -4,7 +4,8 @@ WITH contents AS (
     FROM judged_files JOIN file_records USING (file_id) WHERE status = 'sound' GROUP BY ALL
 ), changes AS (
     SELECT * FROM contents
-    QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY district_id, pay_year ORDER BY received_at, file_id)
+    QUALIFY content IS DISTINCT FROM lag(content)
+        OVER (PARTITION BY district_id, pay_year ORDER BY received_at, file_id)
 )
 SELECT district_id, pay_year, (row_number() OVER w)::INT AS version_no, file_id, records AS employees,
        make_timestamp(epoch_us(received_at)) AS valid_from,

@@ -1,6 +1,7 @@
 WITH people AS (
     SELECT employee_id, district_id IS NULL AS orphan, e.contract_days IS DISTINCT FROM r.days AS days_differ,
-           coalesce([regexp_replace(p, '^\p{Zs}+|\p{Zs}+$', '', 'g') FOR p IN string_split(positions, ';')], []) AS pieces,
+           coalesce([regexp_replace(p, '^\p{Zs}+|\p{Zs}+$', '', 'g') FOR p IN string_split(positions, ';')], [])
+               AS pieces,
            pieces <> coalesce(texts, []) OR coalesce(places, []) <> range(1, len(pieces) + 1) AS roles_differ,
            coalesce(len(texts), 0) AS role_rows
     FROM released_employees e

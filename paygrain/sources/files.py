@@ -1,5 +1,6 @@
 """Small files and folder listings on any file system that Spark can reach. Nothing here removes anything."""
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 from paygrain.errors import MissingInputError
@@ -9,7 +10,7 @@ def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path. Local files bypass the checksum layer, which hides and adds files."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    if system.getUri().getScheme() == "file":
+    if is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
         system = system.getRawFileSystem()
     return system, location
 

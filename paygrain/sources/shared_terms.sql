@@ -21,7 +21,8 @@ WITH listed_rows AS (
     FROM (SELECT *, unnest(string_split(positions, ';')) AS piece, unnest(range(1, n_roles + 1)) AS role_seq
           FROM listed_employees)
 ), listed_primaries AS (
-    SELECT district_id, pay_year, role_base AS primary_role, n_roles, gross_pay, cents FROM listed_roles WHERE role_seq = 1
+    SELECT district_id, pay_year, role_base AS primary_role, n_roles, gross_pay, cents FROM listed_roles
+    WHERE role_seq = 1
 ), delivered_files AS (
     SELECT file_id, district_id, pay_year, received_at, csv_text, count(*) AS deliveries FROM source_files GROUP BY ALL
 ), csv_lines AS (
@@ -30,10 +31,13 @@ WITH listed_rows AS (
                 THEN [nullif(CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
                       FOR f IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^",]*)', 1)] END AS fields
     FROM (SELECT origin, owner_id, file_name, unnest(lines) AS line, unnest(range(len(lines))) AS line_no
-          FROM (SELECT *, [l FOR l IN string_split_regex(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n') IF l <> ''] AS lines
-                FROM (SELECT 'source' AS origin, file_id AS owner_id, '' AS file_name, csv_text AS body FROM delivered_files
+          FROM (SELECT *, [l FOR l IN string_split_regex(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n') IF l <> '']
+              AS lines
+                FROM (SELECT 'source' AS origin, file_id AS owner_id, '' AS file_name, csv_text AS body
+                      FROM delivered_files
                       UNION ALL
-                      SELECT 'export', bundle_id, file_name, first_line FROM bundle_files WHERE ends_with(file_name, '.csv'))))
+                      SELECT 'export', bundle_id, file_name, first_line FROM bundle_files
+                      WHERE ends_with(file_name, '.csv'))))
 ), csv_headers AS (
     SELECT origin, owner_id, file_name, fields AS header,
            coalesce([lower(regexp_replace(coalesce(f, ''), '^[\pZ[:space:]\x85]+|[\pZ[:space:]\x85]+$', '', 'g'))
@@ -62,14 +66,16 @@ WITH listed_rows AS (
                 ELSE 'sound' END AS status
     FROM delivered_files f
     LEFT JOIN csv_headers h ON h.origin = 'source' AND h.owner_id = f.file_id
-    LEFT JOIN (SELECT file_id, count(*) AS records, bool_or(broken) AS broken, sum(gross_pay)::DECIMAL(22, 2) AS total_pay,
+    LEFT JOIN (SELECT file_id, count(*) AS records, bool_or(broken) AS broken,
+                      sum(gross_pay)::DECIMAL(22, 2) AS total_pay,
                       bool_or(gross_text IS NOT NULL AND gross_pay IS NULL) AS malformed
                FROM file_records GROUP BY file_id) r ON r.file_id = f.file_id
 ), latest_files AS (
     SELECT * FROM judged_files WHERE status = 'sound'
     QUALIFY row_number() OVER (PARTITION BY district_id, pay_year ORDER BY received_at DESC, file_id DESC) = 1
 ), released_people AS (
-    SELECT e.*, (gross_pay * 100)::BIGINT AS cents, n_roles, primary_role, n_roles = 1 AND any_role = 'TEACHER' AS sole_teacher
+    SELECT e.*, (gross_pay * 100)::BIGINT AS cents, n_roles, primary_role,
+           n_roles = 1 AND any_role = 'TEACHER' AS sole_teacher
     FROM released_employees e
     LEFT JOIN (SELECT employee_id, count(*) AS n_roles, min(role_base) FILTER (role_seq = 1) AS primary_role,
                       min(role_text) AS any_role

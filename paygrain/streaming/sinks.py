@@ -14,7 +14,9 @@ from paygrain.sources.keyed_store import KeyedStore
 COMPACT_AFTER_BATCHES = 20
 
 
-def start(stream: DataFrame, store: KeyedStore, write: Callable[[DataFrame], None], every: str | None) -> StreamingQuery:
+def start(
+    stream: DataFrame, store: KeyedStore, write: Callable[[DataFrame], None], every: str | None
+) -> StreamingQuery:
     """Pass each micro-batch to `write`: at an interval such as '5 minutes', or with None until none is left."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -1,5 +1,6 @@
 WITH people AS (
-    SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY gross_pay DESC NULLS LAST, positions) AS employee_id,
+    SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY gross_pay DESC NULLS LAST, positions)
+        AS employee_id,
            [regexp_replace(p, '^\p{Zs}+|\p{Zs}+$', '', 'g') FOR p IN string_split(positions, ';')] AS pieces, gross_pay
     FROM judged_files JOIN file_records USING (file_id) WHERE status = 'sound'
 )

@@ -20,8 +20,10 @@ TITLES = ["TEACHER"] * 8 + ["COACH", "COACH", "AIDE", "Teacher", "GUIDANCE-HS",
 ODD_TITLES = ['CLERK "B", EAST', "COACH\\ASST", "\tCOOK", "#1"]
 ENDINGS = [""] * 14 + ["-0", "-0", " 204", " 260", " 000", " 149", " 301", "-0 204", " 204-0", "-0-0", " 2600", "  183"]
 PADDING = [""] * 8 + [" ", "\xa0", "\N{IDEOGRAPHIC SPACE} "]
-GOOD_AMOUNTS = ["$3,500.00"] * 6 + ["$25,000.00", "$165,000.01", "-$5", "$0.00", "1.2E+04", " $1,2,34.505", "\t7.", ".5"]
+EDGE_AMOUNTS = ["$25,000.00", "$165,000.01", "-$5", "$0.00", "1.2E+04", " $1,2,34.505", "\t7.", ".5"]
+GOOD_AMOUNTS = ["$3,500.00"] * 6 + EDGE_AMOUNTS
 BAD_AMOUNTS = ["$", "N/A", "($5.00)", "1_000", "  ", "$12,345,678,901.00", "١٢", "1e", "$1.2.3"]
+STRAY_LINES = ["", "", " ", 'A"B,1', '"A,1', '"A"x,1', ",,,,"]
 HEADERS = [["Position", "Gross"]] * 12 + [
     ["Gross", "Position"],
     [" POSITION ", " gross", "Gross"],
@@ -41,7 +43,8 @@ def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     def cell(value, field: pa.Field):
         return Decimal(str(value)) if value is not None and pa.types.is_decimal(field.type) else value
 
-    return pa.Table.from_pylist([{f.name: cell(v, f) for v, f in zip(row, fields, strict=True)} for row in rows], fields)
+    records = [{f.name: cell(value, f) for value, f in zip(row, fields, strict=True)} for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -80,7 +83,7 @@ class AwkwardTables:
             "source_files": self.deliveries(),
             "released_employees": employees,
             "released_roles": roles,
-            "districts": [(d, f"District {d % 5}", self.pick(1, 1, 2, None), self.pick(None, 0, 9)) for d in range(2, 15)],
+            "districts": [(d, f"No. {d % 5}", self.pick(1, 1, 2, None), self.pick(None, 0, 9)) for d in range(2, 15)],
             "bundle_manifests": [(bundle, 1, self.manifest()) for bundle in range(30)],
             "bundle_files": self.bundle_files(),
             "column_docs": [("roles", "role", "A job."), ("roles", "role_seq", ""), ("employees", "positions", None)],
@@ -101,7 +104,8 @@ class AwkwardTables:
         return title + self.pick(*ENDINGS) + (ending if self.sometimes(0.03) else "")
 
     def positions(self, line_break: str) -> str | None:
-        pieces = [self.pick(*PADDING) + self.role(line_break) + self.pick(*PADDING) for _ in range(self.pick(1, 1, 2, 4))]
+        count = self.pick(1, 1, 2, 4)
+        pieces = [self.pick(*PADDING) + self.role(line_break) + self.pick(*PADDING) for _ in range(count)]
         return None if self.sometimes(0.04) else ";".join(pieces)
 
     def gross(self, bad: float) -> str | None:
@@ -124,14 +128,14 @@ class AwkwardTables:
         records = [[value(label) for label in header] for _ in range(self.pick(0, 1, 2, 6, 6))]
         lines = [",".join(map(field, fields)) for fields in (header, *records, *records[:1])]
         if self.sometimes(0.3):
-            lines.insert(self.random.randrange(len(lines) + 1), self.pick("", "", " ", 'A"B,1', '"A,1', '"A"x,1', ",,,,"))
+            lines.insert(self.random.randrange(len(lines) + 1), self.pick(*STRAY_LINES))
         line_end = self.pick("\n", "\r\n")
         text = self.pick("", "", "\ufeff") + line_end.join(lines) + self.pick("", line_end)
         return self.pick(None, "", "\n", "\ufeff") if self.sometimes(0.06) else text
 
     def deliveries(self) -> list[tuple]:
         moments = (0, 0, 3, 6.99999, 7, 40)
-        files = [(number, *self.release(), day(self.pick(*moments)), self.csv_text()) for number in range(self.people // 4)]
+        files = [(i, *self.release(), day(self.pick(*moments)), self.csv_text()) for i in range(self.people // 4)]
         same_people = ["Position,Gross\nA,1\n,\nB,2", "Gross,Position\n$2.00, B\n,\n1.0,A", "Position,Gross\nA,1"]
         files += [(9000 + i, 30, 2025, day(i // 2), text) for i, text in enumerate(same_people * 2)]
         return files + self.random.choices(files, k=len(files) // 4)
@@ -147,7 +151,8 @@ class AwkwardTables:
                 if self.sometimes(0.08):
                     row[self.pick(2, 3)] = None
                 roles += [tuple(row)] * self.pick(*[1] * 20, 0, 2)
-            pay = self.pick(*[self.random.randrange(9_000_000) / 100] * 9, 3500, 3500, None, self.pick(0, -20.01, 900_000))
+            wage = self.random.randrange(9_000_000) / 100
+            pay = self.pick(*[wage] * 9, 3500, 3500, None, self.pick(0, -20.01, 900_000))
             if not self.sometimes(0.04):
                 longest = self.pick(*[max(filter(None, days), default=None)] * 9, 180)
                 employees.append((person, "; ".join(listed) or self.pick(None, ""), longest, pay, self.release()[0]))
@@ -155,7 +160,8 @@ class AwkwardTables:
 
     def manifest(self) -> str | None:
         def resource(path: str) -> dict:
-            fields = [self.pick(*[{"description": "Text."}] * 6, {"description": self.pick("", None)}, {}) for _ in "ab"]
+            documented = [{"description": "Text."}] * 6
+            fields = [self.pick(*documented, {"description": self.pick("", None)}, {}) for _ in "ab"]
             return {"path": path, **self.pick({"schema": {"fields": fields}}, {"schema": {}}, {})}
 
         text = json.dumps({"title": "Pay", "resources": [resource("a.csv"), resource(self.pick("a.csv", "b.csv"))]})

@@ -24,7 +24,8 @@ def test_quantiles_are_real_amounts_at_nearly_the_right_rank(spark, data):
         "FROM listed_primaries WHERE gross_pay IS NOT NULL GROUP BY ALL ORDER BY ALL",
         data,
     )
-    for group, (*key, n, p25, p50, p75, p99) in zip(groups, rows_of(queries.approx_role_pay_quantiles(spark, data)), strict=True):
+    estimates = rows_of(queries.approx_role_pay_quantiles(spark, data))
+    for group, (*key, n, p25, p50, p75, p99) in zip(groups, estimates, strict=True):
         pays = group["pays"]
         assert (*key, n) == (group["pay_year"], group["primary_role"], len(pays))
         assert p25 <= p50 <= p75 <= p99

@@ -54,7 +54,14 @@ def test_medians_are_cut_toward_zero_and_dollars_rounded_away_from_it(spark):
 
 
 def test_trimming_removes_unicode_spaces_but_not_tabs_or_line_breaks(spark):
-    expected = {f"{SPACES}A  B{SPACES}": "A  B", " \tA\n ": "\tA\n", "\u200bA": "\u200bA", "  ": "", "": None, None: None}
+    expected = {
+        f"{SPACES}A  B{SPACES}": "A  B",
+        " \tA\n ": "\tA\n",
+        "\u200bA": "\u200bA",
+        "  ": "",
+        "": None,
+        None: None,
+    }
     assert applied(spark, clean_text, expected) == expected
 
 
@@ -84,8 +91,9 @@ def test_patterns_over_the_packed_field_agree_with_the_split_roles(spark):
 
     def agree(positions):
         listed = roles.split_roles(positions)
+        days = F.coalesce(roles.day_counts(positions), F.array())
         return (
-            (F.coalesce(roles.day_counts(positions), F.array()) == F.array_compact(F.transform(listed, roles.day_count)))
+            (days == F.array_compact(F.transform(listed, roles.day_count)))
             & (roles.suffixed_role_count(positions) == F.size(F.array_compact(F.transform(listed, roles.role_suffix))))
             & (roles.blank_base_count(positions) == F.size(F.filter(listed, lambda role: roles.role_base(role) == "")))
             & (roles.first_role(positions) == listed[0])
@@ -108,11 +116,20 @@ def test_lines_are_split_strictly(spark):
 
 
 def test_one_byte_order_mark_and_empty_lines_are_skipped(spark):
-    expected = {"\ufeff\r\n\nh\r\n \na\rb\r": ["h", " ", "a\rb\r"], "\ufeff\ufeffh": ["\ufeffh"], "\r\r\nh": ["\r", "h"]}
+    expected = {
+        "\ufeff\r\n\nh\r\n \na\rb\r": ["h", " ", "a\rb\r"],
+        "\ufeff\ufeffh": ["\ufeffh"],
+        "\r\r\nh": ["\r", "h"],
+    }
     assert applied(spark, csv_text.split_lines, expected) == expected
     assert applied(spark, csv_text.header_line, expected) == {text: lines[0] for text, lines in expected.items()}
 
 
 def test_name_labels_match_whole_whatever_their_case_and_quoting(spark):
-    expected = {'" First_Name ",NAME,name': ["first_name", "name"], 'unit_name,"site,name"': [], 'name,"x': [], None: []}
+    expected = {
+        '" First_Name ",NAME,name': ["first_name", "name"],
+        'unit_name,"site,name"': [],
+        'name,"x': [],
+        None: [],
+    }
     assert applied(spark, lambda line: csv_text.name_labels(csv_text.header_labels(line)), expected) == expected

@@ -40,7 +40,8 @@ def test_the_threshold_rests_at_the_first_stable_split_in_either_direction(spark
 
 
 def test_the_mixture_is_as_likely_as_one_fitted_on_every_value(spark, data):
-    pays = np.array([row["cents"] for row in sql_rows("SELECT cents FROM listed_employees WHERE cents > 0", data)]) / 100
+    paid = sql_rows("SELECT cents FROM listed_employees WHERE cents > 0", data)
+    pays = np.array([row["cents"] for row in paid]) / 100
     logs = np.log(pays)
 
     def densities(weight, mean, std):
@@ -66,7 +67,8 @@ def test_there_is_no_mixture_if_everyone_starts_in_one_group(spark):
 
 def test_every_effect_of_the_pay_index_is_its_own_shrunken_mean(spark, data):
     people = sql_rows(
-        "SELECT district_id::VARCHAR AS district, primary_role AS role, ln(gross_pay) - avg(ln(gross_pay)) OVER () AS y "
+        "SELECT district_id::VARCHAR AS district, primary_role AS role, "
+        "ln(gross_pay) - avg(ln(gross_pay)) OVER () AS y "
         "FROM released_people WHERE cents > 0 AND primary_role IS NOT NULL",
         data,
     )
@@ -94,7 +96,8 @@ def test_predicted_pay_beats_the_median_on_unseen_people(spark, small_data):
     training = {p["employee_id"]: p["gross_pay"] for p in people if p["employee_id"] % 5 and p["gross_pay"] is not None}
     scored = rows_of(queries.pay_prediction(spark, small_data))
     assert [row[0] for row in scored] == sorted(p["employee_id"] for p in people if p["employee_id"] not in training)
-    known, median = [(float(pay), guess) for _, pay, guess in scored if pay is not None], statistics.median(training.values())
+    known = [(float(pay), guess) for _, pay, guess in scored if pay is not None]
+    median = statistics.median(training.values())
     assert sum(abs(pay - guess) for pay, guess in known) <= 0.5 * sum(abs(pay - float(median)) for pay, _ in known)
 
 

@@ -164,8 +164,8 @@ def test_nearest_neighbours_are_exact_however_a_group_is_cut(spark, block_items)
     ]
     entries = [(item, *entry) for item, vector in vectors.items() for entry in vector.items()]
     members = frame(spark, "item bigint, group bigint", [*group.items(), (777, 0)])
-    nearest = nearest_by_cosine(frame(spark, "item bigint, feature string, weight bigint", entries), members, 3, block_items)
-    assert rows_of(nearest) == expected
+    sparse = frame(spark, "item bigint, feature string, weight bigint", entries)
+    assert rows_of(nearest_by_cosine(sparse, members, 3, block_items)) == expected
 
 
 def test_scratch_data_goes_to_the_configured_shared_folder(spark):

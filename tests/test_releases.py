@@ -11,7 +11,12 @@ from paygrain.plans.releases import Releases, annual_refresh
 from paygrain.sources.keyed_store import KeyedStore
 from tests.tables import day, frame, rows_of
 
-LISTING = [(1, 2024, "COOK; AIDE", "$10"), (1, 2024, "COOK", "$20"), (2, 2024, "NURSE;AIDE", "$30"), (2, 2024, "X", "N/A")]
+LISTING = [
+    (1, 2024, "COOK; AIDE", "$10"),
+    (1, 2024, "COOK", "$20"),
+    (2, 2024, "NURSE;AIDE", "$30"),
+    (2, 2024, "X", "N/A"),
+]
 
 
 def delivery(file_id: int, district_id: int, received: int, records: str) -> tuple:
@@ -50,7 +55,8 @@ def test_rebuilding_one_release_leaves_the_others_alone(spark, tmp_path):
 def test_merging_is_whole_repeatable_and_independent_of_order(spark, tmp_path, stop_before_next_commit):
     listing, releases = frame(spark, "payroll_listing", LISTING), Releases(spark, tmp_path)
     newer = frame(spark, "source_files", [delivery(8, 1, 5, "NEW,1\nNEW,1"), delivery(9, 2, 9, "BAD,N/A")])
-    older = frame(spark, "source_files", [delivery(7, 1, 5, "TIE,2"), delivery(20, 1, 1, "OLD,3"), delivery(3, 3, 1, "A,")])
+    late = [delivery(7, 1, 5, "TIE,2"), delivery(20, 1, 1, "OLD,3"), delivery(3, 3, 1, "A,")]
+    older = frame(spark, "source_files", late)
 
     def stored():
         return rows_of(releases.read().select("district_id", "employee_id", "positions", "file_id"))

@@ -11,7 +11,20 @@ from paygrain.sources.keyed_store import KeyedStore
 from paygrain.sources.tables import read_listing
 from tests.tables import frame, rows_of
 
-ODD_TEXTS = [" padded ", "a,b", '"quoted"', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf", "\r", "\t", "#1", "99", "É𝔸"]
+ODD_TEXTS = [
+    " padded ",
+    "a,b",
+    '"quoted"',
+    "back\\slash\\",
+    '\\"',
+    "two\nlines",
+    "cr\r\nlf",
+    "\r",
+    "\t",
+    "#1",
+    "99",
+    "É𝔸",
+]
 
 
 @pytest.mark.parametrize("single_file", [False, True])

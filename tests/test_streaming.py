@@ -7,7 +7,9 @@ import pytest
 
 from paygrain import plain_sql
 from paygrain.streaming import queries, sinks
+from paygrain.streaming.file_builds import FileBuilds
 from tests.comparing import assert_same_table, run_sql
+from tests.tables import day, frame, rows_of
 
 
 def forget_last_commit(output) -> None:
@@ -28,7 +30,7 @@ def forget_last_commit(output) -> None:
         (queries.stream_quality_monitor, "payroll_listing"),
     ],
 )
-def test_restarts_and_replays_neither_lose_nor_double_input(spark, awkward_data, tmp_path, monkeypatch, configure, job, table):
+def test_restarts_lose_and_double_nothing(spark, awkward_data, tmp_path, monkeypatch, configure, job, table):
     monkeypatch.setattr(sinks, "COMPACT_AFTER_BATCHES", 2)
     configure("spark.sql.session.timeZone", "America/Los_Angeles")
     rows = pq.read_table(f"{awkward_data}/{table}.parquet")
@@ -44,3 +46,14 @@ def test_restarts_and_replays_neither_lose_nor_double_input(spark, awkward_data,
     forget_last_commit(output)
     deliver(1)
     assert_same_table(deliver(2), run_sql(plain_sql.statements()[job.__name__], awkward_data))
+
+
+def test_unsound_files_are_set_aside_with_a_reason_and_no_file_is_built_twice(spark, tmp_path):
+    texts = ["Position,Gross\nCOOK,1", "Position,Gross\nCOOK,N/A", None]
+    deliveries = frame(spark, "source_files", [(i, 1, 2024, day(0), text) for i, text in enumerate(texts)])
+    builds = FileBuilds(spark, tmp_path)
+    builds.add(deliveries)
+    builds.add(deliveries)
+    assert builds.store.batches() == [1]
+    assert rows_of(builds.read("employees")) == [(0, 1, "COOK", 1)]
+    assert rows_of(builds.set_aside().select("file_id", "status")) == [(1, "malformed_pay"), (2, "empty")]
