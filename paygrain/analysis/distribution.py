@@ -14,8 +14,10 @@ from paygrain.operators.frames import side_by_side, top, union_all
 from paygrain.operators.histogram import histogram
 from paygrain.operators.quantiles import QUARTILES, describe, summarise
 
+# In dollars: where the sparse tail of pay begins, and the usual border between supplemental and full-time work.
 PAY_CAP = 165_000
 FULL_TIME_PAY = 25_000
+
 TEACHER = "TEACHER"
 
 STATISTICS = ("mean", "std", "min_value", "p25", "p50", "p75", "max_value")

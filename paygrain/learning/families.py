@@ -100,18 +100,19 @@ def classify_with_holdout(profiles: DataFrame, role_families: DataFrame, one_in:
 
 
 def discover_families(profiles: DataFrame, families: int = 12, seed: int = 7) -> DataFrame:
-    """Cluster the roles with k-means: (role_base, holders, family_id, family_name, family_roles).
+    """Cluster the roles with k-means on cosine distance: (role_base, holders, family_id, family_name, family_roles).
 
     Roles weigh by their holders, so that thousands of rare codes do not drown the common titles. Company
     counts for more than pay, since every family has both full-time and part-time jobs. A family is named
     after its most held role, and families are numbered by their holders.
     """
     ordered = profiles.repartition(shuffle_partitions(profiles.sparkSession), "role_base")
-    described = checkpoint(_with_features(ordered.sortWithinPartitions("role_base"), pay_weight=1, company_weight=2.5))
+    described = checkpoint(_with_features(ordered.sortWithinPartitions("role_base"), pay_weight=2, company_weight=3))
     if described.isEmpty():
         assigned = described.withColumn("prediction", F.lit(0))
     else:
-        assigned = KMeans(k=families, seed=seed, weightCol="holders", tol=0.01).fit(described).transform(described)
+        k_means = KMeans(k=families, seed=seed, weightCol="holders", distanceMeasure="cosine", tol=0.001)
+        assigned = k_means.fit(described).transform(described)
     clusters = assigned.groupBy("prediction").agg(
         F.min_by("role_base", F.struct(-F.col("holders"), "role_base")).alias("family_name"),
         F.count("*").alias("family_roles"),

@@ -58,33 +58,35 @@ class _Cells:
         )
 
     def district_sums(self, role_means: DataFrame) -> DataFrame:
-        """Per district, its people, its `y`, and how much of an amount the role means have `explained`."""
+        """Per district: its people, its `y`, and how much of an amount the role means have `explained`.
+
+        Its `leverage` is how many of its people only ever meet each other, in roles such as local codes.
+        """
+        n = F.col("n")
         return (
-            lookup_join(self.table, staged(role_means.select("role", "role_mean")), ["role"])
+            lookup_join(self.table, staged(role_means), ["role"])
             .groupBy("district")
             .agg(
-                F.sum("n").alias("employees"),
+                F.sum(n).alias("employees"),
                 F.sum("y").alias("y"),
-                F.sum(F.col("n") * F.col("role_mean")).alias("explained"),
+                F.sum(n * F.col("role_mean")).alias("explained"),
+                F.sum(n / (F.col("employees") + self.shrinkage) * n).alias("leverage"),
             )
         )
 
 
 def _solve_district_effects(cells: _Cells, tolerance: float) -> DataFrame:
-    """Conjugate gradients, preconditioned by headcount so that `residual / size` is how far an effect is off."""
+    """Conjugate gradients, preconditioned by the system's diagonal. An effect is off by `residual / size`."""
     size = F.col("employees") + cells.shrinkage
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-    unexplained = F.col("y") - F.col("explained")
+    preconditioned = residual / (size - F.col("leverage"))
+    misfit = (F.zeroifnull(F.max(F.abs(residual) / size)), F.sum(residual * preconditioned))
+
     state = staged(
-        cells.district_sums(cells.role_means(F.col("y"))).select(
-            "district",
-            "employees",
-            F.lit(0.0).alias("effect"),
-            unexplained.alias("residual"),
-            (unexplained / size).alias("direction"),
-        )
+        cells.district_sums(cells.role_means(F.col("y")))
+        .withColumns({"effect": F.lit(0.0), "residual": F.col("y") - F.col("explained")})
+        .select("district", "employees", "leverage", "effect", "residual", preconditioned.alias("direction"))
     )
-    misfit = (F.zeroifnull(F.max(F.abs(residual) / size)), F.sum(residual * residual / size))
     worst, norm = state.agg(*misfit).first()
     for _ in range(MAX_PASSES):
         if worst < tolerance:
@@ -96,5 +98,5 @@ def _solve_district_effects(cells: _Cells, tolerance: float) -> DataFrame:
         step = norm / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * image})
         previous_norm, (worst, norm) = norm, state.agg(*misfit).first()
-        state = state.withColumn("direction", residual / size + norm / previous_norm * direction)
+        state = state.withColumn("direction", preconditioned + norm / previous_norm * direction)
     raise PayrollError(f"the pay index is still off by {worst:.2g} after {MAX_PASSES} passes")

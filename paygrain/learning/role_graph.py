@@ -85,7 +85,7 @@ def propagate_families(roles: DataFrame, role_families: DataFrame) -> DataFrame:
     votes travel through the people and no pairs of roles are formed. Each hop only reads what is still open.
     """
     labelled = role_families.select("role_base", "job_family")
-    marked = checkpoint(holdings_of(roles).join(labelled, "role_base", "left"))
+    marked = checkpoint(lookup_join(holdings_of(roles), labelled, ["role_base"], "left"))
     known = marked.select("role_base", "job_family", F.when(F.col("job_family").isNotNull(), 0).alias("hops"))
     found = [known]
     for hop in count(1):
@@ -101,5 +101,5 @@ def propagate_families(roles: DataFrame, role_families: DataFrame) -> DataFrame:
         if labelled.isEmpty():
             break
         found.append(labelled.withColumn("hops", F.lit(hop)))
-        marked = checkpoint(still_open.join(labelled, "role_base", "left"))
+        marked = checkpoint(lookup_join(still_open, labelled, ["role_base"], "left"))
     return union_all(found).groupBy("role_base").agg(*(F.max(name).alias(name) for name in ("job_family", "hops")))

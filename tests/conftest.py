@@ -10,6 +10,13 @@ from paygrain.operators.staging import CHECKPOINT_SETTING
 from paygrain.session import local_session
 from tests.tables import AwkwardTables, write_tables
 
+# Settings under which a few rows take the paths of a large table: hot groups, several partitions, no broadcast.
+AS_IF_LARGE = {
+    MAX_GROUP_ROWS_SETTING: "8",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -44,10 +51,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make a few rows take the paths of a large table: hot groups, several partitions, no automatic broadcast."""
-    configure(MAX_GROUP_ROWS_SETTING, "8")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture(scope="session")
