@@ -75,16 +75,17 @@ def cohort_histogram(cohort: DataFrame, bins: int = 55) -> DataFrame:
     return histogram(cohort, F.col("gross_pay"), bins)
 
 
-def cohort_describe(cohort: DataFrame, employees: DataFrame) -> DataFrame:
-    """One row: a cohort's pay statistics beside the median of all staff, in dollars with halves to even."""
-    names = {"mean": "mean_pay", "std": "std_pay", "min_value": "min_pay", "max_value": "max_pay"}
+def cohort_statistics(cohort: DataFrame, employees: DataFrame) -> DataFrame:
+    """One row: the unrounded statistics of a cohort's pay, and the `overall_median` of all staff."""
+    overall = summarise(employees, [], "gross_pay").select(F.col("median").alias("overall_median"))
+    return side_by_side(describe(cohort, "gross_pay").select("n", *STATISTICS), overall)
 
-    def dollars(name: str) -> Column:
-        return F.bround(name).cast("bigint")
 
-    described = describe(cohort, "gross_pay").select("n", *(dollars(s).alias(names.get(s, s)) for s in STATISTICS))
-    overall = summarise(employees, [], "gross_pay").select(dollars("median").alias("overall_median"))
-    return side_by_side(described, overall)
+def in_whole_dollars(statistics: DataFrame) -> DataFrame:
+    """`cohort_statistics` as published: rounded to dollars, halves to even."""
+    names = {"mean": "mean_pay", "std": "std_pay", "min_value": "min_pay", "max_value": "max_pay"}
+    amounts = (*STATISTICS, "overall_median")
+    return statistics.select("n", *(F.bround(name).cast("bigint").alias(names.get(name, name)) for name in amounts))
 
 
 def top_earners(employees: DataFrame, k: int = 10) -> DataFrame:

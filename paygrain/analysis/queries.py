@@ -71,7 +71,8 @@ def cohort_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a teacher earns: statistics of sole-role teachers beside the median of all staff."""
     employees, roles = read_released(spark, data_dir)
-    return distribution.cohort_describe(distribution.sole_role_cohort(employees, roles), employees)
+    teachers = checkpoint(distribution.sole_role_cohort(employees, roles))
+    return distribution.in_whole_dollars(distribution.cohort_statistics(teachers, employees))
 
 
 def top_earners(spark: SparkSession, data_dir: str) -> DataFrame:

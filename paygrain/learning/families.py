@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from paygrain.functions.roles import job_title
 from paygrain.learning.role_graph import holdings_of
 from paygrain.operators.frames import top, union_all
-from paygrain.operators.staging import checkpoint, shuffle_partitions
+from paygrain.operators.sizing import shuffle_partitions
+from paygrain.operators.staging import checkpoint
 
 WORD_SLOTS = 4096
 COMPANY_SLOTS = 128

@@ -12,17 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paygrain.operators.skew import MAX_LISTED_GROUPS, max_group_rows
-from paygrain.operators.staging import shuffle_partitions
+from paygrain.operators.sizing import fits_broadcast, shuffle_partitions
 
 SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the size that Spark plans with, for a stored table that of its files, is within its broadcast limit."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """`rows.join(lookup, keys, how)` for a `lookup` with one row, or a few, per key.
 

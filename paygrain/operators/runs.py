@@ -12,9 +12,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paygrain.operators.joins import fits_broadcast, lookup_join
+from paygrain.operators.joins import lookup_join
+from paygrain.operators.sizing import fits_broadcast, shuffle_partitions
 from paygrain.operators.skew import ANY_GROUP, MAX_LISTED_GROUPS, HotGroups, max_group_rows
-from paygrain.operators.staging import shuffle_partitions, staged
+from paygrain.operators.staging import staged
 
 BAND_DOLLARS = 1000
 ROWS_PER_PIECE = 10_000

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paygrain.operators.staging import shuffle_partitions, staged
+from paygrain.operators.sizing import shuffle_partitions
+from paygrain.operators.staging import staged
 
 BLOCK_ITEMS = 1024
 FEATURES_PER_PRODUCT = 2048

@@ -72,11 +72,6 @@ def discard_staged(spark: SparkSession) -> None:
         made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, for a step whose work far exceeds the size of its input."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

@@ -42,8 +42,7 @@ def analyse_exports(spark: SparkSession, export_folder: str, folder: str) -> Dat
         "concentration_marks": partial(concentration.concentration_marks, employees),
         "payroll_by_primary_role": partial(payroll_shares.largest_shares, shares),
         "teacher_histogram": partial(distribution.cohort_histogram, teachers),
-        "teacher_summary": partial(distribution.cohort_describe, teachers, employees),
-        "teacher_quartiles": partial(summarise, teachers, [], "gross_pay", QUARTILES),
+        "teacher_statistics": partial(distribution.cohort_statistics, teachers, employees),
         "pay_by_role_count": partial(pay_by_role.pay_by_role_count, employees, roles),
         "top_roles_of_multi_holders": partial(role_mix.top_roles_of_multi_holders, roles),
         "contract_day_rate": partial(pay_by_role.contract_day_rate, employees, roles),
@@ -53,6 +52,7 @@ def analyse_exports(spark: SparkSession, export_folder: str, folder: str) -> Dat
         return files.write_parquet(charts[name](), folder, name)
 
     stored = dict(zip(charts, concurrently(spark, *(partial(store, name) for name in charts))))
+    files.write_parquet(distribution.in_whole_dollars(stored["teacher_statistics"]), folder, "teacher_summary")
     return _findings(stored, shares, roles)
 
 
@@ -66,7 +66,7 @@ def _findings(stored: dict[str, DataFrame], shares: DataFrame, roles: DataFrame)
         stored["pay_quartiles"].agg(pick("p25", "p25_pay"), pick("p50", "median_pay")),
         stored["concentration_marks"].agg(pick("pct_payroll", "top_quarter_pct", F.col("mark") == 25)),
         shares.agg(pick("pct_payroll", "teacher_pct", F.col("role") == distribution.TEACHER)),
-        stored["teacher_quartiles"].agg(pick("p50", "sole_teacher_median")),
+        stored["teacher_statistics"].agg(pick("p50", "sole_teacher_median")),
         stored["pay_by_role_count"].agg(
             pick("median_pay", "one_role_median", F.col("n_roles") == 1),
             pick("median_pay", "three_role_median", F.col("n_roles") == 3),

@@ -14,7 +14,7 @@ from paygrain.sources.files import write_parquet
 def file_verdicts(deliveries: DataFrame) -> DataFrame:
     """A row per file: how often it was delivered, its status, its records and, if sound, its total pay.
 
-    Files are judged where they are read, so only the verdicts are shuffled and never the text.
+    Copies are merged after they are judged, so a large table shuffles only verdicts and not its text.
     """
     judged = parse_files(deliveries).select(
         "file_id",

@@ -7,7 +7,8 @@ from paygrain.functions import csv_text
 from paygrain.functions.money import percent
 from paygrain.grains import RELEASE
 from paygrain.operators.frames import computed_once
-from paygrain.operators.staging import checkpoint, shuffle_partitions
+from paygrain.operators.sizing import shuffle_partitions
+from paygrain.operators.staging import checkpoint
 from paygrain.sources.deliveries import distinct_files
 from paygrain.sources.files import write_parquet
 

@@ -12,6 +12,7 @@ from paygrain.functions.money import TOTAL, is_malformed, parse_pay
 from paygrain.functions.text import trim
 from paygrain.grains import RELEASE
 from paygrain.operators.frames import computed_once
+from paygrain.operators.sizing import spread_if_small
 
 SOUND = "sound"
 VERSION_ORDER = ("received_at", "file_id")
@@ -33,7 +34,8 @@ def parse_files(deliveries: DataFrame) -> DataFrame:
     def column_at(index: str) -> Column:
         return F.transform(F.transform(records, lambda fields: F.get(fields, index)), csv_text.unquote)
 
-    files = computed_once(deliveries, _lines=F.coalesce(csv_text.split_lines(F.col("csv_text")), F.array()))
+    files = spread_if_small(deliveries)
+    files = computed_once(files, _lines=F.coalesce(csv_text.split_lines(F.col("csv_text")), F.array()))
     files = computed_once(files, labels=csv_text.header_labels(F.get(lines, 0)))
     files = computed_once(
         files,
