@@ -18,7 +18,6 @@ from paygrain.operators.skew import ANY_GROUP, MAX_LISTED_GROUPS, HotGroups, max
 from paygrain.operators.staging import staged
 
 BAND_DOLLARS = 1000
-ROWS_PER_PIECE = 10_000
 
 Banding = Callable[[Column], Column]
 
@@ -29,7 +28,7 @@ def pay_band(value: Column) -> Column:
 
 
 class Ranking:
-    """The order of `value` within each group of `rows`, nulls last. `rows` is read twice.
+    """The order of `value` within each group of `rows`, nulls last. `rows` is read twice and must not vary.
 
     Bands and runs have the group's `keys`, which may be null, and these columns:
 
@@ -157,8 +156,9 @@ def expand_runs(runs: DataFrame, name: str = "copy") -> DataFrame:
     Long runs are cut into pieces and dealt out first. The partition count is stated because the runs are
     far smaller than what they expand to, and adaptive execution would merge them into a few tasks.
     """
-    first_copies = F.sequence(F.lit(1).cast("bigint"), F.col("copies"), F.lit(ROWS_PER_PIECE))
-    last_copy = F.least(F.col("_first") + (ROWS_PER_PIECE - 1), F.col("copies"))
+    piece = max_group_rows(runs.sparkSession)
+    first_copies = F.sequence(F.lit(1).cast("bigint"), F.col("copies"), F.lit(piece))
+    last_copy = F.least(F.col("_first") + (piece - 1), F.col("copies"))
     return (
         runs.withColumn("_first", F.explode(first_copies))
         .repartition(shuffle_partitions(runs.sparkSession), "before", "_first")

@@ -29,7 +29,8 @@ def spread_if_small(frame: DataFrame) -> DataFrame:
     micro-batch counts as small.
     """
     spark = frame.sparkSession
+    if frame.isStreaming:
+        return frame.repartition(shuffle_partitions(spark))
     cores = spark.sparkContext.defaultParallelism
-    if frame.isStreaming or _planned_bytes(frame) < cores * _settings(spark).filesMaxPartitionBytes():
-        return frame.repartition(cores)
-    return frame
+    is_small = _planned_bytes(frame) < cores * _settings(spark).filesMaxPartitionBytes()
+    return frame.repartition(cores) if is_small else frame

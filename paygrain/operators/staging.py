@@ -52,11 +52,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def staged(frame: DataFrame) -> DataFrame:
-    """Write `frame` as Parquet and read it back, as the way to join a table of unknown size.
+    """Write `frame` as Parquet and read it back.
 
-    Spark then plans with the table's real size. Under its broadcast threshold the other side is never
-    shuffled. Above it, both sides are plain shuffles, whose hot keys adaptive execution can split; it
-    cannot do so when one side comes straight from an aggregate on the join key.
+    Unlike a checkpoint, the result can be read column by column, and Spark knows its real size. That is
+    what lets a join broadcast an aggregate if, and only if, it has turned out small.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, "staged")

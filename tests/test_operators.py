@@ -5,6 +5,8 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import permutations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -98,12 +100,13 @@ def test_neighbours_stop_at_the_ends_of_a_group(spark, as_if_large):
 
 
 def test_a_long_run_is_expanded_by_several_tasks(spark):
-    run = frame(spark, "before bigint, copies bigint", [(0, 12 * runs.ROWS_PER_PIECE + 1)])
+    length = 12 * skew.max_group_rows(spark) + 1
+    run = frame(spark, "before bigint, copies bigint", [(0, length)])
     copies = runs.expand_runs(run).withColumn("task", F.spark_partition_id())
     rows, distinct, last, tasks = copies.selectExpr(
         "count(*)", "count(DISTINCT copy)", "max(copy)", "count(DISTINCT task)"
     ).first()
-    assert rows == distinct == last == 12 * runs.ROWS_PER_PIECE + 1
+    assert rows == distinct == last == length
     assert tasks > 1
 
 
@@ -174,6 +177,15 @@ def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     assert all(shared in path for path in staging.staged(spark.range(3)).inputFiles())
 
 
+def test_discarding_removes_staged_tables_and_nothing_else(spark):
+    kept = Path(staging.scratch_folder(spark, "output"))
+    spark.range(3).write.parquet(str(kept))
+    staged_file = Path(urlparse(staging.staged(spark.range(3)).inputFiles()[0]).path)
+    assert staged_file.exists()
+    staging.discard_staged(spark)
+    assert kept.exists() and not staged_file.parent.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(PayrollError, match=staging.CHECKPOINT_SETTING):
