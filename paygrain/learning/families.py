@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from paygrain.functions.roles import job_title
 from paygrain.learning.role_graph import holdings_of
 from paygrain.operators.frames import top, union_all
-from paygrain.operators.sizing import shuffle_partitions
 from paygrain.operators.staging import checkpoint
 
 WORD_SLOTS = 4096
@@ -107,7 +106,8 @@ def discover_families(profiles: DataFrame, families: int = 12, seed: int = 7) ->
     counts for more than pay, since every family has both full-time and part-time jobs. A family is named
     after its most held role, and families are numbered by their holders.
     """
-    ordered = profiles.repartition(shuffle_partitions(profiles.sparkSession), "role_base")
+    # The seed picks the first centres by place, so the rows are given a fixed order.
+    ordered = profiles.repartition(profiles.sparkSession.sparkContext.defaultParallelism, "role_base")
     described = checkpoint(_with_features(ordered.sortWithinPartitions("role_base"), pay_weight=2, company_weight=3))
     if described.isEmpty():
         assigned = described.withColumn("prediction", F.lit(0))

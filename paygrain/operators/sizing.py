@@ -1,7 +1,12 @@
 """Choices that depend on how large an input is."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+MIN_FILE_ROWS = 50_000
+MAX_FILE_ROWS = 20_000_000
+
 
 def _planned_bytes(frame: DataFrame) -> int:
     """The size that Spark plans with; for a stored table, that of its files."""
@@ -17,6 +22,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _settings(spark).numShufflePartitions()
 
 
+def file_count(spark: SparkSession, rows: int) -> int:
+    """Into how many files to write so many narrow rows: one per core, unless that makes them tiny or huge."""
+    fewest, most = math.ceil(rows / MAX_FILE_ROWS), math.ceil(rows / MIN_FILE_ROWS)
+    return max(1, fewest, min(spark.sparkContext.defaultParallelism, most))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether `frame` is within the session's broadcast threshold."""
     return _planned_bytes(frame) <= _settings(frame.sparkSession).autoBroadcastJoinThreshold()

@@ -25,9 +25,11 @@ def land_bronze(spark: SparkSession, data_dir: str, output: str | None = None) -
     return landing.records.drop("extra_columns")
 
 
-def _warehouse_with_employees(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
+def _warehouse_with_employees(
+    spark: SparkSession, data_dir: str, output: str | None, strict: bool = False
+) -> Warehouse:
     warehouse = Warehouse(spark, output or scratch_folder(spark, "warehouse"))
-    layers.build_silver_employees(read_listing(spark, data_dir), warehouse)
+    layers.build_silver_employees(read_listing(spark, data_dir), warehouse, strict)
     return warehouse
 
 
@@ -38,9 +40,11 @@ def _warehouse_with_gold(spark: SparkSession, data_dir: str, output: str | None)
     return warehouse
 
 
-def build_silver_employees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_silver_employees(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Build the silver employee table: trimmed positions, typed pay and gapless ids over the whole listing."""
-    return _warehouse_with_employees(spark, data_dir, output).table(layers.SILVER_EMPLOYEES)
+    return _warehouse_with_employees(spark, data_dir, output, strict).table(layers.SILVER_EMPLOYEES)
 
 
 def build_silver_roles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -98,14 +102,17 @@ def publish_checked_releases(
     return publisher.publish(read_listing(spark, data_dir), version_note)
 
 
-def _export_released(spark: SparkSession, data_dir: str, folder: str) -> str:
-    csv_files.write_exports(csv_files.export_shapes(*read_released(spark, data_dir)), folder)
+def _export_released(spark: SparkSession, data_dir: str, folder: str, single_file: bool = False) -> str:
+    csv_files.write_exports(csv_files.export_shapes(*read_released(spark, data_dir)), folder, single_file)
     return folder
 
 
-def export_csv_views(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_csv_views(
+    spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Export both released tables as CSV, expose the files as SQL views, and join the views."""
-    csv_files.register_views(spark, _export_released(spark, data_dir, output or scratch_folder(spark, "exports")))
+    folder = output or scratch_folder(spark, "exports")
+    csv_files.register_views(spark, _export_released(spark, data_dir, folder, single_file))
     people = spark.table("emp").select("employee_id", "positions", "gross_pay")
     joined = lookup_join(spark.table("roles"), people, ["employee_id"], "right")
     return joined.select(*people.columns, *ROLE_COLUMNS[1:])
