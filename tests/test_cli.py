@@ -1,5 +1,7 @@
 """The commands that run ready-made queries."""
 
+from pathlib import Path
+
 from paygrain import catalogue, cli
 
 
@@ -9,6 +11,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(catalogue.queries())
 
 
+def test_the_query_guide_is_complete():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in catalogue.queries() if f"| `{name}` |" not in guide] == []
+
+
 def test_a_result_can_be_saved(spark, small_data, tmp_path):
     assert cli.main(["run", "top_roles", small_data, "--save", str(tmp_path / "result")]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 15
