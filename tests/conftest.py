@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         CHECKPOINT_SETTING: str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.driver.memory": "4g",
     }
     session = local_session(3, settings)
