@@ -56,7 +56,7 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land a folder of the districts' CSV files as Parquet, and show the refused files."""
-    _show(bronze.land_folder(spark, args.source, args.output).refused)
+    bronze.land_folder(spark, args.source, args.output).refused.show(SHOWN_ROWS, truncate=False)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:

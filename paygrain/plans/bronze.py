@@ -58,7 +58,7 @@ def refused_files(lines: DataFrame) -> DataFrame:
         .when(csv_text.lacks_pay_columns(labels), "missing_column")
         .when(csv_text.is_broken(csv_text.split_fields(F.col("line")), labels), "broken_line")
     )
-    return lines.select(*FILE, reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
+    return lines.select(*FILE, "path", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
 
 
 def bronze_records(lines: DataFrame) -> DataFrame:

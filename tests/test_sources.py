@@ -70,11 +70,12 @@ def test_a_folder_lands_like_a_delivery_table_even_when_files_are_split(spark, t
         files.write_text(spark, f"{tmp_path}/in/district_id=7/pay_year=2024/file_id={file_id}/payroll.csv", text)
     deliveries = frame(spark, "source_files", [(i, 7, 2024, None, text) for i, text in enumerate(texts)] * 2)
     from_table = bronze.land_deliveries(deliveries, tmp_path / "out")
-    records, refused = rows_of(from_table.records), rows_of(from_table.refused)
+    records, refused = rows_of(from_table.records), rows_of(from_table.refused.drop("path"))
 
     configure("spark.sql.files.maxPartitionBytes", "2000")
     from_folder = bronze.land_folder(spark, tmp_path / "in", tmp_path / "out")
-    assert (rows_of(from_folder.records), rows_of(from_folder.refused)) == (records, refused)
+    assert (rows_of(from_folder.records), rows_of(from_folder.refused.drop("path"))) == (records, refused)
+    assert all(row.path.endswith(f"file_id={row.file_id}/payroll.csv") for row in from_folder.refused.collect())
     assert from_folder.rows == 302 and from_folder.bytes > 0
     assert records[299] == (0, 300, 7, 2024, " COOK 299 ", "$299,000", [("unit", "North")])
     assert [(row[0], row[3]) for row in refused] == [(3, "name_column"), (4, "missing_column"), (5, "broken_line")]
