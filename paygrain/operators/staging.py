@@ -8,8 +8,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from paygrain.errors import PayrollError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing_folder = threading.Lock()
-_staged_in_this_run: list[str] = []
+_staged_in_this_run: set[str] = set()
+_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,15 +64,39 @@ def staged(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_folder(spark, "staged")
     frame.write.parquet(path)
-    _staged_in_this_run.append(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _staged_in_this_run.add(path)
+    _staged_paths[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that `staged` returned, as soon as nothing will read them again."""
+    for table in tables:
+        _remove_staged(table.sparkSession, _staged_paths.pop(table))
 
 
 def discard_staged(spark: SparkSession) -> None:
     """Remove the tables that `staged` has made in this run. Call it once no result that reads them is needed."""
-    while _staged_in_this_run:
-        made = spark._jvm.org.apache.hadoop.fs.Path(_staged_in_this_run.pop())
-        made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
+    for path in list(_staged_in_this_run):
+        _remove_staged(spark, path)
+
+
+def _remove_staged(spark: SparkSession, path: str) -> None:
+    _staged_in_this_run.remove(path)
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write when it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

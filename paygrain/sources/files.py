@@ -60,26 +60,36 @@ def last_modified(spark: SparkSession, path: str) -> int:
     return max((status.getModificationTime() for status in system.listStatus(location)), default=0)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
-    """Write a small UTF-8 file. Without `replace`, an existing file is an error."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, replace: bool = True) -> None:
+    """Write a small file. Without `replace`, an existing file is an error."""
     system, location = _locate(spark, path)
     stream = system.create(location, replace)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
+    """Write a small UTF-8 file. Without `replace`, an existing file is an error."""
+    write_bytes(spark, path, text.encode(), replace)
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy one file, also between file systems."""
     (source_system, source_path), (target_system, target_path) = _locate(spark, source), _locate(spark, target)
