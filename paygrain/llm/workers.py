@@ -1,0 +1,44 @@
+"""Getting this library and a tokenizer's vocabulary to executors that have neither on their own disks."""
+
+import io
+import os
+import zipfile
+from functools import cache
+from pathlib import Path
+
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
+
+import paygrain
+from paygrain.operators.staging import scratch_folder
+from paygrain.sources import files
+
+MAX_VOCABULARY_BYTES = 64 * 2**20
+
+
+@cache
+def ship_library(spark: SparkSession) -> None:
+    """Let the session's Python workers import this library, whether or not it is installed there."""
+    package, archive = Path(paygrain.__file__).parent, io.BytesIO()
+    if not package.is_dir():
+        # It was imported from an archive, which spark-submit distributes itself.
+        return
+    with zipfile.ZipFile(archive, "w") as zipped:
+        for module in package.rglob("*.py"):
+            zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{scratch_folder(spark, 'library')}.zip"
+    files.write_bytes(spark, path, archive.getvalue())
+    spark.sparkContext.addPyFile(files.absolute(spark, path))
+
+
+def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A vocabulary file in `tokenizer_dir`, by default the local folder that TOKENIZER_DIR names."""
+    return f"{tokenizer_dir or 'file:' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
+
+
+def ship_vocabulary(spark: SparkSession, path: str) -> Broadcast[bytes]:
+    """Broadcast a vocabulary file from any file system that Spark can reach."""
+    if files.size_in_bytes(spark, files.require(spark, path, "the vocabulary")) > MAX_VOCABULARY_BYTES:
+        raise ValueError(f"{path} is too large for a vocabulary")
+    ship_library(spark)
+    return spark.sparkContext.broadcast(files.read_bytes(spark, path))
