@@ -55,7 +55,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def staged(frame: DataFrame) -> DataFrame:
+def staged(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Write `frame` as Parquet and read it back.
 
     Unlike a checkpoint, the result can be read column by column, and Spark knows its real size. That is
@@ -63,7 +63,7 @@ def staged(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, "staged")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     table = spark.read.schema(frame.schema).parquet(path)
     _staged_in_this_run.add(path)
     _staged_paths[table] = path
