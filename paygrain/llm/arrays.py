@@ -66,6 +66,15 @@ def run_bounds(is_first: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(is_first), len(is_first))
 
 
+def true_runs(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs in which `flags` hold, none of which crosses one of the `bounds`."""
+    is_first = np.append(changes(flags), True)
+    is_first[bounds] = True
+    edges = np.flatnonzero(is_first)
+    holding = np.flatnonzero(flags[edges[:-1]])
+    return edges[holding], edges[holding + 1]
+
+
 def sums_within(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of the integers between each two bounds. Unsigned 64-bit sums wrap around."""
     return np.diff(np.cumulative_sum(values, include_initial=True)[bounds])

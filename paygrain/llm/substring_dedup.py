@@ -250,18 +250,14 @@ def _spans_by_suffix_array(batches: list[pa.RecordBatch], length: int) -> pa.Rec
     (data, bounds), (starts, windows) = arrays.unpack(pieces["bytes"]), arrays.numbers(pieces, "start", "windows")
 
     # Every window is a repeat, except the first of those that are equal.
-    is_repeat = np.zeros(len(data) + 1, bool)
+    is_repeat = np.zeros(len(data), bool)
     is_repeat[arrays.ranges(bounds[:-1], windows)] = True
     suffixes, equal = SuffixArray(data, length).equal_prefixes(is_repeat)
     is_repeat[np.minimum.reduceat(suffixes, equal[:-1])] = False
 
-    starts_run = arrays.changes(is_repeat)
-    starts_run[bounds] = True
-    runs = arrays.run_bounds(starts_run)
-    repeated = np.flatnonzero(is_repeat[runs[:-1]])
-    firsts, counts = runs[repeated], np.diff(runs)[repeated]
+    firsts, ends = arrays.true_runs(is_repeat, bounds)
     sources = np.searchsorted(bounds, firsts, "right") - 1
-    return _spans(pieces, sources, starts[sources] + firsts - bounds[sources], counts + length - 1)
+    return _spans(pieces, sources, starts[sources] + firsts - bounds[sources], ends - firsts + length - 1)
 
 
 def _spans(pieces: pa.RecordBatch, sources: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
