@@ -1,16 +1,29 @@
 """The corpus operators with their production settings, on the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paygrain.llm import byte_bpe, exact_dedup, genetic_packing, ring_sharding, substring_dedup, url_filter
-from paygrain.llm.documents import text_or_empty
+from paygrain.llm import (
+    byte_bpe,
+    exact_dedup,
+    genetic_packing,
+    jaccard_join,
+    neighbours,
+    ring_sharding,
+    substring_dedup,
+    toxicity,
+    training_shards,
+    url_filter,
+)
+from paygrain.llm.documents import text_or_empty, typed_columns
 from paygrain.llm.workers import vocabulary_path
 from paygrain.operators.sizing import spread_if_small
+from paygrain.operators.staging import scratch_folder
 from paygrain.sources.tables import table_path
 
 BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_BPE_TOKENIZER = "word_bpe_49k.json"
+TOXIC_FROM = 0.7
 
 URL_RULES = {
     "org/": url_filter.ALLOW,
@@ -26,6 +39,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, data_dir, name))
 
 
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those linked by sharing 85% of their four-word shingles."""
+    return jaccard_join.jaccard_components(read_table(spark, data_dir, "documents"), words=4, threshold=0.85)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out of training."""
+    scores = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of the folder's documents. A third of the labels are held out, so that it can be measured."""
+    labels = typed_columns(read_table(spark, data_dir, "labels"), doc_id="bigint", toxic="int")
+    return toxicity.fit(read_table(spark, data_dir, "documents"), labels.where(~_is_held_out()))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     docs = spread_if_small(read_table(spark, data_dir, "documents"))
@@ -34,6 +69,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_order(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents as shuffled shards of 2,048-token sequences, and return where each sequence lies."""
+    docs, folder = read_table(spark, data_dir, "documents"), output_dir or scratch_folder(spark, "training-shards")
+    return training_shards.write_shards(docs, folder, vocabulary_path(BYTE_BPE_RANKS))
+
+
 def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 40 shards. They are balanced by bytes, so no place is promised for a 41st."""
     return ring_sharding.assign_shards(read_table(spark, data_dir, "documents"), shards=40).select(
@@ -47,6 +88,12 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products found among all embeddings for each one whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many have the same text and which of them stays."""
     return exact_dedup.find_copies(read_table(spark, data_dir, "documents")).select(
