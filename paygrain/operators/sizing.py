@@ -22,6 +22,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _settings(spark).numShufflePartitions()
 
 
+def scan_bytes(spark: SparkSession) -> int:
+    """How much of a file the session lets one task read."""
+    return _settings(spark).filesMaxPartitionBytes()
+
+
 def file_count(spark: SparkSession, rows: int) -> int:
     """Into how many files to write so many narrow rows: one per core, unless that makes them tiny or huge."""
     fewest, most = math.ceil(rows / MAX_FILE_ROWS), math.ceil(rows / MIN_FILE_ROWS)
@@ -43,5 +48,5 @@ def spread_if_small(frame: DataFrame) -> DataFrame:
     if frame.isStreaming:
         return frame.repartition(shuffle_partitions(spark))
     cores = spark.sparkContext.defaultParallelism
-    is_small = _planned_bytes(frame) < cores * _settings(spark).filesMaxPartitionBytes()
+    is_small = _planned_bytes(frame) < cores * scan_bytes(spark)
     return frame.repartition(cores) if is_small else frame
