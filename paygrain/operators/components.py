@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paygrain.operators.joins import look_up_ends, lookup_join
 from paygrain.operators.staging import checkpoint, staged
 
 
@@ -32,16 +33,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     roots = merges.pop()
     while merges:
-        later = staged(roots).toDF("root", "later_root")
-        roots = merges.pop().join(later, "root", "left").select("node", F.coalesce("later_root", "root").alias("root"))
+        followed = lookup_join(merges.pop(), staged(roots).toDF("root", "later_root"), ["root"], "left")
+        roots = followed.select("node", F.coalesce("later_root", "root").alias("root"))
     return roots
 
 
 def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
     return (
-        edges.select(F.col("a.name").alias("old_a"), F.col("b.name").alias("old_b"))
-        .join(merged.toDF("old_a", "a"), "old_a")
-        .join(merged.toDF("old_b", "b"), "old_b")
+        look_up_ends(edges.select("a.name", "b.name").toDF("old_a", "old_b"), merged, old_a="a", old_b="b")
         .where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()

@@ -43,6 +43,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_salt", "_salts", "_matched")
 
 
+def look_up_ends(pairs: DataFrame, lookup: DataFrame, **value_of_end: str) -> DataFrame:
+    """Add the value that a two-column (key, value) `lookup` has for each named end of the pairs. Hubs are spread."""
+    for end, value in value_of_end.items():
+        pairs = lookup_join(pairs, lookup.toDF(end, value), [end])
+    return pairs
+
+
 def _salts_per_hot_key(rows: DataFrame, keys: list[str]) -> pa.Table:
     """How many tasks each of the hottest keys needs. It is estimated from a sample, which affects only balance."""
     spark = rows.sparkSession
