@@ -23,8 +23,8 @@ from sentencepiece import SentencePieceProcessor
 
 from paygrain.llm import arrays
 from paygrain.llm.documents import ids_and_texts, typed_columns
+from paygrain.llm.vocabularies import ship_vocabulary
 from paygrain.llm.word_cache import BATCH_BYTES, WordCache
-from paygrain.llm.workers import ship_vocabulary
 
 # The pre-tokens of the GPT-2 family: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -16,7 +16,7 @@ from paygrain.llm import (
     url_filter,
 )
 from paygrain.llm.documents import text_or_empty, typed_columns
-from paygrain.llm.workers import vocabulary_path
+from paygrain.llm.vocabularies import vocabulary_path
 from paygrain.operators.sizing import spread_if_small
 from paygrain.operators.staging import scratch_folder
 from paygrain.sources.tables import table_path

@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 from paygrain.llm import arrays
 from paygrain.llm.documents import ids_and_texts
+from paygrain.llm.vocabularies import ship_vocabulary
 from paygrain.llm.word_cache import BATCH_BYTES, WordCache
-from paygrain.llm.workers import ship_vocabulary
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int) -> DataFrame:

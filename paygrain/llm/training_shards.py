@@ -14,11 +14,9 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,11 +25,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from paygrain.llm import arrays, byte_bpe, feistel
 from paygrain.llm.blocks import Blocks
 from paygrain.llm.documents import ids_and_texts
+from paygrain.llm.vocabularies import ship_vocabulary
 from paygrain.llm.word_cache import BATCH_BYTES
-from paygrain.llm.workers import ship_vocabulary
 from paygrain.operators.joins import lookup_join
 from paygrain.operators.staging import discard, releasing_shuffles, staged
-from paygrain.sources import files
+from paygrain.sources import file_trees, files
 
 MANIFEST = "manifest.json"
 _PLAN = "_plan.json"
@@ -121,7 +119,7 @@ def write_shards(
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences in training order from `first_slot` on, for a folder given as a URI or an absolute path."""
-    system, path = _open(folder)
+    system, path = file_trees.locate(folder)
     with system.open_input_stream(f"{path}/{MANIFEST}") as manifest:
         layout = Layout(**json.loads(manifest.read()))
     for shard in range(first_slot // layout.shard_sequences, layout.shards):
@@ -189,7 +187,7 @@ def _pieces_by_slot(layout: Layout, shards: range, batches: Iterator[pa.RecordBa
 
 def _write_files(folder: str, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each shard under a name of its own and then rename it, so that a lost or doubled task does no harm."""
-    system, path = _open(folder)
+    system, path = file_trees.locate(folder)
     pieces = (piece for batch in arrays.slices(batches, "ids", BATCH_BYTES) for piece in batch.to_pylist())
     for shard, own in groupby(pieces, lambda piece: piece["slot"] // layout.shard_sequences):
         unfinished = f"{path}/_unfinished-{uuid.uuid4().hex}"
@@ -217,9 +215,5 @@ def _write_sequence(file: pa.NativeFile, layout: Layout, pieces: Iterable[dict])
     }
 
 
-def _open(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(folder if folder.startswith("/") else quote(folder, safe=":/@"))
-
-
 def _shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from paygrain.llm import byte_bpe, word_cache
 from paygrain.llm.queries import BYTE_BPE_RANKS
-from paygrain.llm.workers import vocabulary_path
+from paygrain.llm.vocabularies import vocabulary_path
 from tests.llm.corpora import odd_rows, prose, table, tuples
 
 TRICKY = st.text(st.sampled_from(" \n\t\r\x0b\x1c\x85\xa0 .,'stlreAé1ß日\x00-") | st.characters(codec="utf-8"))

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from paygrain.llm import genetic_packing
 from paygrain.llm.genetic_packing import Island, Search
 from paygrain.llm.queries import WORD_BPE_TOKENIZER
-from paygrain.llm.workers import vocabulary_path
+from paygrain.llm.vocabularies import vocabulary_path
 from tests.llm.corpora import odd_rows, prose, table, tuples
 
 

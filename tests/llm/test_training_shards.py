@@ -11,7 +11,7 @@ import pytest
 from paygrain.llm import byte_bpe, feistel, training_shards
 from paygrain.llm.blocks import BLOCK_BYTES_SETTING
 from paygrain.llm.queries import BYTE_BPE_RANKS
-from paygrain.llm.workers import vocabulary_path
+from paygrain.llm.vocabularies import vocabulary_path
 from tests.llm.corpora import odd_rows, prose, table, tuples
 
 ROWS = odd_rows() + [(100 + seed, prose(seed, seed)) for seed in range(50)]
