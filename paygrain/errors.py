@@ -13,6 +13,10 @@ class SourceHeaderError(PayrollError):
     """A source names people, or lacks the position or gross column."""
 
 
+class BrokenRecordError(PayrollError):
+    """A CSV file is badly quoted, or has a record with another number of fields than its header."""
+
+
 class MalformedPayError(PayrollError):
     """A strict build met a dollar string that is not an amount."""
 

@@ -26,11 +26,10 @@ GOLD_COLUMNS = ("employee_id", "positions", "contract_days", "gross_pay")
 ROLE_COLUMNS = ("employee_id", "role_seq", "role", "role_base", "contract_days", "role_suffix")
 
 
-def typed_listing(listing: DataFrame) -> DataFrame:
-    """Every listing row as `positions`, `gross_pay` and a `malformed` flag, with its release if it has one."""
-    release = [name for name in RELEASE if name in listing.columns]
+def typed_listing(listing: DataFrame, carried: Sequence[str] = RELEASE) -> DataFrame:
+    """Every listing row as `positions`, `gross_pay` and a `malformed` flag, with those `carried` columns it has."""
     return computed_once(listing, _pay=parse_pay(F.col("gross_text"))).select(
-        *release,
+        *(name for name in carried if name in listing.columns),
         clean_text(F.col("position_text")).alias("positions"),
         F.col("_pay").alias("gross_pay"),
         is_malformed(F.col("gross_text"), F.col("_pay")).alias("malformed"),

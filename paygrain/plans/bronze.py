@@ -1,4 +1,7 @@
-"""The bronze layer: the districts' CSV files as Parquet, every column as text and nothing cleaned."""
+"""The bronze layer: the districts' CSV files as Parquet, every column as text and nothing cleaned.
+
+A file lands whole or is refused with a reason. Malformed pay is no reason: bronze does not read pay.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -9,9 +12,13 @@ from pyspark.sql import functions as F
 from paygrain.functions import csv_text
 from paygrain.grains import RELEASE
 from paygrain.operators.frames import computed_once
-from paygrain.operators.joins import lookup_join
+from paygrain.operators.sizing import spread_if_small
+from paygrain.operators.staging import concurrently, staged
 from paygrain.sources import files
-from paygrain.sources.csv_lines import FILE, delivered_lines, folder_lines
+from paygrain.sources.csv_lines import file_lines, folder_headers
+from paygrain.sources.deliveries import distinct_files
+
+FILE = ("file_id", *RELEASE)
 
 log = logging.getLogger(__name__)
 
@@ -29,46 +36,81 @@ class Landing:
 
 
 def land_folder(spark: SparkSession, source: str, folder: str) -> Landing:
-    """Land a folder of headed CSV files. A missing folder is an error."""
-    return _land(folder_lines(spark, source), str(source), folder)
+    """Land or refuse every file under `source`: nested, empty and hidden ones too. A missing folder is an error.
+
+    Sub-folders named `district_id=`, `pay_year=` and `file_id=` give those columns. Without them the release is null
+    and the id is a hash of the file's path. A file whose header is refused is read no further.
+    """
+
+    def from_name(column: str, kind: str) -> Column:
+        return F.regexp_extract("name", f"(?:^|/){column}=([^/]*)/", 1).try_cast(kind)
+
+    listing = folder_headers(spark, source).withColumns(
+        {
+            "file_id": F.coalesce(from_name("file_id", "bigint"), F.xxhash64("path")),
+            "district_id": from_name("district_id", "bigint"),
+            "pay_year": from_name("pay_year", "int"),
+            "reason": _header_fault(),
+        }
+    )
+    lines = file_lines(listing.where(F.col("reason").isNull()), "path", "labels")
+    broken = lines.where(_is_broken(F.col("line"))).select("path", F.lit("broken_line").alias("line_fault")).distinct()
+    judged = staged(listing.join(broken, "path", "left").withColumn("reason", F.coalesce("reason", "line_fault")))
+    return _land(judged, file_lines(judged.where(F.col("reason").isNull()), *FILE, "labels"), str(source), folder)
 
 
 def land_deliveries(deliveries: DataFrame, folder: str, source: str = "deliveries") -> Landing:
     """Land the files of a delivery table, each once. `source` says in the report where they came from."""
-    return _land(delivered_lines(deliveries), source, folder)
+    judged = staged(distinct_files(judge_deliveries(deliveries))).withColumn("path", F.lit(None).cast("string"))
+    accepted = spread_if_small(judged.where(F.col("reason").isNull()))
+    lines = F.posexplode(csv_text.split_lines(F.col("csv_text"))).alias("record_no", "line")
+    return _land(judged, accepted.select(*FILE, "labels", lines), source, folder)
 
 
-def _land(lines: DataFrame, source: str, folder: str) -> Landing:
-    """Replace `<folder>/bronze` and `<folder>/refused_files`. A file lands whole or not at all."""
-    refused = files.write_parquet(refused_files(lines), folder, "refused_files")
-    accepted = lookup_join(lines, refused.select("file_id"), ["file_id"], "left_anti")
-    records = files.write_parquet(bronze_records(accepted), folder, "bronze")
-    target = f"{folder}/bronze"
-    rows, size = records.count(), files.size_in_bytes(lines.sparkSession, target)
-    log.info("landed %d rows (%d bytes) from %s in %s", rows, size, source, target)
-    return Landing(records, refused, rows, size, source, target)
+def judge_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each delivery's `labels` and its `reason` for refusal, found within its row. A refused one loses its text."""
+    text, header = F.col("csv_text"), csv_text.header_line(F.col("csv_text"))
+    labelled = computed_once(deliveries, labels=F.when(header != "", csv_text.header_labels(header)))
+    reason = _header_fault().when(F.exists(csv_text.split_lines(text), _is_broken), "broken_line")
+    kept_text = F.when(F.col("reason").isNull(), text).alias("csv_text")
+    return computed_once(labelled, reason=reason).select(*FILE, "labels", "reason", kept_text)
 
 
-def refused_files(lines: DataFrame) -> DataFrame:
-    """The files that may not land, with the reason. Malformed pay is no reason: bronze does not read pay."""
+def _header_fault() -> Column:
     labels = F.col("labels")
-    reason = (
-        F.when(F.col("line").isNull(), "empty")
+    return (
+        F.when(labels.isNull(), "empty")
         .when(csv_text.names_people(labels), "name_column")
         .when(csv_text.lacks_pay_columns(labels), "missing_column")
-        .when(csv_text.is_broken(csv_text.split_fields(F.col("line")), labels), "broken_line")
     )
-    return lines.select(*FILE, "path", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
+
+
+def _is_broken(line: Column) -> Column:
+    return csv_text.is_broken(csv_text.split_fields(line), F.col("labels"))
+
+
+def _land(judged: DataFrame, accepted_lines: DataFrame, source: str, folder: str) -> Landing:
+    """Replace `<folder>/bronze` and `<folder>/refused_files`."""
+    spark, target = judged.sparkSession, f"{folder}/bronze"
+    refusals = judged.where(F.col("reason").isNotNull()).select(*FILE, "path", "reason")
+    records, refused = concurrently(
+        spark,
+        lambda: files.write_parquet(bronze_records(accepted_lines), folder, "bronze"),
+        lambda: files.write_parquet(refusals, folder, "refused_files"),
+    )
+    rows, size = records.count(), files.size_in_bytes(spark, target)
+    log.info("landed %d rows (%d bytes) from %s in %s", rows, size, source, target)
+    return Landing(records, refused, rows, size, source, target)
 
 
 def bronze_records(lines: DataFrame) -> DataFrame:
-    """A row per record. Files differ in their further columns, so those go into the array `extra_columns`."""
+    """A row per record. Further columns differ between files and go into `extra_columns`, unless they name people."""
     fields, labels = F.col("_fields"), F.col("labels")
     position, gross = (csv_text.label_index(labels, label) for label in (csv_text.POSITION_LABEL, csv_text.GROSS_LABEL))
 
     def labelled(field: Column, index: Column) -> Column:
         cell = F.struct(labels[index].alias("label"), csv_text.unquote(field).alias("text"))
-        return F.when((index != position) & (index != gross), cell)
+        return F.when((index != position) & (index != gross) & ~labels[index].isin(*csv_text.NAME_LABELS), cell)
 
     records = computed_once(lines.where(F.col("record_no") > 0), _fields=csv_text.split_fields(F.col("line")))
     return records.select(

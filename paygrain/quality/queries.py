@@ -10,6 +10,9 @@ from paygrain.operators.staging import checkpoint, scratch_folder
 from paygrain.quality import bundles, gate, intake, privacy, reconciliation
 from paygrain.sources.tables import read_listing, read_released, read_table
 
+# The headcount that the folder's released tables are checked against unless the caller states another.
+RELEASED_HEADCOUNT = 4238
+
 
 def source_file_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whether a strict build would accept each delivered file, and why not; the others are quarantined."""
@@ -41,7 +44,7 @@ def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_gate(
     spark: SparkSession,
     data_dir: str,
-    expected_employees: int = gate.EXPECTED_EMPLOYEES,
+    expected_employees: int | None = RELEASED_HEADCOUNT,
     upload_folder: str | None = None,
     enforce: bool = False,
 ) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from paygrain.operators.sizing import scan_bytes, shuffle_partitions
@@ -24,6 +25,7 @@ from paygrain.sources import files
 MAX_BLOCK_BYTES = 8 * 2**20
 
 _LISTING = pa.schema({"path": pa.string(), "name": pa.string(), "bytes": pa.int64(), "modified": pa.int64()})
+_HEADED = pa.schema([*_LISTING, ("first_line", pa.string()), ("body_start", pa.int64())])
 
 
 def locate(path: str) -> tuple[FileSystem, str]:
@@ -46,16 +48,16 @@ def list_tree(spark: SparkSession, root: str) -> list[dict]:
 
 
 def headed_files(spark: SparkSession, root: str, what: str) -> DataFrame:
-    """`list_tree` with each file's `first_line` that is not empty, if any. Tasks read only as far as that line."""
+    """`list_tree` with each file's `first_line` that is not empty, and the `body_start` at which reading stopped."""
     ship_library(spark)
     listed = list_tree(spark, files.require(spark, root, what))
     listing = spark.createDataFrame(pa.Table.from_pylist(listed, _LISTING))
 
     def add_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("first_line", pa.array(map(_first_line, batch["path"].to_pylist()), pa.string()))
+            yield pa.RecordBatch.from_pylist([file | _head(file["path"]) for file in batch.to_pylist()], _HEADED)
 
-    return listing.mapInArrow(add_first_lines, StructType(list(listing.schema)).add("first_line", "string"))
+    return listing.mapInArrow(add_first_lines, from_arrow_schema(_HEADED))
 
 
 def blocks_of(listing: DataFrame) -> DataFrame:
@@ -103,9 +105,9 @@ def _open(path: str) -> io.BufferedReader:
     return file
 
 
-def _first_line(path: str) -> str | None:
+def _head(path: str) -> dict:
     with _open(path) as file:
         for line in file:
             if text := line.removesuffix(b"\r\n").removesuffix(b"\n"):
-                return text.decode(errors="replace")
-    return None
+                return {"first_line": text.decode(errors="replace"), "body_start": file.tell()}
+    return {}

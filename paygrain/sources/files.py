@@ -54,12 +54,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def last_modified(spark: SparkSession, path: str) -> int:
-    """When a file, or the newest entry of a folder, was last written, in milliseconds."""
-    system, location = _locate(spark, path)
-    return max((status.getModificationTime() for status in system.listStatus(location)), default=0)
-
-
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     system, location = _locate(spark, path)
