@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from paygrain import catalogue
 from paygrain.errors import PayrollError
 from paygrain.operators.staging import checkpoint, discard_staged
-from paygrain.plans import bronze, refresh, reports
+from paygrain.plans import bronze, drop_folder, refresh, reports
 from paygrain.plans.manifest import DatasetInfo
 from paygrain.plans.publishing import Publisher
+from paygrain.plans.versions import Versions
 from paygrain.quality import gate
 from paygrain.session import cluster_session, local_session
+from paygrain.sources import files
 from paygrain.sources.tables import read_listing
 from paygrain.sources.warehouse import Warehouse
 
@@ -30,7 +32,7 @@ def _show(result: DataFrame) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build bronze, silver, gold and the upload bundle from one payroll CSV."""
-    options = ("strict", "resume", "start_at", "info", "database", "line_breaks")
+    options = ("strict", "resume", "start_at", "info", "database", "single_file", "set_aside_faulty")
     _show(refresh.full_refresh(spark, args.source, args.build, **{name: getattr(args, name) for name in options}))
 
 
@@ -41,6 +43,13 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     gate.verdict(report).enforce()
 
 
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check a finished build, and keep its bundle as the next noted version only if it passes."""
+    attempt = Versions(spark, args.versions).publish(args.source, args.build, args.note, args.expected_employees)
+    attempt.verdict.enforce()
+    print(f"version {attempt.version.number} is in {attempt.version.upload}")
+
+
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the tables, common roles and summary statistics of a build."""
     exploration = reports.explore(Warehouse(spark, args.build))
@@ -59,6 +68,12 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     bronze.land_folder(spark, args.source, args.output).refused.show(SHOWN_ROWS, truncate=False)
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build gold from a folder tree of the districts' files and their Parquet delivery log, leaving names out."""
+    log = spark.read.parquet(files.require(spark, args.log, "the delivery log"))
+    _show(drop_folder.build_from_drop_folder(spark, args.source, log, args.output).groupBy("status").count())
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the listing's releases that pass their checks, and count those held back."""
     report = Publisher(spark, args.output, args.info).publish(read_listing(spark, args.data), args.note)
@@ -106,12 +121,17 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--resume", action="store_true", help="skip the layers that a stopped run finished")
     build.add_argument("--start-at", choices=refresh.LAYERS, help="rebuild from this layer on")
     build.add_argument("--database", help="catalog database for the tables")
-    build.add_argument("--no-line-breaks", dest="line_breaks", action="store_false", help="lets a large file be split")
+    build.add_argument("--single-file", action="store_true", help="make each export one plain CSV file")
+    build.add_argument("--set-aside-faulty", action="store_true", help="leave out every row that would fail a check")
     build.add_argument("--info", **info)
     command(_check, "source", "build").add_argument("--expected-employees", type=int)
+    release = command(_release, "source", "build", "versions")
+    release.add_argument("--note", required=True, help="what changed in this version")
+    release.add_argument("--expected-employees", type=int)
     command(_explore, "build")
     command(_analyse, "exports", "output")
     command(_land, "source", "output")
+    command(_ingest, "source", "log", "output")
     publish = command(_publish, "data", "output")
     publish.add_argument("--note", required=True, help="what changed in this version")
     publish.add_argument("--info", **info)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paygrain.grains import RELEASE, ROLE_COLUMNS
 from paygrain.operators.joins import lookup_join
 from paygrain.operators.staging import scratch_folder
-from paygrain.plans import bronze, bundle, history, layers, releases, reports
+from paygrain.plans import bronze, bundle, history, layers, manifest_refresh, releases, reports
 from paygrain.plans.publishing import Publisher
 from paygrain.sources import csv_files
 from paygrain.sources.tables import read_listing, read_released, read_table, table_path
@@ -102,6 +102,12 @@ def publish_checked_releases(
     return publisher.publish(read_listing(spark, data_dir), version_note)
 
 
+def regenerate_manifests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrite the field lists of all waiting manifests from their files' headers and the current descriptions."""
+    tables = (read_table(spark, data_dir, name) for name in ("bundle_manifests", "bundle_files", "column_docs"))
+    return manifest_refresh.regenerate_manifests(*tables, output or scratch_folder(spark, "manifests"))
+
+
 def _export_released(spark: SparkSession, data_dir: str, folder: str, single_file: bool = False) -> str:
     csv_files.write_exports(csv_files.export_shapes(*read_released(spark, data_dir)), folder, single_file)
     return folder
