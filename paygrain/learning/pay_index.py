@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paygrain.errors import PayrollError
 from paygrain.grains import primary_role_pay
 from paygrain.operators.joins import lookup_join
-from paygrain.operators.staging import staged
+from paygrain.operators.staging import discard, staged
 
 MAX_PASSES = 200
 
@@ -64,7 +64,7 @@ class _Cells:
         """
         n = F.col("n")
         return (
-            lookup_join(self.table, staged(role_means), ["role"])
+            lookup_join(self.table, role_means, ["role"])
             .groupBy("district")
             .agg(
                 F.sum(n).alias("employees"),
@@ -82,8 +82,8 @@ def _solve_district_effects(cells: _Cells, tolerance: float) -> DataFrame:
     preconditioned = residual / (size - F.col("leverage"))
     misfit = (F.zeroifnull(F.max(F.abs(residual) / size)), F.sum(residual * preconditioned))
 
-    state = staged(
-        cells.district_sums(cells.role_means(F.col("y")))
+    state = stored = staged(
+        cells.district_sums(staged(cells.role_means(F.col("y"))))
         .withColumns({"effect": F.lit(0.0), "residual": F.col("y") - F.col("explained")})
         .select("district", "employees", "leverage", "effect", "residual", preconditioned.alias("direction"))
     )
@@ -91,10 +91,12 @@ def _solve_district_effects(cells: _Cells, tolerance: float) -> DataFrame:
     for _ in range(MAX_PASSES):
         if worst < tolerance:
             return state
-        absorbed = cells.role_means(F.col("n") * direction, state.select("district", "direction"))
+        absorbed = staged(cells.role_means(F.col("n") * direction, state.select("district", "direction")))
         explained = cells.district_sums(absorbed).select("district", "explained")
         imaged = state.join(explained, "district").withColumn("image", size * direction - F.col("explained"))
         state = staged(imaged.drop("explained"))
+        discard(absorbed, stored)
+        stored = state
         step = norm / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * image})
         previous_norm, (worst, norm) = norm, state.agg(*misfit).first()

@@ -5,12 +5,13 @@ Many districts use codes that nobody has published a key for. Who else their hol
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paygrain.operators.components import connected_components
 from paygrain.operators.frames import pairs_within, union_all
-from paygrain.operators.joins import lookup_join
+from paygrain.operators.joins import look_up_ends, lookup_join
+from paygrain.operators.sizing import shuffle_partitions
 from paygrain.operators.skew import find_hot_groups
 from paygrain.operators.staging import checkpoint, staged
 
@@ -40,30 +41,35 @@ def linked_roles(holdings: DataFrame, max_listed_roles: int = MAX_LISTED_ROLES)
 
     wide = staged(wide)
     as_a, as_b = (wide.select("employee_id", F.col("role_base").alias(end)) for end in pair)
-    confirmed = counted.where(F.col("count") == 1).join(as_a, "role_a").join(as_b, ["employee_id", "role_b"])
-    shared = wide.groupBy("role_base").count().where(F.col("count") > 1).select("role_base")
-    among_wide = (
-        as_a.join(shared.toDF("role_a"), "role_a")
-        .join(as_b.join(shared.toDF("role_b"), "role_b"), "employee_id")
-        .where(F.col("role_a") < F.col("role_b"))
-        .groupBy(*pair)
-        .count()
-        .where(F.col("count") > 1)
-    )
+    half_confirmed = lookup_join(staged(counted.where(F.col("count") == 1)), as_a, ["role_a"])
+    confirmed = lookup_join(half_confirmed, as_b, ["employee_id", "role_b"])
+    among_wide = _wide_pairs(wide, max_listed_roles).groupBy(*pair).count().where(F.col("count") > 1)
     return union_all(links.select(*pair) for links in (linked, confirmed, among_wide)).distinct()
 
 
+def _wide_pairs(wide: DataFrame, block_roles: int) -> DataFrame:
+    """Each wide id's pairs of the bases that several such ids hold. Two blocks of its bases meet in one task."""
+    shared = wide.groupBy("role_base").count().where(F.col("count") > 1).select("role_base")
+    held = staged(lookup_join(wide, shared, ["role_base"], "left_semi"))
+    sizes = held.groupBy("employee_id").agg(F.ceil(F.count("*") / block_roles).alias("blocks"))
+    blocked = lookup_join(held, sizes, ["employee_id"])
+    own, every = F.pmod(F.xxhash64("role_base"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    tile = ["employee_id", "block_a", "block_b"]
+
+    def side(end: str, block_a: Column, block_b: Column) -> DataFrame:
+        placed = blocked.select("employee_id", block_a, block_b, "role_base").toDF(*tile, end)
+        return placed.repartition(shuffle_partitions(wide.sparkSession), *tile)
+
+    return side("role_a", own, every).join(side("role_b", every, own), tile).where(F.col("role_a") < F.col("role_b"))
+
+
 def role_components(roles: DataFrame, max_listed_roles: int = MAX_LISTED_ROLES) -> DataFrame:
     """Every base role with its number of links and its connected group, named after the group's first base."""
     holdings = checkpoint(holdings_of(roles))
     popularity = F.floor(F.log2(F.count("*"))).alias("level")
     nodes = staged(holdings.groupBy("role_base").agg(F.struct(F.col("role_base").alias("name"), popularity).alias("n")))
-    edges = checkpoint(
-        linked_roles(holdings, max_listed_roles)
-        .join(nodes.toDF("role_a", "a"), "role_a")
-        .join(nodes.toDF("role_b", "b"), "role_b")
-        .select("a", "b")
-    )
+    linked = staged(linked_roles(holdings, max_listed_roles))
+    edges = checkpoint(look_up_ends(linked, nodes, role_a="a", role_b="b").select("a", "b"))
     ends = edges.select(F.explode(F.array("a.name", "b.name")).alias("node"))
     links = ends.groupBy("node").agg(F.count("*").alias("links"))
     members = staged(connected_components(edges).join(links, "node"))

@@ -3,7 +3,10 @@
 Nearly all vectors share their heaviest feature, so a join on features would shuffle every pair in a group
 many times over. Instead a group is cut into blocks of bounded size, and two blocks meet in one *tile*, a
 small matrix product. Only each item's best `k` leave a tile. Most groups are a single tile; a large one
-becomes many tiles that run in parallel. The arithmetic, though not the rows, stays quadratic in a group's size.
+becomes many tiles that run in parallel.
+
+Exactness has a price in a large group: the arithmetic is quadratic in its size, and each item is shuffled once per
+block. So an item travels as a single row, with its norm and only the features that another item of the group has.
 """
 
 from collections.abc import Callable
@@ -13,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paygrain.operators.joins import lookup_join
 from paygrain.operators.sizing import shuffle_partitions
 from paygrain.operators.staging import staged
 
@@ -27,14 +31,15 @@ def nearest_by_cosine(vectors: DataFrame, members: DataFrame, k: int, block_item
     `vectors` is (item, feature, weight) with positive weights, and `members` is (item, group). Only peers
     that share a feature count. Similarities equal to nine decimals tie, and the smaller peer wins.
     """
-    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / block_items).alias("blocks"))
-    blocked = members.join(staged(sizes), "group").withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
+    packed = staged(_packed(vectors, members))
+    sizes = packed.groupBy("group").agg(F.ceil(F.count("*") / block_items).alias("blocks"))
     tile = ["group", "first_block", "second_block"]
     tiles = (
-        vectors.join(blocked, "item")
+        lookup_join(packed, sizes, ["group"])
+        .withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")})
-        .select(*tile, "block", "item", "feature", "weight")
+        .select(*tile, "block", "item", "norm", "entries")
         .repartition(shuffle_partitions(vectors.sparkSession), *tile)
     )
     candidates = tiles.groupBy(*tile).applyInArrow(
@@ -44,6 +49,21 @@ def nearest_by_cosine(vectors: DataFrame, members: DataFrame, k: int, block_item
     return candidates.select("item", place.alias("place"), "peer", "shared", "similarity").where(F.col("place") <= k)
 
 
+def _packed(vectors: DataFrame, members: DataFrame) -> DataFrame:
+    """(group, item, norm, entries) for each item that shares a feature with another of its group."""
+    entries = staged(lookup_join(vectors, members, ["item"]))
+    shared = entries.groupBy("group", "feature").count().where(F.col("count") > 1)
+    return (
+        lookup_join(entries, shared, ["group", "feature"], "left")
+        .groupBy("group", "item")
+        .agg(
+            F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
+            F.collect_list(F.when(F.col("count").isNotNull(), F.struct("feature", "weight"))).alias("entries"),
+        )
+        .where(F.size("entries") > 0)
+    )
+
+
 def _tile_search(k: int) -> Callable[[pa.Table], pa.Table]:
     """The work of one tile, as closures so that executors need not have this package installed."""
 
@@ -66,17 +86,19 @@ def _tile_search(k: int) -> Callable[[pa.Table], pa.Table]:
         return found
 
     def search(tile: pa.Table) -> pa.Table:
-        item, block, weight = (tile[name].to_numpy() for name in ("item", "block", "weight"))
-        feature = tile["feature"].combine_chunks().dictionary_encode().indices.to_numpy()
+        tile = tile.sort_by("item")
+        item, block, norm = (tile[name].to_numpy() for name in ("item", "block", "norm"))
+        entries = tile["entries"].combine_chunks()
+        owner, (features, weights) = entries.value_parent_indices().to_numpy(), entries.flatten().flatten()
+        feature, weight = features.dictionary_encode().indices.to_numpy(), weights.to_numpy() / norm[owner]
         first, second = tile["first_block"][0].as_py(), tile["second_block"][0].as_py()
         in_common = np.bincount(feature) > 1
         column, width = np.where(in_common, np.cumsum(in_common) - 1, -1)[feature], int(in_common.sum())
 
         def unit_vectors(number: int) -> tuple:
-            here = block == number
-            items, row = np.unique(item[here], return_inverse=True)
-            norms = np.sqrt(np.bincount(row, weight[here].astype(float) ** 2))
-            return items, (row, column[here], weight[here] / norms[row])
+            is_member = block == number
+            here = is_member[owner]
+            return item[is_member], ((np.cumsum(is_member) - 1)[owner[here]], column[here], weight[here])
 
         (left, left_entries), (right, right_entries) = unit_vectors(first), unit_vectors(second)
         if not len(left) or not len(right):

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from paygrain.errors import MissingInputError
+from paygrain.operators.joins import lookup_join
 from paygrain.operators.staging import concurrently
 from paygrain.sources import files
 
 INDEX = "index"
+MAX_INDEX_FOLDERS = 16
 
 
 class KeyedStore:
@@ -64,13 +66,13 @@ class KeyedStore:
         return rows.groupBy(*self.keys).agg(F.max_by(details, "batch").alias("_row")).select(*self.keys, "_row.*")
 
     def read(self, dataset: str, reader: DataFrameReader | None = None) -> DataFrame:
-        """The current rows of a dataset; `reader` is for one that is not Parquet."""
+        """The current rows of a dataset; `reader` is for one that is not Parquet. The newest batch needs no join."""
         batches = self.batches()
-        rows = self._load(dataset, batches, reader)
+        rows = self._load(dataset, batches[-1:], reader)
         if len(batches) > 1:
-            later = self._load(INDEX, batches[1:])
-            replaced = [rows["batch"] < later["batch"], *(rows[key] == later[key] for key in self.keys)]
-            rows = rows.join(later, replaced, "left_anti")
+            newest = self._load(INDEX, batches[1:]).groupBy(*self.keys).agg(F.max("batch").alias("_newest"))
+            older = lookup_join(self._load(dataset, batches[:-1], reader), newest, self.keys, "left")
+            rows = rows.union(older.where(F.zeroifnull("_newest") <= F.col("batch")).select(*rows.columns))
         return rows.drop("batch")
 
     def compact(self) -> None:
@@ -97,3 +99,30 @@ class KeyedStore:
     def _marked(self, *states: str) -> list[int]:
         markers = (name.partition(".") for name in files.list_names(self.spark, f"{self.folder}/_log"))
         return sorted(int(batch) for batch, _, state in markers if state in states)
+
+
+class AppendOnlyStore(KeyedStore):
+    """A store whose writer never repeats a key, so that reading needs neither a join nor an aggregate.
+
+    Its index is read for every write, and is therefore merged into one folder whenever it has too many.
+    """
+
+    def upsert(self, index: DataFrame, **datasets: DataFrame) -> None:
+        """Add the keys in `index`, none of which is stored yet, and their rows."""
+        super().upsert(index, **datasets)
+        if len(self.index_batches()) > MAX_INDEX_FOLDERS:
+            merged = self.index().drop("batch").hint("rebalance")
+            self._mark(self._write_batch({INDEX: merged}), "indexed")
+
+    def index_batches(self) -> list[int]:
+        """The batches whose index folders together hold every key once."""
+        start = max(self._marked("indexed", "compacted"), default=0)
+        return [batch for batch in self._marked("committed", "indexed", "compacted") if batch >= start]
+
+    def index(self) -> DataFrame:
+        """The index row of every key, with the `batch` that it is read from."""
+        return self._load(INDEX, self.index_batches())
+
+    def read(self, dataset: str, reader: DataFrameReader | None = None) -> DataFrame:
+        """All rows of a dataset."""
+        return self._load(dataset, self.batches(), reader).drop("batch")

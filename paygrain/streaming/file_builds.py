@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paygrain.grains import RELEASE, ROLE_COLUMNS, roles_of
-from paygrain.operators.staging import checkpoint
+from paygrain.operators.joins import lookup_join
+from paygrain.operators.staging import checkpoint, discard, staged
 from paygrain.sources.deliveries import SOUND, distinct_files, file_employees, parse_files
-from paygrain.sources.keyed_store import KeyedStore
+from paygrain.sources.keyed_store import AppendOnlyStore
 from paygrain.streaming import sinks
 
 
@@ -19,7 +20,7 @@ class FileBuilds:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.store = KeyedStore(spark, folder, ["file_id"])
+        self.store = AppendOnlyStore(spark, folder, ["file_id"])
 
     def follow(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         """Build the files of a stream of deliveries."""
@@ -27,13 +28,20 @@ class FileBuilds:
 
     def add(self, deliveries: DataFrame) -> None:
         """Build the files of one batch that have not been seen before, each as a payroll of its own."""
-        unseen, is_first_batch = distinct_files(deliveries), self.store.is_empty()
-        if not is_first_batch:
-            unseen = unseen.join(self.store.index(), "file_id", "left_anti")
+        if self.store.is_empty():
+            self._build(distinct_files(deliveries))
+            return
+        # The batch's ids go to the index, if they are few, so that the long history is scanned but not shuffled.
+        arrived = staged(deliveries.select("file_id").distinct())
+        seen = lookup_join(self.store.index().select("file_id"), arrived, ["file_id"], "left_semi")
+        self._build(distinct_files(deliveries).join(seen, "file_id", "left_anti"))
+        discard(arrived)
+
+    def _build(self, unseen: DataFrame) -> None:
         ledger_columns = ("file_id", *RELEASE, "received_at", "status")
         people = F.when(F.col("status") == SOUND, F.col("people")).alias("people")
         files = checkpoint(parse_files(unseen).select(*ledger_columns, people))
-        if not is_first_batch and files.isEmpty():
+        if not self.store.is_empty() and files.isEmpty():
             return
         employees = file_employees(files, "file_id")
         roles = roles_of(employees).select("file_id", *ROLE_COLUMNS, "gross_pay")

@@ -186,6 +186,13 @@ def test_discarding_removes_staged_tables_and_nothing_else(spark):
     assert kept.exists() and not staged_file.parent.exists()
 
 
+def test_one_staged_table_can_be_discarded_early(spark):
+    done, needed = staging.staged(spark.range(3)), staging.staged(spark.range(4))
+    folder = Path(urlparse(done.inputFiles()[0]).path).parent
+    staging.discard(done)
+    assert not folder.exists() and needed.count() == 4
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(PayrollError, match=staging.CHECKPOINT_SETTING):
