@@ -80,6 +80,7 @@ def blank_base_count(positions: Column) -> Column:
     return F.when(separated.rlike(untitled), F.regexp_count(separated, F.lit(untitled))).otherwise(0)
 
 
-def job_title(base: Column) -> Column:
-    """The leading words of a base in upper case, without grade or site: 'Bus Monitor-Mid' gives 'BUS MONITOR'."""
-    return F.regexp_extract(F.upper(base), r"\p{L}++(?: \p{L}{4,}+)*+", 0)
+def role_words(base: Column) -> Column:
+    """All the distinct words of a base in upper case. A base without letters or digits is its own one word."""
+    words = F.array_distinct(F.regexp_extract_all(F.upper(base), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0))
+    return F.when(F.size(words) > 0, words).otherwise(F.array(base))

@@ -1,24 +1,27 @@
 """Job families for base roles: learnt from an analyst's labels, or discovered without any.
 
-A role is described by its wording, by the pay of its holders, and by the titles that they hold with it. The
+A role is described by all its words, by the pay of its holders, and by the titles that they hold with it. The
 last two also speak for opaque local codes, whose wording says nothing. Every part is hashed or banded to a
 fixed width, so the models do not grow with the number of roles.
 """
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paygrain.functions.roles import job_title
+from paygrain.learning.clustering import cluster
 from paygrain.learning.role_graph import holdings_of
+from paygrain.learning.wording import weighted_words
 from paygrain.operators.frames import top, union_all
-from paygrain.operators.staging import checkpoint
+from paygrain.operators.joins import lookup_join
+from paygrain.operators.staging import checkpoint, staged
 
 WORD_SLOTS = 4096
-COMPANY_SLOTS = 128
+CLUSTERING_WORD_SLOTS = 512
+WEIGHT_STEPS = 20
+COMPANY_SLOTS = 256
 # Pay bands start at $500 and widen by a factor of 1.41, up to $360,000.
 PAY_SLOTS = 20
 LOWEST_BAND_DOLLARS = 500
@@ -27,29 +30,30 @@ LOWEST_BAND_DOLLARS = 500
 def role_profiles(employees: DataFrame, roles: DataFrame) -> DataFrame:
     """A row per base role: its `holders`, and maps of their numbers per `pay` band and per `company` slot.
 
-    A person's titles are counted into slots before they meet that person's roles, so someone with very many
-    roles adds at most `COMPANY_SLOTS` rows per role and not one per pair of roles.
+    A role's slot is that of its most telling word. A person's roles are counted into slots before they meet
+    each other, so someone with very many adds at most `COMPANY_SLOTS` rows per role and not one per pair.
     """
-    holdings = holdings_of(roles)
-    title_slot = F.pmod(F.xxhash64(job_title(F.col("role_base"))), F.lit(COMPANY_SLOTS))
-    titles = holdings.select("employee_id", title_slot.alias("slot")).distinct()
-    company = holdings.join(titles, "employee_id").withColumn("part", F.lit("company"))
+    holdings = staged(holdings_of(roles))
+    worded = weighted_words(holdings.groupBy("role_base").agg(F.count("*").alias("holders")))
+    slot = F.pmod(F.xxhash64(F.col("words")[0]["word"]), F.lit(COMPANY_SLOTS)).alias("slot")
+    held_slots = lookup_join(holdings, worded.select("role_base", slot), ["role_base"]).drop("role_base").distinct()
+    company = lookup_join(holdings, held_slots, ["employee_id"]).withColumn("part", F.lit("company"))
 
     band = F.floor(2 * F.log2(F.greatest(F.col("gross_pay").cast("double") / LOWEST_BAND_DOLLARS, F.lit(1))))
     paid = employees.where(F.col("gross_pay").isNotNull())
     bands = paid.select("employee_id", F.least(band, F.lit(PAY_SLOTS - 1)).alias("slot"))
-    pay = holdings.join(bands, "employee_id").withColumn("part", F.lit("pay"))
+    pay = lookup_join(holdings, bands, ["employee_id"]).withColumn("part", F.lit("pay"))
 
     def counts_of(part: str) -> Column:
         return F.map_from_entries(F.collect_list(F.when(F.col("part") == part, F.struct("slot", "count")))).alias(part)
 
-    slots = union_all([company, pay]).groupBy("role_base", "part", "slot").count()
-    # Every holder has the role's own title, so the fullest slot counts the holders.
-    return slots.groupBy("role_base").agg(F.max("count").alias("holders"), counts_of("pay"), counts_of("company"))
+    slots = union_all([company, pay]).groupBy("role_base", "part", "slot").count().groupBy("role_base")
+    # Every holder is in the role's own slot, so the fullest slot counts the holders.
+    return staged(slots.agg(F.max("count").alias("holders"), counts_of("pay"), counts_of("company")))
 
 
-def _with_features(profiles: DataFrame, pay_weight: float, company_weight: float) -> DataFrame:
-    """Add the vector `features`: the wording at length 1, and pay and company at the given lengths."""
+def _described(profiles: DataFrame, word_slots: int, pay_weight: float, company_weight: float) -> DataFrame:
+    """Add the vector `wording`, of length 1, and the array `context`, of pay and company at the given lengths."""
 
     def root_shares(counts: str, slots: int, length: float) -> Column:
         in_all = F.aggregate(F.map_values(counts), F.lit(0.0), lambda total, count: total + count)
@@ -57,18 +61,24 @@ def _with_features(profiles: DataFrame, pay_weight: float, company_weight: float
         scaled = F.zip_with(filled, F.array_repeat(in_all, slots), lambda n, total: F.sqrt(n / total) * length)
         return F.transform(scaled, F.zeroifnull)
 
-    title = job_title(F.col("role_base"))
-    words_and_title = F.array_append(F.split(title, " "), F.concat(title, F.lit(".")))
+    def repeated_by_weight(entry: Column) -> Column:
+        return F.array_repeat(entry["word"], F.ceil(entry["weight"] * WEIGHT_STEPS).cast("int"))
+
+    worded = weighted_words(profiles.select("role_base", F.zeroifnull("holders").alias("holders")))
     context = F.concat(root_shares("pay", PAY_SLOTS, pay_weight), root_shares("company", COMPANY_SLOTS, company_weight))
-    described = profiles.withColumns({"words": words_and_title, "context": array_to_vector(context)})
-    for step in (
-        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=WORD_SLOTS),
-        Normalizer(inputCol="word_counts", outputCol="wording"),
-        VectorSizeHint(inputCol="context", size=PAY_SLOTS + COMPANY_SLOTS, handleInvalid="optimistic"),
-        VectorAssembler(inputCols=["wording", "context"], outputCol="features"),
-    ):
-        described = step.transform(described)
-    return described.drop("words", "word_counts", "wording", "context", "pay", "company")
+    described = profiles.join(worded, "role_base").withColumns(
+        {"words": F.flatten(F.transform("words", repeated_by_weight)), "context": context}
+    )
+    counted = HashingTF(inputCol="words", outputCol="word_counts", numFeatures=word_slots).transform(described)
+    scaled = Normalizer(inputCol="word_counts", outputCol="wording").transform(counted)
+    return scaled.drop("words", "word_counts", "pay", "company")
+
+
+def _with_features(described: DataFrame) -> DataFrame:
+    sized = VectorSizeHint(inputCol="context", size=PAY_SLOTS + COMPANY_SLOTS, handleInvalid="optimistic")
+    parts = sized.transform(described.withColumn("context", array_to_vector("context")))
+    assembled = VectorAssembler(inputCols=["wording", "context"], outputCol="features").transform(parts)
+    return assembled.drop("wording", "context")
 
 
 def classify_roles(profiles: DataFrame, labels: DataFrame) -> DataFrame:
@@ -79,7 +89,7 @@ def classify_roles(profiles: DataFrame, labels: DataFrame) -> DataFrame:
     if labels.isEmpty():
         return profiles.select("role_base", F.lit(None).cast("string").alias("predicted_family"))
     labelled = profiles.join(labels, "role_base", "full")
-    described = checkpoint(_with_features(labelled, pay_weight=0.5, company_weight=0.5))
+    described = checkpoint(_with_features(_described(labelled, WORD_SLOTS, pay_weight=0.5, company_weight=0.5)))
     families = StringIndexer(inputCol="job_family", outputCol="label").fit(labels)
     model = NaiveBayes(smoothing=0.01).fit(families.transform(described.where(F.col("job_family").isNotNull())))
     named = IndexToString(inputCol="prediction", outputCol="predicted_family", labels=families.labels)
@@ -99,27 +109,26 @@ def classify_with_holdout(profiles: DataFrame, role_families: DataFrame, one_in:
     )
 
 
-def discover_families(profiles: DataFrame, families: int = 12, seed: int = 7) -> DataFrame:
-    """Cluster the roles with k-means on cosine distance: (role_base, holders, family_id, family_name, family_roles).
+def discover_families(profiles: DataFrame, families: int = 12) -> DataFrame:
+    """Cluster the roles by cosine similarity: (role_base, holders, family_id, family_name, family_roles).
 
-    Roles weigh by their holders, so that thousands of rare codes do not drown the common titles. Company
-    counts for more than pay, since every family has both full-time and part-time jobs. A family is named
-    after its most held role, and families are numbered by their holders.
+    A role weighs the square root of its holders, so that neither the thousands of rare codes nor the few huge
+    titles decide everything. Company counts for more than pay, since every family has both full-time and
+    part-time jobs. A family is named after its most held role, and families are numbered by their holders.
     """
-    # The seed picks the first centres by place, so the rows are given a fixed order.
-    ordered = profiles.repartition(profiles.sparkSession.sparkContext.defaultParallelism, "role_base")
-    described = checkpoint(_with_features(ordered.sortWithinPartitions("role_base"), pay_weight=2, company_weight=3))
-    if described.isEmpty():
-        assigned = described.withColumn("prediction", F.lit(0))
-    else:
-        k_means = KMeans(k=families, seed=seed, weightCol="holders", distanceMeasure="cosine", tol=0.001)
-        assigned = k_means.fit(described).transform(described)
-    clusters = assigned.groupBy("prediction").agg(
+    described = _described(profiles, CLUSTERING_WORD_SLOTS, pay_weight=2, company_weight=3).select(
+        "role_base",
+        "holders",
+        F.floor(F.sqrt("holders")).alias("weight"),
+        F.concat(vector_to_array("wording"), "context").alias("vector"),
+    )
+    assigned = staged(cluster(staged(described), families, "role_base"))
+    clusters = assigned.groupBy("cluster").agg(
         F.min_by("role_base", F.struct(-F.col("holders"), "role_base")).alias("family_name"),
         F.count("*").alias("family_roles"),
         F.sum("holders").alias("family_holders"),
     )
     numbered = top(clusters, families, F.desc("family_holders"), F.asc("family_name"), place="family_id")
-    return assigned.join(F.broadcast(numbered), "prediction").select(
+    return assigned.join(F.broadcast(numbered), "cluster").select(
         "role_base", "holders", "family_id", "family_name", "family_roles"
     )

@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 from paygrain.functions import roles as role_text
 from paygrain.grains import published_primary_role
+from paygrain.learning.wording import weighted_words
 from paygrain.operators.joins import lookup_join
 from paygrain.operators.staging import staged
 
 # The features of each factor in fitting order, with the number of people at which half of it is believed.
+# A role's two most telling words lend their pay to its rare variants, and the whole role then corrects them.
 FACTORS = (
     (("suffixed",), 1.0),
-    (("title",), 0.3),
+    (("first_word",), 0.3),
+    (("first_word", "second_word"), 1.0),
+    (("primary_role",), 3.0),
     (("contract_days",), 10.0),
     (("district_id",), 10.0),
 )
@@ -44,7 +48,11 @@ def pay_features(employees: DataFrame, roles: DataFrame) -> DataFrame:
         F.coalesce("suffixed", role_text.role_suffix(packed_first).isNotNull()).alias("suffixed"),
         primary_role.alias("primary_role"),
     )
-    return people.withColumn("title", role_text.job_title(F.col("primary_role")))
+    people = staged(people)
+    holders = people.groupBy(F.col("primary_role").alias("role_base")).agg(F.count("*").alias("holders"))
+    words = F.col("words.word")
+    telling = weighted_words(holders).select("role_base", words[0], F.coalesce(F.get(words, 1), F.lit("")))
+    return lookup_join(people, telling.toDF("primary_role", "first_word", "second_word"), ["primary_role"])
 
 
 def _scaled_pay() -> Column:
@@ -84,7 +92,7 @@ class PayModel:
 
 def score_held_out(employees: DataFrame, roles: DataFrame, one_in: int = 5) -> DataFrame:
     """Predict the pay of every `one_in`-th id and of everyone without pay, after training on all the others."""
-    people = staged(pay_features(employees, roles))
+    people = pay_features(employees, roles)
     is_unseen = F.col("gross_pay").isNull() | (F.col("employee_id") % one_in == 0)
     model = PayModel.fit(people.where(~is_unseen))
     return model.predict(people.where(is_unseen)).select("employee_id", "gross_pay", "predicted_pay")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paygrain.grains import employees_of, paid_employees_of
-from paygrain.learning import families, pay_index, populations, prediction, regression, role_graph
+from paygrain.learning import attribution, families, pay_index, populations, prediction, regression, role_graph
 from paygrain.sources.tables import read_listing, read_released, read_table
 
 
@@ -48,6 +48,11 @@ def pay_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.score_held_out(*read_released(spark, data_dir))
 
 
+def role_pay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A yearly rate for each base role, with every person's pay split among their roles and no dollar counted twice."""
+    return attribution.role_pay_attribution(*read_released(spark, data_dir))
+
+
 def job_family_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A job family for every base role, learnt from an analyst's partial labels."""
     profiles = families.role_profiles(*read_released(spark, data_dir))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from paygrain import grains
 from paygrain.learning import families, populations, prediction, queries, role_graph
 from paygrain.operators.staging import checkpoint
 from paygrain.sources.tables import read_released, read_table
@@ -139,12 +140,63 @@ def test_discovered_families_resemble_the_analysts(spark, medium_data):
         if row.role_base in labels:
             clusters[row.family_id][labels[row.role_base]] += 1
     purity = sum(max(cluster.values()) for cluster in clusters.values()) / sum(c.total() for c in clusters.values())
-    assert purity >= 0.5
+    assert purity >= 0.65
+
+
+def test_discovered_families_do_not_depend_on_partitions_or_row_order(spark, small_data, configure):
+    profiles = families.role_profiles(*read_released(spark, small_data))
+    expected = rows_of(families.discover_families(profiles))
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.leafNodeDefaultParallelism", "7")
+    configure("spark.sql.shuffle.partitions", "7")
+    assert rows_of(families.discover_families(profiles.orderBy(F.rand(1)))) == expected
+
+
+def test_every_word_of_a_role_counts(spark):
+    known = {
+        "transport": ["BUS DRIVER", "VAN DRIVER", "TRANSPORTATION DISPATCHER"],
+        "meals": ["FOOD SERVICE WORKER", "SCHOOL COOK", "HEAD COOK"],
+        "health": ["SCHOOL NURSE", "NURSE AIDE", "SCHOOL PSYCHOLOGIST"],
+    }
+    unknown = {"DIRECTOR OF TRANSPORTATION": 90_000, "DIRECTOR OF FOOD SERVICE": 60_000, "SCHOOL BUS DRIVER": 30_000}
+    people = [(number, role, None, unknown[role], 1) for number, role in enumerate([*unknown] * 50)]
+    employees = frame(spark, "released_employees", people)
+    roles = grains.roles_of(employees).select(*grains.ROLE_COLUMNS)
+
+    labels = frame(spark, "role_families", [(base, family) for family, bases in known.items() for base in bases])
+    predicted = dict(rows_of(families.classify_roles(families.role_profiles(employees, roles), labels)))
+    assert [predicted[role] for role in unknown] == ["transport", "meals", "transport"]
+    scored = rows_of(prediction.score_held_out(employees, roles))
+    assert all(guess == pytest.approx(float(pay), rel=0.01) for _, pay, guess in scored)
+
+
+def test_rates_are_the_shrunken_means_of_the_shares_that_they_give(spark, data):
+    people = sql_rows(
+        "SELECT cents / 100 AS pay, list(role_base) AS bases FROM released_people JOIN held_roles USING (employee_id) "
+        "WHERE cents > 0 GROUP BY employee_id, cents",
+        data,
+    )
+    fitted = {row.role_base: row for row in queries.role_pay_attribution(spark, data).collect()}
+    shares = defaultdict(list)
+    for person in people:
+        for base in person["bases"]:
+            shares[base].append(person["pay"] * fitted[base].rate / sum(fitted[held].rate for held in person["bases"]))
+    mean = sum(person["pay"] for person in people) / sum(map(len, shares.values()))
+    assert fitted.keys() == shares.keys()
+    for base, own in shares.items():
+        assert (fitted[base].holders, fitted[base].attributed_pay) == (len(own), pytest.approx(sum(own), rel=1e-9))
+        assert fitted[base].rate == pytest.approx((sum(own) + mean) / (len(own) + 1), rel=0.005)
 
 
 @pytest.mark.parametrize(
     "query",
-    [queries.district_pay_index, queries.pay_prediction, queries.job_family_classifier, queries.job_family_discovery],
+    [
+        queries.district_pay_index,
+        queries.pay_prediction,
+        queries.job_family_classifier,
+        queries.job_family_discovery,
+        queries.role_pay_attribution,
+    ],
 )
 def test_models_of_nothing_have_no_rows(spark, empty_data, query):
     assert query(spark, empty_data).isEmpty()
