@@ -98,8 +98,7 @@ def top_earners(employees: DataFrame, k: int = 10) -> DataFrame:
 def describe_gold(gold: DataFrame) -> DataFrame:
     """Exact summary statistics of the gold table's numeric columns, a row for each.
 
-    Gold ids are the numbers 1 to N, so their statistics follow from the row count. The table need not
-    have been numbered.
+    A table that has not been numbered yet is described with the ids 1 to N that it would get.
     """
     n = F.col("n")
     ids = gold.agg(F.count("*").alias("n")).select(
@@ -110,7 +109,8 @@ def describe_gold(gold: DataFrame) -> DataFrame:
             for name, share in {"min_value": 0.0, "mean": 0.5, "max_value": 1.0, **QUARTILES}.items()
         ),
     )
-    described = {"employee_id": ids} | {name: describe(gold, name) for name in ("contract_days", "gross_pay")}
+    numeric = [name for name in ("employee_id", "contract_days", "gross_pay") if name in gold.columns]
+    described = {"employee_id": ids} | {name: describe(gold, name) for name in numeric}
     return union_all(
         row.select(F.lit(name).alias("column_name"), "n", *(F.col(s).cast("double") for s in STATISTICS))
         for name, row in described.items()
