@@ -136,7 +136,7 @@ def _pieces(length: int, buckets: int, max_anchor_count: int, block: pa.Table, a
 
     rare = np.flatnonzero(is_rare)
     gaps = firsts[rare] - arrays.bounds_of(windows[rare])[:-1]
-    joined = arrays.run_bounds(arrays.changes(companies[rare], gaps))
+    joined = arrays.run_bounds(arrays.changes(companies[rare], gaps, np.searchsorted(bounds, firsts[rare], "right")))
     heads = rare[joined[:-1]]
     passages = cut_out(companies[heads], firsts[heads], arrays.sums_within(windows[rare], joined))
 

@@ -60,6 +60,7 @@ def test_copies_passages_and_common_lines(spark, small_blocks, monkeypatch, leng
 def test_odd_rows_and_a_near_copy_of_a_very_long_text(spark, small_blocks):
     assert_exact(spark, [*odd_rows(), (11, edited(prose(4, 30_000), 0, 50)), (12, prose(4, 500))], 100)
     assert_exact(spark, [(1, None), (2, "short")], 100)
+    assert_exact(spark, [(1, "ab"), (2, "ab"), (3, "ab")], 1)
     assert_exact(spark, [], 100)
 
 
