@@ -29,7 +29,7 @@ class LabelModel:
 
     @classmethod
     def fit(cls, patterns: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray) -> Self:
-        """Fit to distinct rows of votes, with the number of `unlabelled` and of `labelled` (clean, toxic) texts of each.
+        """Fit to distinct rows of votes, and how many `unlabelled` and `labelled` (clean, toxic) texts have each.
 
         Labelled texts together weigh as much as the unlabelled ones, however large the corpus is. That keeps the
         hidden label meaning what they mean.

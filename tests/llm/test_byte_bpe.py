@@ -17,7 +17,7 @@ from paygrain.llm.queries import BYTE_BPE_RANKS
 from paygrain.llm.vocabularies import vocabulary_path
 from tests.llm.corpora import odd_rows, prose, table, tuples
 
-TRICKY = st.text(st.sampled_from(" \n\t\r\x0b\x1c\x85\xa0 .,'stlreAé1ß日\x00-") | st.characters(codec="utf-8"))
+TRICKY = st.text(st.sampled_from(" \n\t\r\x0b\x1c\x85\xa0\u2003.,'stlreAé1ß日\x00-") | st.characters(codec="utf-8"))
 
 
 @cache

@@ -55,7 +55,8 @@ def test_votes_alone_suffice_without_any_label(spark):
 def test_the_label_model_finds_accuracies_and_a_copycat():
     random = np.random.default_rng(0)
     is_toxic = random.random(50_000) < 0.2
-    votes = random.random((50_000, 6)) < np.where(is_toxic[:, None], [0.9, 0.8, 0.7, 0.6, 0.5, 0], [0.02] * 4 + [0.2, 0])
+    firing = np.where(is_toxic[:, None], [0.9, 0.8, 0.7, 0.6, 0.5, 0], [0.02] * 4 + [0.2, 0])
+    votes = random.random(firing.shape) < firing
     votes[:, 5] = votes[:, 4]
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     fitted = LabelModel.fit(patterns, counts, np.zeros((len(counts), 2)))

@@ -28,7 +28,8 @@ def judged(url: str | None, rules: dict[str, str]) -> tuple:
     def fits(rule: str) -> bool:
         rule_host, slash, rule_path = rule.partition("/")
         host_pattern, path_pattern = (re.escape(x).replace(r"\*", ".*") for x in (rule_host.lower(), slash + rule_path))
-        return bool(host and re.fullmatch(rf"(?s)(.*\.)?{host_pattern}", host) and re.match(f"(?s){path_pattern}", path))
+        fits_host = host and re.fullmatch(rf"(?s)(.*\.)?{host_pattern}", host)
+        return bool(fits_host and re.match(f"(?s){path_pattern}", path))
 
     best = max(filter(fits, rules), key=lambda rule: (len(rule), rules[rule] == "block", rule), default=None)
     return host, path, best, rules.get(best, "allow")
