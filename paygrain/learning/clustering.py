@@ -55,8 +55,8 @@ def _merged(sums: np.ndarray, k: int) -> np.ndarray:
     """Merge the two clusters that lose the least total similarity by it, until `k` are left."""
     while len(sums) > k:
         products = sums.astype(float) @ sums.T
-        squares = np.diag(products)
-        losses = np.add.outer(np.sqrt(squares), np.sqrt(squares)) - np.sqrt(np.add.outer(squares, squares) + 2 * products)
+        norms = np.sqrt(np.diag(products))
+        losses = np.add.outer(norms, norms) - np.sqrt(np.add.outer(norms**2, norms**2) + 2 * products)
         np.fill_diagonal(losses, np.inf)
         kept, absorbed = np.unravel_index(losses.argmin(), losses.shape)
         sums[kept] += sums[absorbed]

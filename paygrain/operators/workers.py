@@ -2,7 +2,6 @@
 
 import io
 import zipfile
-from functools import cache
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -10,13 +9,14 @@ from pyspark.sql import SparkSession
 from paygrain.operators.staging import scratch_folder
 from paygrain.sources import files
 
+_supplied_applications: set[str] = set()
+
 
-@cache
 def ship_library(spark: SparkSession) -> None:
     """Let the session's Python workers import this library."""
     package, archive = Path(__file__).parents[1], io.BytesIO()
-    if not package.is_dir():
-        # It was imported from an archive, which spark-submit distributes itself.
+    # A package that is no folder was imported from an archive, which spark-submit distributes itself.
+    if spark.sparkContext.applicationId in _supplied_applications or not package.is_dir():
         return
     with zipfile.ZipFile(archive, "w") as zipped:
         for module in package.rglob("*.py"):
@@ -24,3 +24,4 @@ def ship_library(spark: SparkSession) -> None:
     path = f"{scratch_folder(spark, 'library')}.zip"
     files.write_bytes(spark, path, archive.getvalue())
     spark.sparkContext.addPyFile(files.absolute(spark, path))
+    _supplied_applications.add(spark.sparkContext.applicationId)

@@ -26,7 +26,9 @@ NEW_FIELD_TYPE = "string"
 _REWRITTEN = pa.schema({"bundle_id": pa.int64(), "manifest_json": pa.string(), "added": pa.list_(pa.list_(pa.bool_()))})
 
 
-def regenerate_manifests(manifests: DataFrame, bundle_files: DataFrame, column_docs: DataFrame, folder: str) -> DataFrame:
+def regenerate_manifests(
+    manifests: DataFrame, bundle_files: DataFrame, column_docs: DataFrame, folder: str
+) -> DataFrame:
     """Store the new manifests in `<folder>/manifests`, and return their rewritten fields as read back.
 
     A field keeps what its namesake in the old list said, except that a description in `column_docs` goes first.

@@ -23,6 +23,8 @@ from paygrain.operators.workers import ship_library
 from paygrain.sources import files
 
 MAX_BLOCK_BYTES = 8 * 2**20
+# The first lines of so few files are read at once, which is quicker than starting tasks for them.
+FEW_FILES = 64
 
 _LISTING = pa.schema({"path": pa.string(), "name": pa.string(), "bytes": pa.int64(), "modified": pa.int64()})
 _HEADED = pa.schema([*_LISTING, ("first_line", pa.string()), ("body_start", pa.int64())])
@@ -49,15 +51,14 @@ def list_tree(spark: SparkSession, root: str) -> list[dict]:
 
 def headed_files(spark: SparkSession, root: str, what: str) -> DataFrame:
     """`list_tree` with each file's `first_line` that is not empty, and the `body_start` at which reading stopped."""
-    ship_library(spark)
     listed = list_tree(spark, files.require(spark, root, what))
+    if len(listed) <= FEW_FILES:
+        return spark.createDataFrame(pa.table(_with_heads(listed)))
+    ship_library(spark)
     listing = spark.createDataFrame(pa.Table.from_pylist(listed, _LISTING))
-
-    def add_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([file | _head(file["path"]) for file in batch.to_pylist()], _HEADED)
-
-    return listing.mapInArrow(add_first_lines, from_arrow_schema(_HEADED))
+    return listing.mapInArrow(
+        lambda batches: (_with_heads(batch.to_pylist()) for batch in batches), from_arrow_schema(_HEADED)
+    )
 
 
 def blocks_of(listing: DataFrame) -> DataFrame:
@@ -105,6 +106,10 @@ def _open(path: str) -> io.BufferedReader:
     return file
 
 
+def _with_heads(listed: list[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([file | _head(file["path"]) for file in listed], _HEADED)
+
+
 def _head(path: str) -> dict:
     with _open(path) as file:
         for line in file:

@@ -34,7 +34,7 @@ def test_nested_hidden_and_empty_files_land_or_are_refused(spark, tmp_path):
 
 
 def test_a_source_folder_is_read_whole_whatever_the_order_of_its_columns(spark, tmp_path):
-    write_files(spark, tmp_path, {"a.csv": PAYROLL, "x/_b.csv": "﻿\r\nGross,Unit,position\r\n2,N,\r\n", "z": ""})
+    write_files(spark, tmp_path, {"a.csv": PAYROLL, "x/_b.csv": "\ufeff\r\nGross,Unit,position\r\n2,N,\r\n", "z": ""})
     listing = csv_files.read_source_csv(spark, tmp_path).select("position_text", "gross_text", "unit")
     assert rows_of(listing) == [("COOK", "1", None), (None, "2", "N")]
 

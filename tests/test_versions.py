@@ -29,7 +29,7 @@ def test_a_version_is_the_built_bundle_of_plain_files(spark, released):
     assert [(version.number, version.note) for version in Versions(spark, versions).published()] == [(1, "first")]
     kept = {path.name: path.read_text() for path in versions.glob("*/upload/*")}
     assert kept == {path.name: path.read_text() for path in (build / "upload").iterdir()}
-    assert kept["employees.csv"].startswith("employee_id,positions,contract_days,gross_pay\n1,TEACHER; COACH,,80000.00\n")
+    assert kept["employees.csv"].startswith("employee_id,positions,contract_days,gross_pay\n1,TEACHER; COACH,,80000.00")
     employees, roles = (resource["description"] for resource in json.loads(kept["dataset-metadata.json"])["resources"])
     assert employees.endswith("3 rows, of which 1 have contract days.")
     assert roles.endswith("4 rows with 3 different roles; 33% of people have more than one.")
@@ -63,10 +63,11 @@ def test_only_a_noted_current_and_untouched_build_is_published(spark, released,
 
 def test_manifests_get_their_files_fields_and_keep_all_else(spark, tmp_path):
     old = [{"name": "pay", "description": "Old.", "type": "numeric", "unit": "$"}, {"name": "pay"}, {"name": "gone"}]
-    resources = [{"path": "broken.csv", "schema": None}, None, {"path": "roles.csv", "schema": {"fields": old, "key": 1}}]
+    schema = {"fields": old, "key": 1}
+    resources = [{"path": "broken.csv", "schema": None}, None, {"path": "roles.csv", "schema": schema}]
     manifest = {"title": "É", "isPrivate": False, "more": [1.5, None], "resources": [*resources, {"path": "b.csv"}]}
     texts = [json.dumps(manifest), '{"resources": [', None, '{"resources": {}}', '{"resources": [], "a": NaN}']
-    headers = [(0, "roles.csv", '﻿pay,"role",,Pay,pay'), (0, "broken.csv", 'a"b'), (0, "b.csv", "role")]
+    headers = [(0, "roles.csv", '\ufeffpay,"role",,Pay,pay'), (0, "broken.csv", 'a"b'), (0, "b.csv", "role")]
     docs = frame(spark, "column_docs", [("roles", "role", "The job."), ("roles", "pay", "")])
 
     def regenerated(manifests, name: str):
