@@ -1,6 +1,7 @@
 """One small Spark session and the data folders that the tests share."""
 
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,8 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+SECONDS_BETWEEN_LOSSES = 0.7
+MAX_LOSSES = 12
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +59,24 @@ def as_if_large(configure):
         configure(name, value)
 
 
+@pytest.fixture
+def losing_shuffle_output(spark):
+    """Keep dropping shuffle output during one test, as the death of executors would."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose() -> None:
+        for _ in range(MAX_LOSSES):
+            if finished.wait(SECONDS_BETWEEN_LOSSES):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,33 +1,11 @@
 """Results stay exact when shuffle output keeps getting lost, as it does when executors die."""
 
-import threading
-
 import pytest
 
 from paygrain import catalogue, plain_sql
 from paygrain.operators.skew import MAX_GROUP_ROWS_SETTING
 from tests.comparing import assert_same_table, run_sql
 
-SECONDS_BETWEEN_LOSSES = 0.7
-MAX_LOSSES = 12
-
-
-@pytest.fixture
-def losing_shuffle_output(spark):
-    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def lose() -> None:
-        for _ in range(MAX_LOSSES):
-            if finished.wait(SECONDS_BETWEEN_LOSSES):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
 
 @pytest.mark.parametrize("name", ["build_silver_employees", "publish_checked_releases", "pay_rank_within_role"])
 def test_retried_stages_neither_lose_nor_double_rows(
