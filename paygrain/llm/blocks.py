@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paygrain.llm import arrays
@@ -60,8 +61,10 @@ class Blocks:
         self, messages: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str | StructType
     ) -> DataFrame:
         """Apply `function` to each block and the `messages` whose column `block` names it."""
+        # Carried timestamps arrive in the session's time zone, but must be handed back in UTC.
+        expected = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
         together = self.rows.cogroup(self._by_block(messages))
-        return together.applyInArrow(lambda block, received: function(_in_order(block), received), schema)
+        return together.applyInArrow(lambda block, told: function(_in_order(block), told).cast(expected), schema)
 
     def count_fingerprints(self, fingerprints_of: Fingerprinter) -> DataFrame:
         """The messages that tell each block, through `Repeats`, which of its fingerprints the corpus repeats."""

@@ -24,13 +24,17 @@ PLANTED = [
 
 
 @pytest.fixture(scope="module")
-def ran(spark, small_data, tmp_path_factory):
+def model(spark, small_data):
+    return queries.toxicity_model(spark, small_data)
+
+
+@pytest.fixture(scope="module")
+def ran(spark, model, tmp_path_factory):
     """The documents that each stage of a whole run was given, and the run's result."""
     folder, given = tmp_path_factory.mktemp("pipeline"), []
     texts = PLANTED + odd_rows()
     rows = [{"doc_id": i, "text": text, "lang": text and "en", "n_chars": i, "score": 1} for i, text in texts]
     pq.write_table(pa.Table.from_pylist(rows), folder / "documents.parquet")
-    model = queries.toxicity_model(spark, small_data)
 
     def watched(stage):
         def run_stage(session, docs, data_dir):
@@ -71,3 +75,13 @@ def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     for name, columns in {"documents": {"text": pa.string()}, "labels": {"toxic": pa.int32()}}.items():
         pq.write_table(pa.schema({"doc_id": pa.int64()} | columns).empty_table(), tmp_path / f"{name}.parquet")
     assert not tuples(corpus_pipeline.run(spark, str(tmp_path)))
+
+
+def test_columns_of_any_name_and_type_pass_through_unchanged(spark, model, configure):
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    further = {"seen": "timestamp_seconds(id)", "tags": "map('k', array(id, NULL))", "price": "1.50BD", "note": "NULL"}
+    docs = spark.range(3).selectExpr("id", "string(id)", *further.values(), "7", "'twice'")
+    docs = docs.toDF("doc_id", "text", *further, "doc_id", "note")
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeated_passages):
+        kept = model.drop_toxic(stage(spark, docs, ""), queries.TOXIC_FROM)
+        assert (kept.dtypes, sorted(tuples(kept))) == (docs.dtypes, tuples(docs))

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from paygrain.llm import plain_sql, queries
+from paygrain.llm.__main__ import main
 from tests.comparing import assert_same_table
 from tests.llm.corpora import tuples
 from tests.llm.test_byte_bpe import plain_encoder
@@ -61,3 +62,10 @@ def test_held_out_labels_are_predicted_well_and_change_no_score(spark, medium_da
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(f"{medium_data}/documents.parquet"), tmp_path / "documents.parquet")
     assert sorted(tuples(queries.toxicity_scores(spark, str(tmp_path)))) == scored
+
+
+def test_the_command_line_stores_a_result(spark, small_data, documents, tmp_path):
+    main(["ring_shards", small_data, str(tmp_path / "shards")])
+    stored = pq.read_table(tmp_path / "shards").to_pydict()
+    assert sorted(stored["doc_id"]) == sorted(doc_id for doc_id, _ in documents)
+    assert set(stored["shard"]) == set(range(40))
