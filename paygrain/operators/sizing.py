@@ -38,15 +38,18 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return _planned_bytes(frame) <= _settings(frame.sparkSession).autoBroadcastJoinThreshold()
 
 
+def is_small_scan(frame: DataFrame) -> bool:
+    """Whether reading `frame` would leave some cores without a task."""
+    spark = frame.sparkSession
+    return _planned_bytes(frame) < spark.sparkContext.defaultParallelism * scan_bytes(spark)
+
+
 def spread_if_small(frame: DataFrame) -> DataFrame:
     """Deal rows that are costly to parse over all cores, unless the scan is large enough to do so itself.
 
-    Thousands of whole documents fit into one Parquet row group, which only one task can read. A
-    micro-batch counts as small.
+    Thousands of whole documents fit into one Parquet row group, which only one task can read. A stream
+    has no size, and is left to its source.
     """
-    spark = frame.sparkSession
-    if frame.isStreaming:
-        return frame.repartition(shuffle_partitions(spark))
-    cores = spark.sparkContext.defaultParallelism
-    is_small = _planned_bytes(frame) < cores * scan_bytes(spark)
-    return frame.repartition(cores) if is_small else frame
+    if frame.isStreaming or not is_small_scan(frame):
+        return frame
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)

@@ -49,6 +49,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def staging_folder(spark: SparkSession) -> str:
+    """A new scratch path that `discard_staged` will remove."""
+    path = scratch_folder(spark, "staged")
+    _staged_in_this_run.add(path)
+    return path
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` now and cut its lineage, so that every later reader sees the same rows."""
     shared_folder(frame.sparkSession)
@@ -62,10 +69,9 @@ def staged(frame: DataFrame, compression: str | None = None) -> DataFrame:
     what lets a join broadcast an aggregate if, and only if, it has turned out small.
     """
     spark = frame.sparkSession
-    path = scratch_folder(spark, "staged")
+    path = staging_folder(spark)
     frame.write.parquet(path, compression=compression)
     table = spark.read.schema(frame.schema).parquet(path)
-    _staged_in_this_run.add(path)
     _staged_paths[table] = path
     return table
 

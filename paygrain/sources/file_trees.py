@@ -23,6 +23,8 @@ from paygrain.operators.workers import ship_library
 from paygrain.sources import files
 
 MAX_BLOCK_BYTES = 8 * 2**20
+# A file with a longer first line, such as one that is not text, has no usable header.
+MAX_HEADER_BYTES = 16 * 2**20
 # The first lines of so few files are read at once, which is quicker than starting tasks for them.
 FEW_FILES = 64
 
@@ -112,7 +114,7 @@ def _with_heads(listed: list[dict]) -> pa.RecordBatch:
 
 def _head(path: str) -> dict:
     with _open(path) as file:
-        for line in file:
+        while line := file.readline(MAX_HEADER_BYTES):
             if text := line.removesuffix(b"\r\n").removesuffix(b"\n"):
                 return {"first_line": text.decode(errors="replace"), "body_start": file.tell()}
     return {}

@@ -1,5 +1,8 @@
 """Small files and folder listings on any file system that Spark can reach. Nothing here removes anything."""
 
+from collections.abc import Iterable
+from contextlib import closing
+
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,11 +87,17 @@ def write_text(spark: SparkSession, path: str, text: str, replace: bool = True)
     write_bytes(spark, path, text.encode(), replace)
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy one file, also between file systems."""
-    (source_system, source_path), (target_system, target_path) = _locate(spark, source), _locate(spark, target)
-    copy_bytes = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
-    copy_bytes(source_system.open(source_path), target_system.create(target_path), target_system.getConf())
+def concatenate(spark: SparkSession, sources: Iterable[str], target: str, head: str = "") -> None:
+    """Stream `head` and then the bytes of each source into one file, also between file systems."""
+    target_system, target_path = _locate(spark, target)
+    stream = target_system.create(target_path)
+    try:
+        stream.write(head.encode())
+        for system, location in (_locate(spark, source) for source in sources):
+            with closing(system.open(location)) as part:
+                part.transferTo(stream)
+    finally:
+        stream.close()
 
 
 def write_parquet(frame: DataFrame, folder: str, name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paygrain.operators.sizing import is_small_scan, shuffle_partitions
 from paygrain.sources import files
 
 SCHEMAS = {
@@ -50,3 +51,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     # The file source takes only folders or patterns; a one-name pattern matches a single file as well.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+
+
+def stream_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files as a stream. Their text is dealt over the cores only if the table is small at the start."""
+    deliveries = stream_table(spark, data_dir, "source_files")
+    is_small = is_small_scan(read_table(spark, data_dir, "source_files"))
+    return deliveries.repartition(shuffle_partitions(spark)) if is_small else deliveries

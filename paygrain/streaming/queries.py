@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paygrain.grains import RELEASE
 from paygrain.operators.staging import scratch_folder
 from paygrain.sources.keyed_store import KeyedStore
-from paygrain.sources.tables import stream_table
+from paygrain.sources.tables import stream_deliveries, stream_table
 from paygrain.streaming import aggregates, sinks
 from paygrain.streaming.file_builds import FileBuilds
 
@@ -36,7 +36,7 @@ def stream_current_releases(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each release's current file and headline figures up to date as versions arrive."""
-    deliveries = stream_table(spark, data_dir, "source_files")
+    deliveries = stream_deliveries(spark, data_dir)
     return _maintain(aggregates.current_releases(deliveries), RELEASE, output, every)
 
 
@@ -44,7 +44,7 @@ def stream_weekly_arrivals(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Track the annual refresh week by week: how many files came in, and how many were usable."""
-    deliveries = stream_table(spark, data_dir, "source_files")
+    deliveries = stream_deliveries(spark, data_dir)
     return _maintain(aggregates.weekly_arrivals(deliveries), ["week_start", "pay_year"], output, every)
 
 
