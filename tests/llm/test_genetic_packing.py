@@ -4,15 +4,27 @@ import math
 import os
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from paygrain.llm import genetic_packing
+from paygrain.llm import genetic_packing, token_pieces
 from paygrain.llm.genetic_packing import Island, Search
 from paygrain.llm.queries import WORD_BPE_TOKENIZER
 from paygrain.llm.vocabularies import vocabulary_path
 from tests.llm.corpora import odd_rows, prose, table, tuples
+from tests.llm.test_byte_bpe import TRICKY
+
+
+@cache
+def tokenizer_and_file() -> tuple[Tokenizer, bytes]:
+    definition = Path(os.environ["TOKENIZER_DIR"], WORD_BPE_TOKENIZER).read_bytes()
+    return Tokenizer.from_buffer(definition), definition
 
 
 def count_sequences(placed: list[tuple[int, int, int]], capacity: int) -> int:
@@ -33,9 +45,18 @@ def triplets(count: int) -> np.ndarray:
     return np.sort(np.concatenate([first, second, 1000 - first - second]))[::-1]
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(TRICKY, min_size=1, max_size=4))
+def test_cached_words_get_the_ids_of_whole_texts(texts):
+    tokenizer, definition = tokenizer_and_file()
+    ids, bounds = token_pieces._load_encoder(definition).encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
 def test_pieces_are_those_of_the_tokenizer_and_are_packed_tightly(spark):
     rows = odd_rows() + [(100 + i, prose(i, 1 + i % 70).title() + ", it's. 42\n") for i in range(150)]
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], WORD_BPE_TOKENIZER))
+    tokenizer, _ = tokenizer_and_file()
     expected = []
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
