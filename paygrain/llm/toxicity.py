@@ -8,7 +8,6 @@ surer than the votes, and learn words that no voter knows. Only the text is ever
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

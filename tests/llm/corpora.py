@@ -44,7 +44,7 @@ def odd_rows() -> Rows:
         (5, " \t\n\x0b\x0c\r "),
         (6, "one"),
         (7, "ONE"),
-        (-8, "It's  I'LL,we've. 12,345.6 İstanbul ΟΔΟΣ e\u0301 \u00a0x\u2003 \x1c\x85 日本語 🙂 \x00\x00 <|endoftext|>\n\n"),
+        (-8, "It's  I'LL,we've. 12,345.6 İstanbul ΟΔΟΣ e\u0301 \u00a0x\u2003 \x1c\x85 日本語 🙂 \0\0 <|endoftext|>\n\n"),
         (2**62, prose(4, 30_000)),
         (9, "a" * 5000),
         (10, "ab cd " * 2000),
