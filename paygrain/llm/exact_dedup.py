@@ -60,7 +60,7 @@ def _with_groups(rows: DataFrame, bits: int) -> DataFrame:
     groups = suspects.groupBy("fingerprint", "bytes").agg(
         F.max(F.struct("doc_id", "row")).alias("keeper"), F.count("*").alias("group_size")
     )
-    verified = lookup_join(suspects, groups, ["fingerprint", "bytes"]).select(
+    verified = lookup_join(suspects, staged(groups), ["fingerprint", "bytes"]).select(
         *rows.columns,
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",
