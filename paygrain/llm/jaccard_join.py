@@ -126,7 +126,7 @@ class _Join:
         rows = staged(_with_roots(self.rows.drop("digest"), roots, "class_id"))
         first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node"))
         firsts = rows.groupBy("root").agg(first.alias("first"), F.count("*").alias("rows")).where(F.col("rows") > 1)
-        return lookup_join(rows, firsts, ["root"], "left").withColumns(
+        return lookup_join(rows, staged(firsts), ["root"], "left").withColumns(
             {"component_id": F.coalesce("first.doc_id", "doc_id"), "first_node": F.col("first.node")}
         )
 
