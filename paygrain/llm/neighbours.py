@@ -30,10 +30,11 @@ _ROWS_PER_STEP = 512
 
 @dataclass(frozen=True)
 class Index:
-    """The shape of the index. `sample_queries` bounds the sample on which the number of probes is fitted."""
+    """The shape of the index. `sample_queries` bounds the sample on which buckets and probes are fitted."""
 
     tables: int = 12
     bucket_rows: int = 256
+    max_probes: int = 32
     tile_rows: int = 2048
     target_recall: float = 0.95
     sample_queries: int = 200
@@ -56,40 +57,51 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, index: In
     if not item_count or not query_count:
         return _ranked(vectors.sparkSession.createDataFrame([], _SCORED), k)
 
-    hasher = CrossPolytopeHash(max(item_width, query_width), index.tables, item_count // index.bucket_rows, index.seed)
-    filed = staged(_with_buckets(items, hasher, probes=1))
-    probes = fit_probes(filed, queries, hasher, k, index)
-    found = staged(_search(filed, queries, hasher, probes, k, index.tile_rows))
-    while probes < hasher.buckets:
-        # A query in a sparse region looks further, until it has its fill or has seen every bucket.
-        satisfied = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-        queries = staged(queries.join(satisfied, "vec_id", "left_anti"))
-        if queries.isEmpty():
-            break
-        probes = min(8 * probes, hasher.buckets)
-        settled = found.join(queries.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti")
-        found = staged(settled.unionByName(_search(filed, queries, hasher, probes, k, index.tile_rows)))
-    return found
-
-
-def fit_probes(filed: DataFrame, queries: DataFrame, hasher: CrossPolytopeHash, k: int, index: Index) -> int:
-    """The least number of probes per table that reaches the target share of a sample's true neighbours."""
-    sample = queries.orderBy(F.xxhash64("vec_id"), "embedding").limit(index.sample_queries).toArrow()
-    sample_ids, matrix = sample["vec_id"].to_numpy(), _matrix(sample, hasher.width)
-    shared = filed.sparkSession.sparkContext.broadcast((sample_ids, matrix))
-    scored = filed.mapInArrow(partial(_score_sample, shared, k), f"{_SCORED}, buckets array<bigint>")
-    truth = _ranked(scored, k).toArrow()
-    if len(truth) < k * len(sample):
-        return hasher.buckets
-
-    askers, homes = truth["query_id"].to_numpy(), np.stack(truth["buckets"].to_numpy())
-    too_few, enough = 0, None
-    while enough is None or enough - too_few > 1:
-        probes = 2 * too_few + 1 if enough is None else (too_few + enough) // 2
-        visited = hasher.nearest(matrix, probes)
-        recall = np.mean([(visited[asker] == home[:, None]).any() for asker, home in zip(askers, homes)])
-        too_few, enough = (too_few, probes) if recall >= min(index.target_recall, 1) else (probes, enough)
-    return enough
+    dimensions = max(item_width, query_width)
+    hasher, probes = fit_index(*_sampled_truth(items, queries, dimensions, k, index.sample_queries), item_count, index)
+    found = staged(_search(items, queries, hasher, probes, k, index.tile_rows))
+
+    # A query in a region so sparse that it has not found its fill visits all the buckets of one coarse table.
+    satisfied = found.where(F.col("rank") == k).select("query_id")
+    short = staged(queries.join(satisfied.toDF("vec_id"), "vec_id", "left_anti"))
+    if short.isEmpty():
+        return found
+    coarse = CrossPolytopeHash(dimensions, tables=1, buckets=1)
+    complete = _search(items, short, coarse, coarse.buckets, k, index.tile_rows)
+    return found.join(satisfied, "query_id", "left_semi").unionByName(complete)
+
+
+def fit_index(
+    queries: np.ndarray, askers: np.ndarray, neighbours: np.ndarray, item_count: int, index: Index
+) -> tuple[CrossPolytopeHash, int]:
+    """Tables, and the fewest probes of each, with which `queries[askers]` find enough of their true `neighbours`.
+
+    Every probe is one more copy of the query to shuffle, so tables that would need too many are made coarser.
+    """
+    buckets = item_count // index.bucket_rows
+    while True:
+        hasher = CrossPolytopeHash(queries.shape[1], index.tables, buckets, index.seed)
+        if not len(askers):
+            return hasher, 1
+        allowed = index.max_probes if hasher.buckets > 2 * hasher.width else hasher.buckets
+        visited, homes = hasher.nearest(queries, allowed), hasher.nearest(neighbours, 1)
+        is_met = np.array([(visited[asker] == home).any(axis=0) for asker, home in zip(askers, homes)])
+        is_enough = np.logical_or.accumulate(is_met, axis=1).mean(axis=0) >= min(index.target_recall, 1)
+        if is_enough.any():
+            return hasher, int(is_enough.argmax()) + 1
+        buckets = hasher.buckets // 4
+
+
+def _sampled_truth(
+    items: DataFrame, queries: DataFrame, dimensions: int, k: int, size: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Up to `size` queries, and for each of their true neighbours among all items, its query's index and its vector."""
+    sample = queries.orderBy(F.xxhash64("vec_id"), "embedding").limit(size).toArrow()
+    matrix = _matrix(sample, dimensions)
+    shared = items.sparkSession.sparkContext.broadcast((sample["vec_id"].to_numpy(), matrix))
+    schema = f"{_SCORED}, embedding {dict(items.dtypes)['embedding']}"
+    truth = _ranked(items.mapInArrow(partial(_score_sample, shared, k), schema), k).toArrow()
+    return matrix, truth["query_id"].to_numpy(), _matrix(truth, dimensions)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -118,10 +130,10 @@ def _with_buckets(rows: DataFrame, hasher: CrossPolytopeHash, probes: int) -> Da
 
 
 def _search(
-    filed: DataFrame, queries: DataFrame, hasher: CrossPolytopeHash, probes: int, k: int, tile_rows: int
+    items: DataFrame, queries: DataFrame, hasher: CrossPolytopeHash, probes: int, k: int, tile_rows: int
 ) -> DataFrame:
     is_query = F.col("is_query")
-    visitors = staged(_with_buckets(queries, hasher, probes))
+    filed, visitors = staged(_with_buckets(items, hasher, 1)), staged(_with_buckets(queries, hasher, probes))
     entries = filed.withColumn("is_query", F.lit(False)).unionByName(visitors.withColumn("is_query", F.lit(True)))
     entries = entries.select("vec_id", "embedding", "is_query", F.explode("buckets").alias("bucket"))
 
@@ -161,8 +173,8 @@ def _score_sample(sample: Broadcast, k: int, batches: Iterator[pa.RecordBatch])
         askers, found, scores = _best_pairs(query_ids, queries, ids, _matrix(items, queries.shape[1]), k)
         best = [items.take(np.unique(found))]
     if best:
-        columns = [askers, ids[found], scores, items["buckets"].take(found)]
-        yield pa.record_batch(columns, ["query_id", "vec_id", "score", "buckets"])
+        columns = [askers, ids[found], scores, items["embedding"].take(found)]
+        yield pa.record_batch(columns, ["query_id", "vec_id", "score", "embedding"])
 
 
 def _best_pairs(

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from paygrain.llm import cross_polytope
-from paygrain.llm.neighbours import Index, nearest_neighbours
+from paygrain.llm.neighbours import Index, fit_index, nearest_neighbours
 from tests.llm.corpora import tuples
 
 
@@ -31,6 +31,14 @@ def test_probes_begin_at_the_own_bucket_and_reach_all_others():
     assert (np.sort(visited.reshape(50, -1)) == np.arange(2 * hasher.buckets)).all()
 
 
+def test_tables_are_fine_for_close_neighbours_and_coarse_for_distant_ones():
+    queries, noise = np.random.default_rng(0).normal(size=(2, 100, 32))
+    (fine, _), (coarse, probes) = (
+        fit_index(queries, np.arange(100), queries + distance * noise, 10**9, Index()) for distance in (0.2, 2)
+    )
+    assert fine.buckets > 10**6 > 10**4 > coarse.buckets and probes <= Index.max_probes
+
+
 def test_recall_with_uneven_lengths_copies_and_a_crowded_bucket(spark, as_if_large):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(3000, 24)) * random.lognormal(0, 0.3, (3000, 1))
