@@ -17,9 +17,10 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from paygrain.llm import arrays
 from paygrain.llm.documents import ids_and_texts, typed_columns
@@ -83,7 +84,8 @@ class Codec:
         pieces = self._model.id_to_piece(list(range(len(tokens))))
         self._piece_ids = {piece: piece_id for piece_id, piece in enumerate(pieces)}
         self._piece_bytes = pa.array([piece.translate(_CHARACTER_BYTES).encode("latin-1") for piece in pieces])
-        self._pre_tokens = regex.compile(SPLIT_PATTERN).findall
+        # This engine has tiktoken's Unicode version. Another would differ on which characters are letters and digits.
+        self._pre_tokens = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._cache = WordCache(self._encode_chunks)
 
     def encode(self, texts: arrays.ArrowColumn, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +99,7 @@ class Codec:
 
     def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         split = [self._pre_tokens(chunk) for chunk in chunks]
-        spelt = [_spell(pre_token.encode()) for pre_token in chain.from_iterable(split)]
+        spelt = [_spell(pre_token.encode()) for pre_token, _ in chain.from_iterable(split)]
         merged = zip(spelt, self._model.encode(spelt, num_threads=1))
         # A pre-token that is a token itself is taken whole, even where no chain of merges leads to it.
         encoded = [[self._piece_ids[piece]] if piece in self._piece_ids else ids for piece, ids in merged]

@@ -44,6 +44,17 @@ def test_any_texts_get_the_ids_of_tiktoken(texts):
     assert_round_trip(byte_bpe.load_codec(rank_file()), texts)
 
 
+def test_every_character_is_split_as_tiktoken_splits_it():
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    # The contraction is a pre-token of its own only after a letter or a digit.
+    texts = ["'s ".join(characters[first : first + 4096]) for first in range(0, len(characters), 4096)]
+    assert_round_trip(byte_bpe.load_codec(rank_file()), texts)
+
+
+def test_long_runs_of_one_kind_are_whole_pre_tokens():
+    assert_round_trip(byte_bpe.load_codec(rank_file()), [run * 50_000 + "x" for run in (" ", "\n ", "ab", "7", "?!")])
+
+
 def test_a_cache_that_keeps_overflowing_changes_nothing(monkeypatch):
     monkeypatch.setattr(word_cache, "SLOT_BITS", 4)
     monkeypatch.setattr(word_cache, "MAX_CACHED_IDS", 500)
