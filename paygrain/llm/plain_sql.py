@@ -41,8 +41,14 @@ WITH addresses AS (
 ), rules(rule_host, rule_path, outcome) AS (
     VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
            ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+), blocked(word) AS (
+    SELECT unnest(string_split('bets betting casino poker adult porn xxx pills viagra spam ads adserver', ' '))
 )
-SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(outcome, 'allow') AS verdict
-FROM addresses LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
-QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+SELECT page_id, host, path, rule_host || rule_path AS rule,
+       coalesce(outcome, if(word IS NULL, 'allow', 'block')) AS verdict, '^' || word || '^' AS pattern
+FROM addresses
+LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+LEFT JOIN blocked ON outcome IS NULL AND host <> ''
+    AND list_contains([lower(token) FOR token IN regexp_extract_all(host || path, '[A-Za-z0-9]+')], word)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC, length(word) DESC, word DESC) = 1
 """

@@ -32,6 +32,9 @@ URL_RULES = {
     "com/fr/": url_filter.ALLOW,
     "com/de/": url_filter.BLOCK,
 }
+# Words in the addresses of gambling, adult, pill-selling, spam and advertising sites.
+BLOCKED_URL_WORDS = "bets betting casino poker adult porn xxx pills viagra spam ads adserver".split()
+URL_PATTERNS = {f"^{word}^": url_filter.BLOCK for word in BLOCKED_URL_WORDS}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -125,5 +128,6 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rule that fits each page's URL and its verdict. A page that no rule fits is allowed."""
-    return url_filter.filter_urls(read_table(spark, data_dir, "pages"), url_filter.rule_table(spark, URL_RULES))
+    """The site rule that fits each page's URL and its verdict. Without one, only a blocked word keeps a page out."""
+    rules, patterns = (url_filter.rule_table(spark, verdicts) for verdicts in (URL_RULES, URL_PATTERNS))
+    return url_filter.filter_urls(read_table(spark, data_dir, "pages"), rules, patterns)

@@ -1,5 +1,8 @@
 """Allow and block rules for URLs, found through an index of each rule's rarest literal token.
 
+A *site rule* names a host and the start of a path. A *pattern* may fit anywhere in an address, and judges the URLs of
+sites that no one has listed.
+
 Trying every rule on every URL costs their product. A rule can fit only a URL that holds all its complete tokens, so
 it is filed under the one that the fewest URLs hold. A URL's tokens then fetch a few candidates by an equi-join, and
 only those run their regular expression. Everything here is built-in DataFrame functions.
@@ -19,8 +22,9 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _SEPARATORS = r"[^A-Za-z0-9]+"
-# A token next to a wildcard, or at the open end of a rule's path, may be just a part of the URL's token.
-_PARTIAL_TOKENS = r"[A-Za-z0-9]*\*[A-Za-z0-9]*|[A-Za-z0-9]+\z"
+_BOUNDARY = r"(?:[^A-Za-z0-9]|\A|\z)"
+# A token next to a wildcard, or at an open end of a rule, may be just a part of the URL's token.
+_PARTIAL_TOKENS = r"[A-Za-z0-9]*\*[A-Za-z0-9]*|\A[A-Za-z0-9]+|[A-Za-z0-9]+\z"
 # Every URL holds the empty token, so a rule without a complete token is tried on all of them.
 _ANY_URL = ""
 
@@ -31,13 +35,20 @@ def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(rules, outcomes))).toDF("rule", "verdict")
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """(page_id, host, path, rule, verdict) for every row of `pages` (page_id, url), by `rules` (rule, verdict).
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, patterns: DataFrame | None = None, default: str = ALLOW
+) -> DataFrame:
+    """(page_id, host, path, rule, verdict, pattern) for every row of `pages` (page_id, url).
 
     The host follows the first `://` up to `/`, `?` or `#`, with A-Z lower-cased; the path follows up to `?` or `#`.
-    A rule such as `example.org/en/` fits that host and its subdomains if the path starts with `/en/`, and `*` in it
-    stands for any characters of the host or the path. The longest rule that fits wins; among equally long ones,
-    block beats allow, and then the last in code-point order wins. Without one, the verdict is `default`.
+    The site `rules` and the `patterns` are tables of (rule, verdict), in which `*` stands for any characters.
+
+    - The site rule `example.org/en/` fits that host and its subdomains if the path starts with `/en/`.
+    - The pattern `^casino^` fits anywhere in the host and path, whatever the case of A-Z. Its `^` stands for either
+      end of them, or for one character that is no ASCII letter or digit.
+
+    Any site rule beats every pattern. Then the longest wins, then block over allow, then the last in code-point order.
+    The winner is given as `rule` or as `pattern`. Without one, both are null and the verdict is `default`.
 
     A null URL, or one without `://`, has an empty host and path and fits no rule. Repeated rows and rows without an
     id are judged like any other. Rules that are null or empty, or have no verdict, are ignored.
@@ -50,31 +61,51 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Dat
     )
     address = F.concat("host", "path")
     url_tokens = addresses.where(F.col("host") != "").select("host", "path", F.explode(_tokens(address)).alias("token"))
-    candidates = lookup_join(url_tokens, staged(index_rules(rules, url_tokens)), ["token"])
-    precedence = F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
+    compiled = compile_sites(rules) if patterns is None else compile_sites(rules).union(compile_patterns(patterns))
+    candidates = lookup_join(url_tokens, staged(index_rules(compiled, url_tokens)), ["token"])
+    precedence = F.struct("is_site", F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
     winners = candidates.where(F.rlike(address, "regex")).groupBy("host", "path").agg(F.max(precedence).alias("best"))
     return lookup_join(addresses, winners, ["host", "path"], "left").select(
-        "page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict")
+        "page_id",
+        "host",
+        "path",
+        F.when(F.col("best.is_site"), F.col("best.rule")).alias("rule"),
+        F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
+        F.when(~F.col("best.is_site"), F.col("best.rule")).alias("pattern"),
     )
 
 
-def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
-    """(token, rule, verdict, regex): each rule once, under its token that is rarest in `url_tokens`."""
+def compile_sites(rules: DataFrame) -> DataFrame:
+    """(rule, verdict, is_site, tokens, regex): what a URL must hold, and match, for each site rule to fit."""
     given_host = F.substring_index("rule", "/", 1)
     host, path = _lower_ascii(given_host), F.substr(F.col("rule"), F.length(given_host) + 1)
-    literal = F.regexp_replace(F.concat(host, F.lit("/"), path), _PARTIAL_TOKENS, "/")
-    usable = typed_columns(rules, rule="string", verdict="string").dropna().where(F.col("rule") != "")
-    rule_tokens = usable.withColumn("token", F.explode(_tokens(literal)))
+    rest_of_address = F.when(path == "", F.lit(r"(?:/|\z)")).otherwise(_as_regex(path, wildcard=".*"))
+    regex = F.concat(F.lit(r"(?s)\A(?:[^/]*\.)?"), _as_regex(host, wildcard="[^/]*"), rest_of_address)
+    return _compiled(rules, F.concat(F.lit("."), host, F.lit("/"), path), regex, is_site=True)
+
 
+def compile_patterns(patterns: DataFrame) -> DataFrame:
+    """The same as `compile_sites`, for patterns."""
+    regex = F.replace(_as_regex(F.col("rule"), wildcard=".*"), F.lit(r"\^"), F.lit(_BOUNDARY))
+    return _compiled(patterns, F.col("rule"), F.concat(F.lit("(?si)"), regex), is_site=False)
+
+
+def index_rules(compiled: DataFrame, url_tokens: DataFrame) -> DataFrame:
+    """(rule, verdict, is_site, regex, token): each rule once, under its token that is rarest in `url_tokens`."""
+    rule_tokens = compiled.withColumn("token", F.explode("tokens")).drop("tokens")
     counted = lookup_join(rule_tokens, url_tokens.groupBy("token").count(), ["token"], "left")
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
-    rest_of_address = F.when(path == "", F.lit(r"(?:/|\z)")).otherwise(_as_regex(path, wildcard=".*"))
-    regex = F.concat(F.lit(r"(?s)\A(?:[^/]*\.)?"), _as_regex(host, wildcard="[^/]*"), rest_of_address)
-    return counted.groupBy("rule", "verdict").agg(F.min_by("token", rarity).alias("token")).withColumn("regex", regex)
+    return counted.groupBy("rule", "verdict", "is_site", "regex").agg(F.min_by("token", rarity).alias("token"))
+
+
+def _compiled(rules: DataFrame, spelling: Column, regex: Column, *, is_site: bool) -> DataFrame:
+    usable = typed_columns(rules, rule="string", verdict="string").dropna().where(F.col("rule") != "")
+    tokens = _tokens(F.regexp_replace(spelling, _PARTIAL_TOKENS, "/"))
+    return usable.withColumns({"is_site": F.lit(is_site), "tokens": tokens, "regex": regex})
 
 
 def _tokens(text: Column) -> Column:
-    return F.array_union(F.split(text, _SEPARATORS), F.array(F.lit(_ANY_URL)))
+    return F.array_union(F.split(_lower_ascii(text), _SEPARATORS), F.array(F.lit(_ANY_URL)))
 
 
 def _lower_ascii(text: Column) -> Column:

@@ -18,9 +18,10 @@ WILD_RULES = {
     "shop.example.com": "block",
     "com/a+b(": "block",
 }
+PATTERNS = dict.fromkeys(["^ES^", "^ads*^y^", "comm", "b(^", "\\^"], "block") | {"^shop^example^": "allow"}
 
 
-def judged(url: str | None, rules: dict[str, str]) -> tuple:
+def judged(url: str | None, rules: dict[str, str], patterns: dict[str, str]) -> tuple:
     _, found, rest = (url or "").partition("://")
     host, path = re.match(r"([^/?#]*)([^?#]*)", rest if found else "").groups()
     host = host.encode().lower().decode()
@@ -31,8 +32,17 @@ def judged(url: str | None, rules: dict[str, str]) -> tuple:
         fits_host = host and re.fullmatch(rf"(?s)(.*\.)?{host_pattern}", host)
         return bool(fits_host and re.match(f"(?s){path_pattern}", path))
 
-    best = max(filter(fits, rules), key=lambda rule: (len(rule), rules[rule] == "block", rule), default=None)
-    return host, path, best, rules.get(best, "allow")
+    def occurs(pattern: str) -> bool:
+        signs = {"*": ".*", "^": r"([^a-z0-9]|\A|\Z)"}
+        return bool(host and re.search("(?asi)" + "".join(signs.get(x, re.escape(x)) for x in pattern), host + path))
+
+    def best(fitting, verdicts: dict[str, str]) -> str | None:
+        return max(fitting, key=lambda rule: (len(rule), verdicts[rule] == "block", rule), default=None)
+
+    if rule := best(filter(fits, rules), rules):
+        return host, path, rule, rules[rule], None
+    pattern = best(filter(occurs, patterns), patterns)
+    return host, path, None, patterns.get(pattern, "allow"), pattern
 
 
 def test_indexed_rules_agree_with_trying_them_all(spark, as_if_large):
@@ -40,25 +50,31 @@ def test_indexed_rules_agree_with_trying_them_all(spark, as_if_large):
     hosts = "org xorg a.org EXAMPLE.org notexample.org m.example.org example.org:80 com shop.example.com É.com".split()
     hosts += ["ads1.example.net", "x.ads.y.example.net", "example.net", "shop.example.common", "", "a\n.org"]
     paths = ["", "/", "/es/", "/es", "/ES/", "/en/1", "/en/12/x", "/en/21", "/fr/\n", "/de/", "/a/b/c", "/a/x/y/cd"]
-    paths += ["/track", "/a+b(", "/aab("]
+    paths += ["/track", "/a+b(", "/aab(", "/aab(x", "/test", "/Poker-night", "/pokerface", "/a\\"]
     urls = [f"http://{host}{path}{pick.choice(['', '?q=/es/', '#org/'])}" for host in hosts for path in paths]
     pages = [*enumerate([*urls, None, "", "example.org/es/", "x?u=http://example.org/es/"]), (None, urls[20])]
     pages += [(0, "https://example.org/es/hot")] * 40
-    rules = queries.URL_RULES | WILD_RULES
+    rules, patterns = queries.URL_RULES | WILD_RULES, queries.URL_PATTERNS | PATTERNS
     frame = spark.createDataFrame(pages, "page_id bigint, url string").withColumns({"host": F.lit(1), "rule": F.lit(2)})
 
-    result = url_filter.filter_urls(frame, url_filter.rule_table(spark, rules | {"": "block"}))
-    assert Counter(tuples(result)) == Counter((page_id, *judged(url, rules)) for page_id, url in pages)
+    tables = (url_filter.rule_table(spark, verdicts | {"": "block"}) for verdicts in (rules, patterns))
+    result = url_filter.filter_urls(frame, *tables)
+    assert Counter(tuples(result)) == Counter((page_id, *judged(url, rules, patterns)) for page_id, url in pages)
 
 
 def test_a_rule_is_filed_under_its_rarest_complete_token(spark):
     url_tokens = spark.createDataFrame([(t,) for t in [""] * 9 + ["org"] * 5 + ["example"] * 3 + ["en"] * 4], ["token"])
     rules = url_filter.rule_table(spark, dict.fromkeys(["example.org/en/1", "org/es/", "ex*.org/", "*/en"], "block"))
-    assert dict(tuples(url_filter.index_rules(rules, url_tokens), "rule", "token")) == {
+    patterns = url_filter.rule_table(spark, dict.fromkeys(["^Example^org^", "rare.org/x", "rare"], "block"))
+    compiled = url_filter.compile_sites(rules).union(url_filter.compile_patterns(patterns))
+    assert dict(tuples(url_filter.index_rules(compiled, url_tokens), "rule", "token")) == {
         "example.org/en/1": "example",
         "org/es/": "es",
         "ex*.org/": "org",
         "*/en": "",
+        "^Example^org^": "example",
+        "rare.org/x": "org",
+        "rare": "",
     }
 
 
@@ -66,7 +82,7 @@ def test_no_pages_or_no_rules(spark):
     pages = spark.createDataFrame([(1, "http://a.org/")], "page_id bigint, url string")
     assert not tuples(url_filter.filter_urls(pages.limit(0), url_filter.rule_table(spark, queries.URL_RULES)))
     unruled = url_filter.filter_urls(pages, url_filter.rule_table(spark, {}), default="block")
-    assert tuples(unruled) == [(1, "a.org", "/", None, "block")]
+    assert tuples(unruled) == [(1, "a.org", "/", None, "block", None)]
 
 
 def test_the_plan_is_native_and_has_only_equi_joins(spark, small_data):
