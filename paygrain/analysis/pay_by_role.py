@@ -50,8 +50,9 @@ def contract_day_rate(employees: DataFrame, roles: DataFrame, guidance_prefix: s
 def role_pay_distribution(paid_employees: DataFrame) -> DataFrame:
     """Exact pay quantiles of every primary role. `tail_ratio` is the 99th percentile over the median."""
     quantiles = QUARTILES | {"p99": 0.99}
+    people = staged(role_holders(paid_employees).select("primary_role", "gross_pay"))
     return (
-        summarise(role_holders(paid_employees), ["primary_role"], "gross_pay", quantiles)
+        summarise(people, ["primary_role"], "gross_pay", quantiles)
         .select(
             "primary_role",
             F.col("n").alias("employees"),
@@ -65,10 +66,13 @@ def role_pay_distribution(paid_employees: DataFrame) -> DataFrame:
 def workforce_split_by_role(paid_employees: DataFrame, threshold: int = FULL_TIME_PAY) -> DataFrame:
     """Each primary role's supplemental staff, paid below `threshold`, beside its full-time staff."""
     keys = ["primary_role", "population"]
-    people = role_holders(paid_employees).withColumn(
-        "population", F.when(F.col("gross_pay") < threshold, "supplemental").otherwise("full_time")
+    people = role_holders(paid_employees).select(
+        "primary_role",
+        F.when(F.col("gross_pay") < threshold, "supplemental").otherwise("full_time").alias("population"),
+        "gross_pay",
+        has_several_roles(F.col("positions")).alias("has_several"),
     )
-    groups = summarise(people, keys, "gross_pay", counts={"multi_role": has_several_roles(F.col("positions"))})
+    groups = summarise(staged(people), keys, "gross_pay", counts={"multi_role": F.col("has_several")})
     return groups.select(
         *keys,
         F.col("n").alias("employees"),
@@ -167,7 +171,7 @@ def flat_rate_pay(paid_employees: DataFrame, min_people: int = 5, min_pct: int =
     ties = staged(amounts.groupBy(*role_year, shared_amount).agg(F.sum("employees").alias("employees")))
     sizes = staged(ties.groupBy(*role_year).agg(F.sum("employees").alias("peers")))
     return (
-        ties.join(sizes, role_year)
+        lookup_join(ties, sizes, role_year)
         .where(F.col("gross_pay").isNotNull() & (100 * F.col("employees") >= min_pct * F.col("peers")))
         .select(*ties.columns, percent(F.col("employees"), F.col("peers")).alias("pct_of_role"))
     )
