@@ -3,7 +3,8 @@
 Every vector is filed in one bucket of each table (`cross_polytope`), and a query visits its few nearest buckets of
 each. A shuffle brings a bucket's vectors and visitors together, where they are scored exactly. How many buckets to
 visit is not guessed: a sample of the queries is answered by brute force, and the least number that recalls enough of
-those answers is used. A crowded bucket is cut into tiles, never capped.
+those answers is used. A crowded bucket is cut into tiles, never capped. Each table is one more copy of all vectors to
+shuffle, so the tables can be searched in waves, and only each query's best so far outlasts a wave.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from paygrain.llm import arrays
@@ -21,7 +22,7 @@ from paygrain.llm.cross_polytope import CrossPolytopeHash
 from paygrain.llm.documents import typed_columns
 from paygrain.operators.joins import lookup_join
 from paygrain.operators.sizing import shuffle_partitions
-from paygrain.operators.staging import staged
+from paygrain.operators.staging import discard, releasing_shuffles, staged
 from paygrain.operators.workers import ship_library
 
 _SCORED = "query_id bigint, vec_id bigint, score double"
@@ -30,9 +31,14 @@ _ROWS_PER_STEP = 512
 
 @dataclass(frozen=True)
 class Index:
-    """The shape of the index. `sample_queries` bounds the sample on which buckets and probes are fitted."""
+    """The shape of the index. `sample_queries` bounds the sample on which buckets and probes are fitted.
+
+    `wave_tables` tables are searched at a time. Fewer need less disk at once but shuffle more in all, and give the
+    same answers.
+    """
 
     tables: int = 12
+    wave_tables: int = 12
     bucket_rows: int = 256
     max_probes: int = 32
     tile_rows: int = 2048
@@ -59,16 +65,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, index: In
 
     dimensions = max(item_width, query_width)
     hasher, probes = fit_index(*_sampled_truth(items, queries, dimensions, k, index.sample_queries), item_count, index)
-    found = staged(_search(items, queries, hasher, probes, k, index.tile_rows))
+    found = _search(items, queries, hasher, probes, k, index)
 
     # A query in a region so sparse that it has not found its fill visits all the buckets of one coarse table.
     satisfied = found.where(F.col("rank") == k).select("query_id")
     short = staged(queries.join(satisfied.toDF("vec_id"), "vec_id", "left_anti"))
-    if short.isEmpty():
-        return found
-    coarse = CrossPolytopeHash(dimensions, tables=1, buckets=1)
-    complete = _search(items, short, coarse, coarse.buckets, k, index.tile_rows)
-    return found.join(satisfied, "query_id", "left_semi").unionByName(complete)
+    if not short.isEmpty():
+        coarse = CrossPolytopeHash(dimensions, tables=1, buckets=1)
+        complete = _search(items, short, coarse, coarse.buckets, k, index)
+        found = found.join(satisfied, "query_id", "left_semi").unionByName(complete)
+    discard(items, queries, short)
+    return found
 
 
 def fit_index(
@@ -130,26 +137,42 @@ def _with_buckets(rows: DataFrame, hasher: CrossPolytopeHash, probes: int) -> Da
 
 
 def _search(
-    items: DataFrame, queries: DataFrame, hasher: CrossPolytopeHash, probes: int, k: int, tile_rows: int
+    items: DataFrame, queries: DataFrame, hasher: CrossPolytopeHash, probes: int, k: int, index: Index
 ) -> DataFrame:
-    is_query = F.col("is_query")
+    """The stored `k` best of each query among the items of the buckets that it visits."""
     filed, visitors = staged(_with_buckets(items, hasher, 1)), staged(_with_buckets(queries, hasher, probes))
     entries = filed.withColumn("is_query", F.lit(False)).unionByName(visitors.withColumn("is_query", F.lit(True)))
     entries = entries.select("vec_id", "embedding", "is_query", F.explode("buckets").alias("bucket"))
-
-    sides = {"query": is_query, "item": ~is_query}
-    needs = (F.ceil(F.count_if(is_side) / tile_rows).alias(f"{side}_slices") for side, is_side in sides.items())
-    crowded = entries.groupBy("bucket").agg(*needs).where(F.greatest("query_slices", "item_slices") > 1)
-    tiled = lookup_join(entries, staged(crowded), ["bucket"], "left")
-    for side, is_side in sides.items():
+    needs = (F.ceil(F.count_if(is_side) / index.tile_rows).alias(f"{side}_slices") for side, is_side in _sides())
+    crowded = staged(entries.groupBy("bucket").agg(*needs).where(F.greatest("query_slices", "item_slices") > 1))
+
+    best, wave_buckets = [], index.wave_tables * hasher.buckets
+    with releasing_shuffles(items.sparkSession):
+        for first in range(0, hasher.tables * hasher.buckets, wave_buckets):
+            tiles = _tiles(entries.where(F.col("bucket").between(first, first + wave_buckets - 1)), crowded)
+            scored = tiles.applyInArrow(lambda rows: _score_tile(rows, hasher.width, k), _SCORED)
+            merged = staged(_ranked(scored.unionByName(best[0].drop("rank")) if best else scored, k))
+            discard(*best)
+            best = [merged]
+    discard(filed, visitors, crowded)
+    return merged
+
+
+def _tiles(entries: DataFrame, crowded: DataFrame) -> GroupedData:
+    """A group for each bucket, or for each slice of a crowded bucket's visitors with each slice of its items."""
+    tiled = lookup_join(entries, crowded, ["bucket"], "left")
+    for side, is_side in _sides():
         slices = F.greatest(f"{side}_slices", F.lit(1))
         own, every = F.array(F.pmod(F.xxhash64("vec_id"), slices)), F.sequence(F.lit(0), slices - 1)
         tiled = tiled.withColumn(f"{side}_slice", F.explode(F.when(is_side, own).otherwise(every)))
 
     tile = ("bucket", "query_slice", "item_slice")
     tiles = tiled.select(*tile, "vec_id", "embedding", "is_query")
-    tiles = tiles.repartition(shuffle_partitions(filed.sparkSession), *tile).groupBy(*tile)
-    return _ranked(tiles.applyInArrow(lambda rows: _score_tile(rows, hasher.width, k), _SCORED), k)
+    return tiles.repartition(shuffle_partitions(entries.sparkSession), *tile).groupBy(*tile)
+
+
+def _sides() -> list[tuple[str, Column]]:
+    return [("query", F.col("is_query")), ("item", ~F.col("is_query"))]
 
 
 def _ranked(scored: DataFrame, k: int) -> DataFrame:

@@ -63,6 +63,15 @@ def test_recall_with_uneven_lengths_copies_and_a_crowded_bucket(spark, as_if_lar
     assert recalled >= 0.9 * 10 * 150
 
 
+def test_waves_change_no_answer(spark):
+    rows = vector_table(spark, enumerate(np.random.default_rng(1).normal(size=(600, 16)).tolist()))
+    at_once, in_waves = (
+        sorted(tuples(nearest_neighbours(rows, rows.where("vec_id < 40"), 5, Index(tables=5, wave_tables=tables))))
+        for tables in (5, 2)
+    )
+    assert in_waves == at_once and len(at_once) == 40 * 5
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [-1.0, -2.0]), (3, [2.0, 0.0, 9.0]), (2, [2.0]), (None, [1.0, 2.0])]
     rows += enumerate([None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]], 4)
