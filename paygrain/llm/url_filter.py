@@ -93,7 +93,8 @@ def compile_patterns(patterns: DataFrame) -> DataFrame:
 def index_rules(compiled: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """(rule, verdict, is_site, regex, token): each rule once, under its token that is rarest in `url_tokens`."""
     rule_tokens = compiled.withColumn("token", F.explode("tokens")).drop("tokens")
-    counted = lookup_join(rule_tokens, url_tokens.groupBy("token").count(), ["token"], "left")
+    in_rules = lookup_join(url_tokens, staged(rule_tokens.select("token").distinct()), ["token"], "left_semi")
+    counted = lookup_join(rule_tokens, in_rules.groupBy("token").count(), ["token"], "left")
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     return counted.groupBy("rule", "verdict", "is_site", "regex").agg(F.min_by("token", rarity).alias("token"))
 
