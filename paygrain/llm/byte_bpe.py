@@ -85,7 +85,7 @@ class Codec:
         self._piece_ids = {piece: piece_id for piece_id, piece in enumerate(pieces)}
         self._piece_bytes = pa.array([piece.translate(_CHARACTER_BYTES).encode("latin-1") for piece in pieces])
         # This engine has tiktoken's Unicode version. Another would differ on which characters are letters and digits.
-        self._pre_tokens = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+        self._split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._cache = WordCache(self._encode_chunks)
 
     def encode(self, texts: arrays.ArrowColumn, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -97,9 +97,13 @@ class Codec:
         data, piece_bounds = arrays.unpack(self._piece_bytes.take(ids))
         return arrays.pack(data, piece_bounds[bounds])
 
+    def _pre_tokens(self, chunk: str) -> list[str]:
+        is_one_word = chunk.removeprefix(" ").isalpha()
+        return [chunk] if is_one_word else [pre_token for pre_token, _ in self._split(chunk)]
+
     def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         split = [self._pre_tokens(chunk) for chunk in chunks]
-        spelt = [_spell(pre_token.encode()) for pre_token, _ in chain.from_iterable(split)]
+        spelt = [_spell(pre_token.encode()) for pre_token in chain.from_iterable(split)]
         merged = zip(spelt, self._model.encode(spelt, num_threads=1))
         # A pre-token that is a token itself is taken whole, even where no chain of merges leads to it.
         encoded = [[self._piece_ids[piece]] if piece in self._piece_ids else ids for piece, ids in merged]
