@@ -1,8 +1,11 @@
 """Learning the terms that mark toxic texts from labelled examples.
 
-Spark counts every word and stem in both classes and keeps those that are far denser in toxic text. Many of them are
-innocent words of one much-copied toxic text, so terms are then chosen greedily by how much they add to explaining the
-toxic examples that earlier choices have not explained.
+Spark counts every word and stem in both classes and keeps those that are far denser in toxic text. A group of near
+copies weighs as one text, so that it cannot dilute the terms that it lacks. Terms are then chosen greedily by how much
+they add to explaining the toxic examples that earlier choices have not explained.
+
+A much-copied toxic text may share no term with the others. If it is left unexplained, the terms that are telling only
+when every copy counts get a turn too. They come last because many of them are innocent words of that text.
 """
 
 from collections import defaultdict
@@ -11,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paygrain.llm import arrays
@@ -26,49 +29,71 @@ MAX_TERMS = 1000
 EXPLAINING_DENSITY = 0.02
 # A term must explain as much as this many whole texts.
 MIN_GAIN = 1.0
+# A much-copied text needs no terms of its own once less than this share of it is unexplained.
+MIN_UNEXPLAINED = 0.5
+
+_COUNTS = ("toxic_texts", "toxic_hits", "clean_hits")
+_WEIGHTED_COUNTS = tuple(f"weighted_{name}" for name in _COUNTS)
 
 
 def learn_terms(examples: DataFrame) -> list[str]:
-    """The telling terms of a bounded, stored table of `examples` (text, toxic), the most useful first."""
-    schema = "term bigint, toxic_texts bigint, toxic_hits bigint, clean_hits bigint"
+    """The telling terms of a bounded, stored table of `examples` (text, toxic, weight), the most useful first."""
+    schema = ", ".join(["term bigint", *(f"{name} double" for name in _COUNTS + _WEIGHTED_COUNTS)])
     counted = examples.mapInArrow(_count_terms, schema)
     counts = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
-    toxic_bytes, clean_bytes = (F.sum(F.when(F.col("toxic") == kind, F.octet_length("text"))) for kind in (True, False))
-    counts = with_summary(counts, examples.agg(F.try_divide(clean_bytes, toxic_bytes).alias("clean_per_toxic")))
-    density_ratio = F.col("toxic_hits") * F.col("clean_per_toxic") / (F.col("clean_hits") + 1)
-    telling = counts.where((F.col("toxic_texts") >= MIN_TOXIC_TEXTS) & (density_ratio >= MIN_DENSITY_RATIO))
-    candidates = telling.orderBy(F.desc("toxic_texts"), "term").limit(MAX_CANDIDATES).toArrow()["term"].to_numpy()
+    sizes = examples.agg(
+        _clean_per_toxic(F.lit(1)).alias("clean_per_toxic"),
+        _clean_per_toxic(F.col("weight")).alias("weighted_clean_per_toxic"),
+    )
+    counts = with_summary(counts, sizes).withColumn("general", _is_dense("weighted_"))
+    telling = counts.where((F.col("toxic_texts") >= MIN_TOXIC_TEXTS) & (F.col("general") | _is_dense()))
+    ranked = telling.orderBy(F.desc("general"), F.round("weighted_toxic_texts", 6).desc(), "term")
+    candidates = arrays.numbers(ranked.limit(MAX_CANDIDATES).toArrow(), "term", "general")
+
+    toxic = examples.where("toxic").select("text", "weight", F.xxhash64("text").alias("example"))
+    schema = "example bigint, weight double, term string, general boolean, density double"
+    return _choose(toxic.mapInArrow(partial(_densities, *candidates), schema).toArrow())
+
+
+def _clean_per_toxic(weight: Column) -> Column:
+    sizes = (F.sum(F.when(F.col("toxic") == kind, weight * F.octet_length("text"))) for kind in (False, True))
+    return F.try_divide(*sizes)
+
 
-    toxic = examples.where("toxic").select("text", F.xxhash64("text").alias("example"))
-    found = toxic.mapInArrow(partial(_densities, candidates), "example bigint, term string, density double")
-    return _choose(found.toArrow())
+def _is_dense(prefix: str = "") -> Column:
+    toxic_hits, clean_hits, sizes = (F.col(prefix + name) for name in ("toxic_hits", "clean_hits", "clean_per_toxic"))
+    return toxic_hits * sizes / (clean_hits + 1) >= MIN_DENSITY_RATIO
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches, "text", 4 * BATCH_BYTES):
-        words, (is_toxic,) = Words(batch["text"]), arrays.numbers(batch, "toxic")
+        words, (is_toxic, weights) = Words(batch["text"]), arrays.numbers(batch, "toxic", "weight")
         word_of, hashes, _ = words.terms
         terms, term_of = np.unique(hashes, return_inverse=True)
         text_of = words.text_of[word_of]
         in_toxic = is_toxic[text_of]
-        once_per_text = np.unique(term_of[in_toxic] * len(batch) + text_of[in_toxic]) // len(batch)
-        counted = (once_per_text, term_of[in_toxic], term_of[~in_toxic])
-        counts = [np.bincount(some, minlength=len(terms)) for some in counted]
-        yield pa.record_batch([terms.view(np.int64), *counts], ["term", "toxic_texts", "toxic_hits", "clean_hits"])
+        once_per_text = np.divmod(np.unique(term_of[in_toxic] * len(batch) + text_of[in_toxic]), len(batch))
+        counted = (once_per_text, *((term_of[kind], text_of[kind]) for kind in (in_toxic, ~in_toxic)))
+        counts = [np.bincount(some, minlength=len(terms)) for some, _ in counted]
+        counts += [np.bincount(some, weights[texts], len(terms)) for some, texts in counted]
+        yield pa.record_batch([terms.view(np.int64), *np.array(counts, float)], ["term", *_COUNTS, *_WEIGHTED_COUNTS])
 
 
-def _densities(candidates: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _densities(
+    candidates: np.ndarray, is_general: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    general = set(candidates[is_general].view(np.uint64))
     for batch in arrays.slices(batches, "text", BATCH_BYTES):
         words = Words(batch["text"])
         word_of, hashes, _ = words.terms
         densities = defaultdict(float)
         for term in np.flatnonzero(np.isin(hashes.view(np.int64), candidates)).tolist():
             text = words.text_of[word_of[term]]
-            densities[text, words.spell(term)] += 1 / words.counts[text]
+            densities[text, words.spell(term), hashes[term] in general] += 1 / words.counts[text]
         if densities:
-            texts, terms = map(list, zip(*densities))
-            columns = [batch["example"].take(texts), terms, list(densities.values())]
-            yield pa.record_batch(columns, ["example", "term", "density"])
+            texts, *terms = map(list, zip(*densities))
+            columns = [batch["example"].take(texts), batch["weight"].take(texts), *terms, list(densities.values())]
+            yield pa.record_batch(columns, ["example", "weight", "term", "general", "density"])
 
 
 def _choose(found: pa.Table) -> list[str]:
@@ -78,17 +103,21 @@ def _choose(found: pa.Table) -> list[str]:
     terms, term_of = coded.dictionary.to_pylist(), coded.indices.to_numpy()
     examples, example_of = np.unique(found["example"].to_numpy(), return_inverse=True)
     shares, unexplained = found["density"].to_numpy() / EXPLAINING_DENSITY, np.ones(len(examples))
+    weights, is_general = arrays.numbers(found, "weight", "general")
 
     chosen = []
-    while len(chosen) < min(MAX_TERMS, len(terms)):
-        explained = np.minimum(shares, unexplained[example_of])
-        gains = np.bincount(term_of, explained) * (np.bincount(term_of, explained > 0) >= MIN_TOXIC_TEXTS)
-        if gains.max() < MIN_GAIN:
-            break
-        best = max(np.flatnonzero(gains == gains.max()), key=lambda term: ("*" not in terms[term], len(terms[term])))
-        unexplained[example_of[term_of == best]] -= explained[term_of == best]
-        shares[np.array([_overlap(terms[best], term) for term in terms])[term_of]] = 0
-        chosen.append(terms[best])
+    for worth in (weights * is_general, 1):
+        while len(chosen) < min(MAX_TERMS, len(terms)):
+            explained = np.minimum(shares, unexplained[example_of])
+            gains = np.bincount(term_of, explained * worth) * (np.bincount(term_of, explained > 0) >= MIN_TOXIC_TEXTS)
+            if gains.max() < MIN_GAIN:
+                break
+            tied = np.flatnonzero(gains == gains.max())
+            best = max(tied, key=lambda term: ("*" not in terms[term], len(terms[term])))
+            unexplained[example_of[term_of == best]] -= explained[term_of == best]
+            shares[np.array([_overlap(terms[best], term) for term in terms])[term_of]] = 0
+            chosen.append(terms[best])
+        unexplained[unexplained < MIN_UNEXPLAINED] = 0
     return chosen
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paygrain.llm import arrays, lexicons, linear, voters
+from paygrain.llm.copy_weights import with_weights
 from paygrain.llm.documents import as_given, ids_and_texts, text_or_empty, typed_columns, whole_rows
 from paygrain.llm.label_model import LabelModel
 from paygrain.llm.voters import Panel, Voter, Words
@@ -73,7 +74,7 @@ def fit(
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
     examples = staged(texts.join(F.broadcast(known), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")))
 
-    panel = Panel(_all_voters(lexicons.learn_terms(spread_if_small(examples))))
+    panel = Panel(_all_voters(lexicons.learn_terms(with_weights(spread_if_small(examples)))))
     label_model = _fit_label_model(panel, texts.select("text").unionByName(examples, allowMissingColumns=True))
     discard(examples)
     return ToxicityModel(panel, label_model, _fit_classifier(panel, label_model, texts, max_training_texts))

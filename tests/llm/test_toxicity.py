@@ -9,7 +9,7 @@ import pytest
 
 from paygrain.llm import toxicity, voters
 from paygrain.llm.label_model import LabelModel
-from tests.llm.corpora import odd_rows, prose, table, tuples
+from tests.llm.corpora import edited, odd_rows, prose, table, tuples
 
 # The abusive texts here, and this language of insults, are made up for the tests.
 INVENTED_INSULTS = ["zurkalo", "zurkami", "zurkaté", "övlyx", "wazzu"]
@@ -40,6 +40,19 @@ def test_insults_that_no_list_knows_are_learnt(spark, model):
     assert mistakes(spark, model, INVENTED_INSULTS) <= 2
 
 
+@pytest.mark.parametrize("toxic", [1, 0])
+def test_a_crowd_of_near_copies_hides_no_insults(spark, toxic):
+    # Made up for the test: a toxic text in a second invented language, or a clean one that quotes two insults.
+    copied = prose(7, 3000).replace("a", "y") + (" Grumpfel snorvak!" * 40 if toxic else " Wazzu? " + prose(8, 600))
+    copied += "" if toxic else " Zurkalo?"
+    crowd = [(seed, edited(copied, seed, 5)) for seed in range(2000, 2320)]
+    rows = [(seed, sample_text(seed, INVENTED_INSULTS)) for seed in range(100, 1300)] + crowd[:300]
+    labels = [(seed, int(seed % 8 == 0)) for seed in range(100, 700)] + [(seed, toxic) for seed, _ in crowd[:300]]
+    model = toxicity.fit(table(spark, rows), spark.createDataFrame(labels, LABELS))
+    assert mistakes(spark, model, INVENTED_INSULTS) <= 2
+    assert {score >= 0.7 for _, score in tuples(model.score(table(spark, crowd[300:])))} == {bool(toxic)}
+
+
 def test_odd_rows_get_scores_and_the_end_of_a_text_counts(spark, model):
     scores = tuples(model.score(table(spark, [*odd_rows(), (50, prose(0, 20_000) + " Wazzu zurkalo övlyx!" * 200)])))
     assert Counter(doc_id for doc_id, score in scores if 0 <= score < 0.7) == Counter(i for i, _ in odd_rows())
