@@ -98,7 +98,7 @@ def _fit_label_model(panel: Panel, texts: DataFrame) -> LabelModel:
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, "text", voters.BATCH_BYTES):
             words = Words(batch["text"])
-            votes = panel.votes(panel.hits(words), words.counts)
+            votes = panel.votes(*panel.tally(words), words.counts)
             yield pa.record_batch({"pattern": votes @ bits, "toxic": batch["toxic"]})
 
     kinds = {"unlabelled": F.col("toxic").isNull(), "clean": ~F.col("toxic"), "toxic": F.col("toxic")}
@@ -139,12 +139,15 @@ def _fit_classifier(panel: Panel, label_model: LabelModel, texts: DataFrame, max
 
 
 def _features_and_votes(panel: Panel, texts: pa.Array) -> tuple[linear.Features, np.ndarray]:
-    """Dense: a constant, the length, and each voter's vote, hits and hits per word. Hashed: the words, at unit norm."""
+    """Dense: a constant, the length, and each voter's vote, hits and hits per word. Hashed: the words, at unit norm.
+
+    Length and hits are those of the voter's densest passage, so that no amount of clean text around it dilutes them.
+    """
     words = Words(texts)
-    hits, sizes = panel.hits(words), np.maximum(words.counts, 1)
-    votes = panel.votes(hits, words.counts)
-    evidence = (votes, np.tanh(hits / 3), np.tanh(50 * hits / sizes[:, None]))
-    dense = np.column_stack([np.ones(len(sizes)), np.log(sizes / 300) / 3, *evidence])
+    (hits, peaks), sizes = panel.tally(words), np.maximum(words.counts, 1)
+    votes, passage_sizes = panel.votes(hits, peaks, words.counts), np.minimum(sizes, voters.PASSAGE_WORDS)
+    evidence = (votes, np.tanh(peaks / 3), np.tanh(50 * peaks / passage_sizes[:, None]))
+    dense = np.column_stack([np.ones(len(sizes)), np.log(passage_sizes / 300) / 3, *evidence])
 
     hashed = (words.hashes % linear.HASHED_FEATURES).view(np.int64)
     cells = np.sort(words.text_of * linear.HASHED_FEATURES + hashed)

@@ -16,6 +16,7 @@ from paygrain.llm import arrays
 
 STEM_LETTERS = (4, 5, 6)
 BATCH_BYTES = 2**18
+PASSAGE_WORDS = 300
 
 # Common English words of abuse, by kind.
 INSULTS = tuple("clown cretin dimwit dumb dumbass fool idiot* imbecile jerk loser losers moron* stupid twit".split())
@@ -31,7 +32,10 @@ MASKED_WORDS = r"\b(?:f[*@#]{1,2}c?k|sh[*!1]t|b[*!1]tch|a[*$]{2}hole|1d[i1][o0]t
 
 @dataclass(frozen=True)
 class Voter:
-    """Votes toxic if its terms or its pattern occur at least `min_hits` times and once in every `per_words` words."""
+    """Votes toxic if its terms or its pattern occur at least `min_hits` times and once in every `per_words` words.
+
+    That may hold for the whole text or for any passage of `PASSAGE_WORDS` consecutive words in it.
+    """
 
     name: str
     terms: tuple[str, ...] = ()
@@ -83,6 +87,14 @@ class Words:
         words, _, ends = self.terms
         return self._data[self._starts[words[term]] : ends[term]].tobytes().decode() + "*" * (term >= len(self.hashes))
 
+    def matches(self, pattern: str) -> tuple[np.ndarray, np.ndarray]:
+        """For each match of an RE2 pattern, its text and the index of the word at which it begins."""
+        # No capital is left in the texts, so one can mark the matches.
+        marked, bounds = arrays.unpack(pc.replace_substring_regex(self.texts, pattern, r"X\0"))
+        marks = np.flatnonzero(marked == ord("X"))
+        starts = marks - np.arange(len(marks))
+        return np.searchsorted(bounds, marks, "right") - 1, np.searchsorted(self._ends, starts, "right")
+
 
 class Panel:
     """Some voters, ready to be applied together."""
@@ -97,6 +109,10 @@ class Panel:
 
     def hits(self, words: Words) -> np.ndarray:
         """For each text and voter, how many words or phrases the voter has found."""
+        return self.tally(words)[0]
+
+    def tally(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """For each text and voter, the hits in the whole text and the most hits in any one passage of it."""
         word_of, hashes, _ = words.terms
         possible = np.flatnonzero(self._has_low_bits.take(hashes.astype(np.uint16)))
         terms = np.searchsorted(self._hashes, hashes[possible]) % max(1, len(self._hashes))
@@ -104,17 +120,24 @@ class Panel:
         found, voters = np.nonzero(self._users[terms[is_term]])
         hit_words, voters = np.divmod(np.unique(word_of[possible[is_term]][found] * len(self) + voters), len(self))
 
-        hits = np.zeros((len(words.counts), len(self)), np.int64)
-        np.add.at(hits, (words.text_of[hit_words], voters), 1)
+        hits, peaks = np.zeros((2, len(words.counts), len(self)), np.int64)
         for column, voter in enumerate(self.voters):
+            places = hit_words[voters == column]
+            texts = words.text_of[places]
             if voter.pattern:
-                hits[:, column] += pc.count_substring_regex(words.texts, voter.pattern).to_numpy()
-        return hits
-
-    def votes(self, hits: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        """For each text and voter, whether the voter calls it toxic."""
+                texts, places = np.hstack([(texts, places), words.matches(voter.pattern)])
+            np.add.at(hits[:, column], texts, 1)
+            # Texts are set a passage apart, so that no passage reaches from one into the next.
+            places = np.sort(places + texts * PASSAGE_WORDS)
+            in_passage = np.searchsorted(places, places + PASSAGE_WORDS) - np.arange(len(places))
+            np.maximum.at(peaks[:, column], np.sort(texts), in_passage)
+        return hits, peaks
+
+    def votes(self, hits: np.ndarray, peaks: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+        """For each text and voter, whether the voter calls it toxic, given their `tally`."""
         min_hits, per_words = np.array([(voter.min_hits, voter.per_words) for voter in self.voters]).T
-        return (hits >= min_hits) & (hits * per_words >= word_counts[:, None])
+        as_whole = (hits >= min_hits) & (hits * per_words >= word_counts[:, None])
+        return as_whole | ((peaks >= min_hits) & (peaks * per_words >= PASSAGE_WORDS))
 
     def __len__(self) -> int:
         return len(self.voters)

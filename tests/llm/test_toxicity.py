@@ -59,6 +59,23 @@ def test_odd_rows_get_scores_and_the_end_of_a_text_counts(spark, model):
     assert 0.7 <= dict(scores)[50] <= 1
 
 
+def test_an_abusive_passage_counts_however_long_the_text_is(spark, model):
+    before, after = prose(0, 9000), prose(9, 11_000)
+    abusive = " ".join(f"{prose(place, 6)} {INVENTED_INSULTS[place % 5]}" for place in range(39))
+    rows = [(1, f"{before} {abusive} {after}"), (2, f"{before} wazzu {after}"), (3, f"wazzu {before} övlyx {after}")]
+    assert {doc_id for doc_id, score in tuples(model.score(table(spark, rows))) if score >= 0.7} == {1}
+
+
+def test_passages_slide_over_a_text_but_not_into_the_next():
+    # The threats are made up for the test.
+    panel, filler = voters.Panel([voters.Voter("threats", pattern=voters.THREATS, min_hits=2)]), "Xé " * 20_000
+    near, far = (f"{filler} Go die {'é ' * gap} shut up {filler}" for gap in (297, 298))
+    words = voters.Words(pa.array([near, far, filler + "go die", None, "go die " + filler]))
+    hits, peaks = panel.tally(words)
+    assert (hits.ravel().tolist(), peaks.ravel().tolist()) == ([2, 2, 1, 0, 1], [2, 1, 1, 0, 1])
+    assert panel.votes(hits, peaks, words.counts).ravel().tolist() == [True, False, False, False, False]
+
+
 def test_votes_alone_suffice_without_any_label(spark):
     insults = ["idiot", "vermin", "morons", "worthless", "bullshit"]
     docs = table(spark, [(seed, sample_text(seed, insults)) for seed in range(800)])
