@@ -9,6 +9,7 @@ from paygrain import cli
 from paygrain.errors import BundleError, MissingInputError, PayrollError
 from paygrain.plans.manifest_refresh import regenerate_manifests
 from paygrain.plans.versions import Versions
+from paygrain.sources import files
 from tests.tables import frame, rows_of
 
 SOURCE = 'Position,Gross\nTEACHER; COACH,"$80,000"\n"CLERK\nB 204",$100\nCOACH,$5\nCOOK,N/A\nAIDE;,$7\n'
@@ -35,6 +36,14 @@ def test_a_version_is_the_built_bundle_of_plain_files(spark, released):
     assert roles.endswith("4 rows with 3 different roles; 33% of people have more than one.")
 
 
+def test_tasks_copy_the_bundle_into_its_version(spark, released, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "concatenate", lambda *_: pytest.fail("the bundle was copied as one stream"))
+    source, build, _ = released
+    Versions(spark, tmp_path).publish(source, build, "copied")
+    kept = {path.name: path.read_bytes() for path in tmp_path.glob("*/upload/*")}
+    assert kept == {path.name: path.read_bytes() for path in (build / "upload").iterdir()}
+
+
 def test_the_silver_report_has_the_commonest_roles_and_the_rows_set_aside(released):
     finished = json.loads((released[1] / "progress.json").read_text())["finished"]
     assert list(finished["silver_roles"]["top_roles"].items()) == [("COACH", 2), ("CLERK\nB 204", 1), ("TEACHER", 1)]
