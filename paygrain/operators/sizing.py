@@ -1,11 +1,14 @@
 """Choices that depend on how large an input is."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 MIN_FILE_ROWS = 50_000
 MAX_FILE_ROWS = 20_000_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _planned_bytes(frame: DataFrame) -> int:
@@ -53,3 +56,14 @@ def spread_if_small(frame: DataFrame) -> DataFrame:
     if frame.isStreaming or not is_small_scan(frame):
         return frame
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def arrow_batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Have the actions inside hand rows to Python in batches of about `size` bytes. A larger row still comes whole."""
+    before = spark.conf.get(BATCH_BYTES_SETTING)
+    spark.conf.set(BATCH_BYTES_SETTING, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, before)

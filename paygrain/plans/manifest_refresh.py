@@ -15,12 +15,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from paygrain.functions import csv_text
 from paygrain.operators.frames import computed_once, union_all
 from paygrain.operators.joins import lookup_join
-from paygrain.operators.sizing import spread_if_small
+from paygrain.operators.sizing import arrow_batches_of, spread_if_small
 from paygrain.operators.workers import ship_library
 from paygrain.quality.bundles import manifest_resources
 from paygrain.sources.files import write_parquet
 
 NEW_FIELD_TYPE = "string"
+# As Python objects, manifests and their headers take several times the room that they take in Arrow.
+BATCH_BYTES = 256 * 2**10
 
 # `added` has an entry per resource: for a rewritten one, whether each of its fields is new, and otherwise null.
 _REWRITTEN = pa.schema({"bundle_id": pa.int64(), "manifest_json": pa.string(), "added": pa.list_(pa.list_(pa.bool_()))})
@@ -40,7 +42,8 @@ def regenerate_manifests(
     headers = _with_descriptions(declared.join(_headers(bundle_files), ["bundle_id", "path"]), column_docs)
     per_bundle = headers.groupBy("bundle_id").agg(F.collect_list(F.struct("path", "names", "docs")).alias("headers"))
     inputs = manifests.select("bundle_id", "manifest_json").join(per_bundle, "bundle_id", "left")
-    stored = write_parquet(inputs.mapInArrow(_rewrite_batches, from_arrow_schema(_REWRITTEN)), folder, "manifests")
+    with arrow_batches_of(manifests.sparkSession, BATCH_BYTES):
+        stored = write_parquet(inputs.mapInArrow(_rewrite_batches, from_arrow_schema(_REWRITTEN)), folder, "manifests")
 
     resources = _read_resources(stored)
     fields = _read_fields(resources)

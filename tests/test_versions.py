@@ -7,6 +7,7 @@ import pytest
 
 from paygrain import cli
 from paygrain.errors import BundleError, MissingInputError, PayrollError
+from paygrain.plans import manifest_refresh
 from paygrain.plans.manifest_refresh import regenerate_manifests
 from paygrain.plans.versions import Versions
 from paygrain.sources import files
@@ -99,3 +100,20 @@ def test_manifests_get_their_files_fields_and_keep_all_else(spark, tmp_path):
     findings = spark.read.parquet(str(tmp_path / "a" / "findings")).groupBy("finding").count()
     assert rows_of(findings) == [("skipped_resource", 2), ("undocumented_column", 3), ("unreadable_manifest", 4)]
     assert regenerated(stored, "b")[1].first().manifest_json == text
+
+
+def test_python_holds_few_manifests_at_a_time_however_many_a_task_has(spark, tmp_path, monkeypatch):
+    def rewrite_small_batches(batches):
+        for batch in batches:
+            if batch.nbytes > 2**20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from manifest_refresh._rewrite_batches([batch])
+
+    monkeypatch.setattr(manifest_refresh, "_rewrite_batches", rewrite_small_batches)
+    text = json.dumps({"description": "x" * 5000, "resources": [{"path": "roles.csv"}]})
+    manifests = frame(spark, "bundle_manifests", [(i, 1, text) for i in range(2000)])
+    headers = frame(spark, "bundle_files", [(i, "roles.csv", "role") for i in range(2000)])
+    settings = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    fields = regenerate_manifests(manifests, headers, frame(spark, "column_docs", []), tmp_path)
+    assert rows_of(fields.select("bundle_id", "field_name")) == [(i, "role") for i in range(2000)]
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == settings
