@@ -2,6 +2,8 @@
 
 The first centres come from merging the heaviest rows, not from a random draw, and all sums are of integers. So
 neither the number of cores nor the order or partitioning of the rows can change a cluster.
+
+Vectors are mostly zeros. They are scaled once and stored as their other entries, which is all that a pass reads.
 """
 
 from collections.abc import Iterator
@@ -10,36 +12,68 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from paygrain.operators.sizing import arrow_batches_of
+from paygrain.operators.staging import staged
 from paygrain.operators.workers import ship_library
 
 SEED_ROWS_PER_CLUSTER = 8
 MAX_PASSES = 20
+DENSE_BATCH_BYTES = 4 * 2**20
 _RESOLUTION = 2**12
+_SPARSE = {"width": "int", "places": "array<int>", "amounts": "array<bigint>"}
 
 
 def cluster(rows: DataFrame, k: int, name: str) -> DataFrame:
-    """Replace `vector` by a `cluster` below `k`, for stored rows with an integer `weight` and a unique `name`."""
+    """Replace `vector` by a `cluster` below `k`, for rows with an integer `weight` and a unique `name`."""
     ship_library(rows.sparkSession)
-    seeds = rows.orderBy(F.desc("weight"), name).limit(SEED_ROWS_PER_CLUSTER * k).toArrow()
+    schema = StructType([*rows.drop("vector").schema, *StructType.fromDDL(", ".join(map(" ".join, _SPARSE.items())))])
+    with arrow_batches_of(rows.sparkSession, DENSE_BATCH_BYTES):
+        sparse = staged(rows.mapInArrow(_without_zeros, schema))
+    seeds = sparse.orderBy(F.desc("weight"), name).limit(SEED_ROWS_PER_CLUSTER * k).toArrow()
     if not len(seeds):
-        return rows.drop("vector").withColumn("cluster", F.lit(0))
-    centres = _merged(_weighted(seeds.combine_chunks().to_batches()[0]), k)
+        return sparse.drop(*_SPARSE).withColumn("cluster", F.lit(0))
+    centres = _merged(_dense(seeds.combine_chunks().to_batches()[0]), k)
     for _ in range(MAX_PASSES):
-        before, centres = centres, _moved(rows, centres)
+        before, centres = centres, _moved(sparse, centres)
         if np.array_equal(before, centres):
             break
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.drop_columns(["vector"]).append_column("cluster", pa.array(_nearest(_weighted(batch), centres)))
+        for batch in filter(len, batches):
+            nearest = _nearest(*_weighted(batch), centres)
+            yield batch.drop_columns(list(_SPARSE)).append_column("cluster", pa.array(nearest))
+
+    return sparse.mapInArrow(assign, sparse.drop(*_SPARSE).withColumn("cluster", F.lit(None).cast("bigint")).schema)
+
+
+def _without_zeros(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace `vector` by its `width`, and the `places` and `amounts` of its direction's entries that are not 0."""
+    for batch in filter(len, batches):
+        directions = _directions(batch["vector"].flatten().to_numpy().reshape(len(batch), -1))
+        rows, places = np.nonzero(directions)
+        starts = pa.array(np.searchsorted(rows, np.arange(len(batch) + 1)), pa.int32())
+        yield (
+            batch.drop_columns(["vector"])
+            .append_column("width", pa.array(np.full(len(batch), directions.shape[1], np.int32)))
+            .append_column("places", pa.ListArray.from_arrays(starts, places.astype(np.int32)))
+            .append_column("amounts", pa.ListArray.from_arrays(starts, directions[rows, places]))
+        )
+
 
-    return rows.mapInArrow(assign, rows.drop("vector").withColumn("cluster", F.lit(None).cast("bigint")).schema)
+def _weighted(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the place and the weighted amount of every entry. Each row has at least one."""
+    rows = np.repeat(np.arange(len(batch)), batch["places"].value_lengths().to_numpy())
+    places, amounts = (batch[column].flatten().to_numpy() for column in ("places", "amounts"))
+    return rows, places, amounts * batch["weight"].to_numpy()[rows]
 
 
-def _weighted(batch: pa.RecordBatch) -> np.ndarray:
-    vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
-    return _directions(vectors) * batch["weight"].to_numpy()[:, None]
+def _dense(batch: pa.RecordBatch) -> np.ndarray:
+    vectors = np.zeros((len(batch), batch["width"][0].as_py()), np.int64)
+    rows, places, amounts = _weighted(batch)
+    vectors[rows, places] = amounts
+    return vectors
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:
@@ -47,8 +81,9 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return np.rint(vectors / np.linalg.norm(vectors, axis=1, keepdims=True) * _RESOLUTION).astype(np.int64)
 
 
-def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (vectors @ centres.T).argmax(axis=1)
+def _nearest(rows: np.ndarray, places: np.ndarray, amounts: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    return np.add.reduceat(centres.take(places, axis=1) * amounts, starts, axis=1).argmax(axis=0)
 
 
 def _merged(sums: np.ndarray, k: int) -> np.ndarray:
@@ -64,17 +99,17 @@ def _merged(sums: np.ndarray, k: int) -> np.ndarray:
     return _directions(sums)
 
 
-def _moved(rows: DataFrame, centres: np.ndarray) -> np.ndarray:
+def _moved(sparse: DataFrame, centres: np.ndarray) -> np.ndarray:
     """The centres of the rows nearest to each centre. A centre that no row is nearest to is given up."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros_like(centres)
         for batch in filter(len, batches):
-            vectors = _weighted(batch)
-            np.add.at(sums, _nearest(vectors, centres), vectors)
+            rows, places, amounts = _weighted(batch)
+            np.add.at(sums, (_nearest(rows, places, amounts, centres)[rows], places), amounts)
         yield pa.record_batch({"cell": np.flatnonzero(sums), "amount": sums[sums != 0]})
 
-    cells = rows.select("vector", "weight").mapInArrow(partial_sums, "cell bigint, amount bigint").groupBy("cell")
+    cells = sparse.select(*_SPARSE, "weight").mapInArrow(partial_sums, "cell bigint, amount bigint").groupBy("cell")
     totals, sums = cells.agg(F.sum("amount").alias("amount")).toArrow(), np.zeros_like(centres)
     sums.flat[totals["cell"].to_numpy()] = totals["amount"].to_numpy()
     return _directions(sums[sums.any(axis=1)])

@@ -122,7 +122,7 @@ def discover_families(profiles: DataFrame, families: int = 12) -> DataFrame:
         F.floor(F.sqrt("holders")).alias("weight"),
         F.concat(vector_to_array("wording"), "context").alias("vector"),
     )
-    assigned = staged(cluster(staged(described), families, "role_base"))
+    assigned = staged(cluster(described, families, "role_base"))
     clusters = assigned.groupBy("cluster").agg(
         F.min_by("role_base", F.struct(-F.col("holders"), "role_base")).alias("family_name"),
         F.count("*").alias("family_roles"),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paygrain import grains
-from paygrain.learning import families, populations, prediction, queries, role_graph
+from paygrain.learning import clustering, families, populations, prediction, queries, role_graph
 from paygrain.operators.staging import checkpoint
 from paygrain.sources.tables import read_released, read_table
 from tests.comparing import sql_rows
@@ -152,6 +152,21 @@ def test_discovered_families_do_not_depend_on_partitions_or_row_order(spark, sma
     assert rows_of(families.discover_families(profiles.orderBy(F.rand(1)))) == expected
 
 
+def test_clustering_passes_read_only_the_entries_that_are_not_zero(spark, monkeypatch):
+    vector = "transform(sequence(0, 499), i -> if(i = id % 3, 5D, if(i = 3 + id, 1D, 0D))) AS vector"
+    rows, moved, numbers_read = spark.range(300).selectExpr("id", "1 + id % 4 AS weight", vector), clustering._moved, []
+
+    def counted(table, centres):
+        sizes = [F.size(name) for name, kind in table.dtypes if kind.startswith("array")]
+        numbers_read.append(table.agg(F.sum(sum(sizes))).first()[0])
+        return moved(table, centres)
+
+    monkeypatch.setattr(clustering, "_moved", counted)
+    clusters = clustering.cluster(rows, 3, "id").groupBy("cluster").agg(F.sort_array(F.collect_list("id")))
+    assert sorted(ids for _, ids in clusters.collect()) == [list(range(first, 300, 3)) for first in range(3)]
+    assert set(numbers_read) == {300 * 4}
+
+
 def test_every_word_of_a_role_counts(spark):
     known = {
         "transport": ["BUS DRIVER", "VAN DRIVER", "TRANSPORTATION DISPATCHER"],
