publish_checked_releases: reuse the release sizes that the checks count

Symptom: Publishing a 4.2M-row listing scanned it five times, shuffled it three times and parsed the employee export twice.
Evidence: In the event log, two scans only looked for large releases, whose sizes the checks had just counted. The join that picks due releases then ran twice, once for large releases although none of them was due, and numbering shuffled its result again.
Fix: Take the large releases from the check results and number them apart only if they are due. The other releases share one shuffle and sort between numbering and picking. A first version counts its employee export once, per release, for both the row check and the report.
Effect: at 1 GB of input CPU 1297 -> 983 s, shuffle 0.66 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 4.16 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6067 -> 4461 s, shuffle 18.57 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 36.16 -> 25.46 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 403 -> 269 MB; with hot keys, at 1 GB of input CPU 1141 -> 884 s, shuffle 0.55 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 3.48 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -10,7 +10,8 @@ from paygrain.functions.roles import contract_days, role_count
 from paygrain.grains import RELEASE
 from paygrain.operators.frames import small_table
 from paygrain.operators.joins import lookup_join
-from paygrain.operators.skew import find_hot_groups
+from paygrain.operators.sizing import fits_broadcast
+from paygrain.operators.skew import ANY_GROUP, HotGroups, find_hot_groups
 from paygrain.operators.staging import checkpoint, concurrently
 from paygrain.sources import files
 from paygrain.sources.deliveries import VERSION_ORDER, file_employees, latest_per_release, sound_files
@@ -18,10 +19,36 @@ from paygrain.sources.keyed_store import INDEX, KeyedStore
 from paygrain.sources.tables import SCHEMAS
 
 
-def numbered_per_release(listing: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """The listing's employees with ids that start at 1 in every release, or in `only` those of a table."""
-    chosen = listing if only is None else lookup_join(listing, only.select(*RELEASE), RELEASE, "left_semi")
-    return grains.with_employee_ids(grains.employees_of(chosen), RELEASE, find_hot_groups(listing, RELEASE))
+def numbered_per_release(listing: DataFrame, only: DataFrame | None = None, hot: HotGroups | None = None) -> DataFrame:
+    """The listing's employees with ids that start at 1 in every release, or in `only` those that a table lists once.
+
+    A caller who knows the listing's `hot` releases saves the pass that counts them.
+    """
+    hot = hot or find_hot_groups(listing, RELEASE)
+    if only is None:
+        return _numbered(listing, hot)
+    chosen = only.select(*RELEASE)
+    if hot.listed is None:
+        return _numbered(_rows_of(chosen, listing), hot)
+    chosen_hot = HotGroups(hot.split(chosen)[1].toArrow())
+    if fits_broadcast(chosen):
+        return _numbered(_rows_of(chosen, listing), chosen_hot)
+
+    # Small releases are picked after their numbering, whose shuffle and sort then serve the join as well.
+    none_hot = HotGroups(hot.listed.slice(length=0))
+    small = _numbered(hot.split(listing)[0], none_hot).join(chosen, list(RELEASE))
+    if chosen_hot.is_empty:
+        return small
+    hot_rows = _rows_of(listing.sparkSession.createDataFrame(chosen_hot.listed), listing)
+    return small.unionByName(_numbered(hot_rows, ANY_GROUP))
+
+
+def _numbered(listing: DataFrame, hot: HotGroups) -> DataFrame:
+    return grains.with_employee_ids(grains.employees_of(listing), RELEASE, hot)
+
+
+def _rows_of(releases: DataFrame, listing: DataFrame) -> DataFrame:
+    return lookup_join(listing, releases, RELEASE, "left_semi")
 
 
 def release_roles(employees: DataFrame) -> DataFrame:

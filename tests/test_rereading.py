@@ -7,10 +7,11 @@ from decimal import Decimal
 import pytest
 
 from paygrain.analysis import role_mix
-from paygrain.errors import MissingInputError
+from paygrain.errors import BundleError, MissingInputError
 from paygrain.operators import runs
 from paygrain.operators.quantiles import summarise
 from paygrain.plans import layers, refresh
+from paygrain.plans.publishing import Publisher
 from paygrain.sources import csv_files, files
 from paygrain.sources.warehouse import Warehouse
 from tests.tables import frame, rows_of
@@ -97,3 +98,27 @@ def test_a_source_without_records_gives_empty_datasets(spark, tmp_path):
     (tmp_path / "in.csv").write_text("Position,Gross\n")
     measured = refresh.full_refresh(spark, tmp_path / "in.csv", tmp_path / "build")
     assert rows_of(measured.drop("dataset")) == [(0, None, None)] * 7
+
+
+@pytest.mark.parametrize(("last_pay", "exported", "passes"), [("N/A", 0, 2.5), ("$6", 1001, 10)])
+def test_publishing_reads_a_hot_release_few_times(spark, tmp_path, as_if_large, last_pay, exported, passes):
+    hot = [(1, 2024, "COOK; AIDE", "$5")] * 1000 + [(1, 2024, "COOK", last_pay)]
+    small = [(2, 2024, "A;B", "$1"), (2, 2024, "A;B", "$1"), (2, 2024, None, "$2"), (3, 2024, "A;B", None)]
+    listing = files.write_parquet(frame(spark, "payroll_listing", hot + small), tmp_path, "listing")
+    publisher = Publisher(spark, tmp_path / "published")
+    report, read = with_rows_read(spark, lambda: rows_of(publisher.publish(listing, "First")))
+    assert [(row[0], row[-1]) for row in report] == [(1, exported), (2, 3), (3, 0)]
+    assert rows_of(publisher.read("employees").select("district_id", "employee_id", "positions")) == [
+        *((1, number, "COOK" if number == 1 else "COOK; AIDE") for number in range(1, exported + 1)),
+        *((2, 1, None), (2, 2, "A;B"), (2, 3, "A;B")),
+    ]
+    assert read < passes * len(hot + small)
+
+
+def test_a_release_without_a_key_is_refused_and_no_release_is_an_empty_version(spark, tmp_path, as_if_large):
+    publisher = Publisher(spark, tmp_path)
+    with pytest.raises(BundleError, match="employees export has 0 rows, but 1 were checked"):
+        publisher.publish(frame(spark, "payroll_listing", [(1, None, "A;B", "$1")]), "Without a year")
+    assert publisher.store.is_empty()
+    assert publisher.publish(frame(spark, "payroll_listing", []), "Nothing").isEmpty()
+    assert not publisher.store.is_empty()
