@@ -12,7 +12,7 @@ from paygrain.functions.roles import contract_days
 from paygrain.grains import GOLD_COLUMNS, id_order
 from paygrain.operators.frames import side_by_side, top, union_all
 from paygrain.operators.histogram import histogram
-from paygrain.operators.quantiles import QUARTILES, describe, summarise
+from paygrain.operators.quantiles import QUARTILES, describe, standard_deviations, summarise
 
 # In dollars: where the sparse tail of pay begins, and the usual border between supplemental and full-time work.
 PAY_CAP = 165_000
@@ -110,7 +110,10 @@ def describe_gold(gold: DataFrame) -> DataFrame:
         ),
     )
     numeric = [name for name in ("employee_id", "contract_days", "gross_pay") if name in gold.columns]
-    described = {"employee_id": ids} | {name: describe(gold, name) for name in numeric}
+    described = {"employee_id": ids}
+    if numeric:
+        deviations = gold.sparkSession.createDataFrame(standard_deviations(gold, *numeric).toArrow())
+        described |= {name: describe(gold, name, deviations) for name in numeric}
     return union_all(
         row.select(F.lit(name).alias("column_name"), "n", *(F.col(s).cast("double") for s in STATISTICS))
         for name, row in described.items()

@@ -96,8 +96,17 @@ def summarise(
     return hot_groups.route(rows, small=by_sorted_list, hot=by_bands)
 
 
-def describe(rows: DataFrame, value: str) -> DataFrame:
-    """One row: `summarise` with the quartiles, plus the `mean` and the sample standard deviation `std`."""
+def standard_deviations(rows: DataFrame, *values: str) -> DataFrame:
+    """One row: the sample standard deviation of each of `values`, under its name."""
+    return rows.agg(*(F.stddev_samp(value).alias(value) for value in values))
+
+
+def describe(rows: DataFrame, value: str, deviations: DataFrame | None = None) -> DataFrame:
+    """One row: `summarise` with the quartiles, plus the `mean` and the sample standard deviation `std`.
+
+    A caller who has the `standard_deviations` of these rows saves a pass by handing them in as `deviations`.
+    """
     summary = summarise(rows.where(F.col(value).isNotNull()), [], value, QUARTILES)
     with_mean = summary.withColumn("mean", F.try_divide(F.col("total").cast("double"), "n"))
-    return side_by_side(with_mean, rows.agg(F.stddev_samp(value).alias("std")))
+    deviations = standard_deviations(rows, value) if deviations is None else deviations
+    return side_by_side(with_mean, deviations.select(F.col(value).alias("std")))

@@ -20,7 +20,8 @@ from paygrain.operators.skew import ANY_GROUP, MAX_LISTED_GROUPS, HotGroups, max
 from paygrain.operators.staging import staged
 
 BAND_DOLLARS = 1000
-MAX_SCAN_RANGES = 100
+# Enough for quartiles, of two bands each. Testing every row against many ranges costs more than skipping saves.
+MAX_SCAN_RANGES = 6
 
 Banding = Callable[[Column], Column]
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from paygrain.analysis import role_mix
+from paygrain.analysis import distribution, role_mix
 from paygrain.errors import BundleError, MissingInputError
 from paygrain.operators import runs
 from paygrain.operators.quantiles import summarise
@@ -100,6 +100,25 @@ def test_a_source_without_records_gives_empty_datasets(spark, tmp_path):
     assert rows_of(measured.drop("dataset")) == [(0, None, None)] * 7
 
 
+def test_the_columns_of_gold_share_one_pass_for_their_deviations(spark):
+    columns = ("id div 2 * 3 AS employee_id", "int(NULL) AS contract_days", "if(id = 0, 7.50, NULL) AS gross_pay")
+    gold = spark.range(4).selectExpr(*columns)
+    described, read = with_rows_read(spark, lambda: rows_of(distribution.describe_gold(gold)))
+    assert described == [
+        ("contract_days", 0, *[None] * 7),
+        ("employee_id", 4, 1.5, pytest.approx(3**0.5), 0, 0, 1.5, 3, 3),
+        ("gross_pay", 1, 7.5, None, *[7.5] * 5),
+    ]
+    assert read <= 5 * 4
+
+
+@pytest.mark.parametrize(("groups", "is_filtered"), [(3, True), (20, False)])
+def test_only_a_few_bands_become_a_filter_of_the_scan(spark, tmp_path, groups, is_filtered):
+    rows = files.write_parquet(spark.range(groups).selectExpr("id AS role", "id * 5000 AS gross_pay"), tmp_path, "pay")
+    plan = summarise(rows, ["role"], "gross_pay", few_groups=True)._jdf.queryExecution().executedPlan().toString()
+    assert ("GreaterThanOrEqual(gross_pay" in plan) == is_filtered
+
+
 @pytest.mark.parametrize(("last_pay", "exported", "passes"), [("N/A", 0, 2.5), ("$6", 1001, 10)])
 def test_publishing_reads_a_hot_release_few_times(spark, tmp_path, as_if_large, last_pay, exported, passes):
     hot = [(1, 2024, "COOK; AIDE", "$5")] * 1000 + [(1, 2024, "COOK", last_pay)]
